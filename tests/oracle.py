@@ -48,22 +48,29 @@ def _norm(v):
 def spark_rows(df):
     out = []
     for r in df.collect():
-        out.append(tuple(_norm(getattr(r, c) if False else r[i]) for i, c in enumerate(df.columns)))
+        out.append(tuple(_norm(v) for v in r))
     return out
 
 
+def _duck_value(v, is_map):
+    if isinstance(v, dict):
+        if is_map:
+            if set(v.keys()) == {"key", "value"} and isinstance(v["key"], list):
+                return {k: _duck_value(x, is_map) for k, x in zip(v["key"], v["value"])}
+            return {k: _duck_value(x, is_map) for k, x in v.items()}
+        return tuple(_duck_value(x, is_map) for x in v.values())
+    if isinstance(v, list):
+        return [_duck_value(x, is_map) for x in v]
+    return v
+
+
 def duck_rows(con, sql):
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
-    rows = res.fetchall()
+    maps = ["MAP(" in str(d[1]).upper() for d in res.description]
     out = []
-    for r in rows:
-        vals = []
-        for v in r:
-            if isinstance(v, dict) and set(v.keys()) == {"key", "value"}:
-                v = dict(zip(v["key"], v["value"]))
-            vals.append(_norm(v))
-        out.append(tuple(vals))
+    for r in res.fetchall():
+        out.append(tuple(_norm(_duck_value(v, m)) for v, m in zip(r, maps)))
     return cols, out
 
 
