@@ -9,6 +9,8 @@ and on streaming DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,14 +41,15 @@ REJECT_NO_ITEMS = "no_items"
 REJECT_BAD_NUMBER = "bad_number"
 
 
-def distinct_records(messages: DataFrame) -> DataFrame:
+def distinct_records(messages: DataFrame, time_col: str = "received_at") -> DataFrame:
     """Drop rows repeating a record (same topic, partition and offset).
 
-    On a stream the record time is part of the key, so a watermark on
-    ``produced_at`` bounds the deduplication state.
+    On a stream a time column of the record (repeats are identical rows, so
+    they share it) is part of the key, so a watermark on that column bounds
+    the deduplication state.
     """
     if messages.isStreaming:
-        return messages.dropDuplicates(RECORD_KEY + ["produced_at"])
+        return messages.dropDuplicates(RECORD_KEY + [time_col])
     return messages.dropDuplicates(RECORD_KEY)
 
 
@@ -76,22 +79,23 @@ def parse_orders(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).drop("_is_obj")
 
 
-def explode_order_items(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def explode_order_items(messages: DataFrame, dedupe: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """One row per entry of a readable order's item array.
 
     Counts and prices are whole numbers truncated toward zero (absent or null
     is 0); the category is the text as given.  An empty array gives no rows.
+    Columns named in ``carry`` (such as the record time) are kept at the end.
     """
     src = distinct_records(messages) if dedupe else messages
     good = parse_orders(src).where(F.col("reason").isNull())
-    return (good.select(*RECORD_KEY, F.col("order.order_id").alias("order_id"),
+    return (good.select(*RECORD_KEY, *carry, F.col("order.order_id").alias("order_id"),
                         F.posexplode("items").alias("item_pos", "item"))
             .select(*RECORD_KEY,
                     F.col("item_pos").cast("int").alias("item_pos"),
                     "order_id",
                     truncated_long(F.col("item.goodsCount")).alias("goods_count"),
                     truncated_long(F.col("item.goodsPrice")).alias("goods_price"),
-                    F.col("item.goodsType").alias("goods_type")))
+                    F.col("item.goodsType").alias("goods_type"), *carry))
 
 
 def order_rejects(messages: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -3,17 +3,20 @@ row to a new folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def text_scan(spark: SparkSession, path: str, with_origin: bool = False) -> DataFrame:
     """Lines of every text file under ``path`` (a file, folder or glob).
 
-    ``value`` is the line without its line break; empty lines are kept.  With
-    ``with_origin`` the file path of each line is added as ``path``.
+    ``value`` is the line without its line break (only ``\n`` ends a line);
+    empty lines are kept.  With ``with_origin`` the file path of each line is
+    added as ``path``.
     """
-    df = spark.read.option("recursiveFileLookup", "true").text(path)
+    df = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
     if with_origin:
         df = df.withColumn("path", F.col("_metadata.file_path"))
     return df
@@ -32,3 +35,23 @@ def tuple_lines(df: DataFrame, cols: list[str]) -> DataFrame:
     """Render rows as ``(a,b,...)`` text, the printed form of a tuple."""
     return df.select(F.concat(F.lit("("), F.concat_ws(",", *[F.col(c).cast("string") for c in cols]),
                               F.lit(")")).alias("line"))
+
+
+def origin_of(path: Column, root: str) -> tuple[Column, Column]:
+    """``(host, file)`` of a collected log file stored as
+    ``<root>/<host>/<file path>``: the first folder below the root is the
+    host and the rest of the path, with a leading slash, is the file."""
+    root_path = root.rstrip("/").replace("file://", "").replace("file:", "")
+    rel = F.regexp_replace(F.regexp_replace(path, "^file:(//)?", ""), "^" + re.escape(root_path) + "/", "")
+    host = F.regexp_extract(rel, r"^([^/]+)/", 1)
+    file = F.concat(F.lit("/"), F.regexp_extract(rel, r"^[^/]+/(.*)$", 1))
+    return host, file
+
+
+def numbered_lines(whole_files: DataFrame, text_col: str = "value") -> DataFrame:
+    """Split whole-file texts into ``(line_no, line)`` rows, 1-based; the
+    empty piece after a final line break is not a line."""
+    parts = F.split(F.col(text_col), "\n", -1)
+    trimmed = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    return whole_files.select("*", F.posexplode(trimmed).alias("_pos", "line")).withColumn(
+        "line_no", (F.col("_pos") + 1).cast("bigint")).drop("_pos", text_col)
