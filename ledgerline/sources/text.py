@@ -16,7 +16,7 @@ def text_scan(spark: SparkSession, path: str, with_origin: bool = False) -> Data
     empty lines are kept.  With ``with_origin`` the file path of each line is
     added as ``path``.
     """
-    df = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    df = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
     if with_origin:
         df = df.withColumn("path", F.col("_metadata.file_path"))
     return df
