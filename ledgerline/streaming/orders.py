@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators import orders as O
+from ledgerline.plans.orders import (_PARSED_ORDERS_CTE, CATEGORY_SALES_SQL, CLEAN_ORDER_MESSAGES_SQL,
+                                       ITEM_AMOUNTS_SQL)
 from ledgerline.session import run_folder
 from ledgerline.sources.tables import stream_table
 from ledgerline.streaming import runner as R
@@ -287,11 +289,8 @@ def foreach_write_job(spark: SparkSession, data_dir: str, root: str | None = Non
     return written.select(*_AMOUNT_SCHEMA.fieldNames())
 
 
-
 # --- SQL statements of the same results (DuckDB dialect) -------------------
 
-from ledgerline.plans.orders import (
-    _PARSED_ORDERS_CTE, CATEGORY_SALES_SQL, CLEAN_ORDER_MESSAGES_SQL, ITEM_AMOUNTS_SQL)
 
 ORDER_TOPIC_SOURCE_SQL = """
 SELECT DISTINCT ON (topic, topic_partition, msg_offset)
