@@ -39,11 +39,18 @@ def error_responses(responses: DataFrame) -> DataFrame:
 
 def article_elements(responses: DataFrame) -> DataFrame:
     """One row per element of ``data`` of each non-error response:
-    ``fetch_id, pos, element`` (the element's JSON text)."""
+    ``fetch_id, pos, element`` (the element's JSON text).
+
+    A response carries up to a hundred articles of up to tens of KB, so the
+    elements are spread over tasks by hash before each is parsed and
+    validated; otherwise all articles of a file split would be parsed by
+    the one task that read it.
+    """
     ok = responses.where(~_has_error_key(F.col("body")))
     data = F.from_json("body", _BODY_SCHEMA)["data"]
-    return ok.select("fetch_id", F.posexplode(data).alias("pos", "element")).withColumn(
-        "pos", F.col("pos").cast("int"))
+    return (ok.select("fetch_id", F.posexplode(data).alias("pos", "element"))
+            .withColumn("pos", F.col("pos").cast("int"))
+            .repartition("fetch_id", "pos"))
 
 
 def ingest(responses: DataFrame) -> DataFrame:

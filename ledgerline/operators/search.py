@@ -66,14 +66,21 @@ def build_postings(tokens: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("tf"), F.sort_array(F.collect_list("pos")).alias("positions"))
 
 
-def field_lengths(docs: DataFrame, tokens: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
-    """Tokens per article field, 0 for a field without tokens."""
+def field_lengths(docs: DataFrame, postings: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
+    """Tokens per article field (the sum of its term frequencies), 0 for a
+    field without tokens."""
     all_fields = docs.select("id", F.explode(F.array(*[F.lit(f) for f in fields])).alias("field"))
-    counted = tokens.groupBy("id", "field").agg(F.count(F.lit(1)).alias("dl"))
+    counted = postings.groupBy("id", "field").agg(F.sum("tf").alias("dl"))
     return all_fields.join(counted, ["id", "field"], "left").select(
         "id", "field", F.coalesce("dl", F.lit(0)).cast("bigint").alias("dl"))
 
 
+def term_stats(postings: DataFrame) -> DataFrame:
+    """The term dictionary: per field and term, the number of articles
+    holding it (``df``)."""
+    return postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+
+
 def field_stats(lengths: DataFrame) -> DataFrame:
     """Per field: number of articles and mean field length."""
     return lengths.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
@@ -93,14 +100,19 @@ def query_positions(queries: DataFrame, text_col: str = "search_key") -> DataFra
 
 
 def field_scores(terms: DataFrame, postings: DataFrame, lengths: DataFrame, stats: DataFrame,
-                 fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
+                 dictionary: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
     """BM25 score of every article field holding a query term:
     ``(query_id, id, field, score, matched)``, ``matched`` = distinct query
-    terms found in the field."""
-    p = postings.where(F.col("field").isin(list(fields)))
-    df_t = p.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    hits = terms.join(p.select("field", "term", "id", "tf"), "term")
-    hits = (hits.join(df_t, ["field", "term"]).join(lengths, ["id", "field"])
+    terms found in the field.
+
+    Only the postings of the query terms are read (the filter reaches the
+    term-sorted postings files); document frequencies come from the term
+    dictionary and the per-field statistics (one row per field) are
+    broadcast.
+    """
+    p = postings.where(F.col("field").isin(list(fields))).select("field", "term", "id", "tf")
+    hits = terms.join(p, "term")
+    hits = (hits.join(dictionary, ["field", "term"]).join(lengths, ["id", "field"])
             .join(F.broadcast(stats), "field"))
     n, dfc, tf = F.col("n_docs"), F.col("df"), F.col("tf")
     idf = F.log(1 + (n - dfc + 0.5) / (dfc + 0.5))

@@ -156,6 +156,11 @@ def apply_doc_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents")
 
 
+def rejected_doc_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates that found no live document, with the reason."""
+    return K.rejected_updates(_changes(spark, data_dir)).select("change_seq", "doc_id", "reason")
+
+
 def get_docs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch name and age of every id named by an update or delete."""
     ch = _changes(spark, data_dir)
@@ -395,3 +400,12 @@ SQL_OLDEST_USERS_SQL = _LIVE_DOCS_CTE + """
 SELECT CAST(rank AS INTEGER) AS rank, doc_id, name, age FROM (
     SELECT row_number() OVER (ORDER BY age DESC, doc_id) AS rank, doc_id, name, age
     FROM live WHERE age IS NOT NULL) WHERE rank <= 5"""
+
+REJECTED_DOC_UPDATES_SQL = """
+SELECT change_seq, doc_id, CASE WHEN st IS NULL THEN 'never_indexed' ELSE 'deleted' END AS reason FROM (
+    SELECT change_seq, doc_id, action,
+           last(CASE WHEN action IN ('index', 'delete') THEN action END IGNORE NULLS)
+               OVER (PARTITION BY doc_id ORDER BY change_seq
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS st
+    FROM doc_changes)
+WHERE action = 'update' AND (st IS NULL OR st = 'delete')"""

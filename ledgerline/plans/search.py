@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +46,7 @@ class ArticleIndex:
     postings: DataFrame
     lengths: DataFrame
     stats: DataFrame
+    dictionary: DataFrame
 
     def tokens(self) -> DataFrame:
         """``(id, field, pos, term)`` recovered from the postings."""
@@ -52,19 +54,26 @@ class ArticleIndex:
 
 
 def write_index(articles: DataFrame, root: str) -> None:
-    """Write the index of ``articles`` under ``root``."""
-    tokens = S.tokenize(articles)
-    postings = S.build_postings(tokens)
-    (postings.repartitionByRange("field", "term").sortWithinPartitions("field", "term", "id")
-     .write.mode("overwrite").parquet(f"{root}/postings"))
-    lengths = S.field_lengths(articles, tokens)
-    lengths.write.mode("overwrite").parquet(f"{root}/lengths")
+    """Write the index of ``articles`` under ``root``: postings range-
+    partitioned and sorted by (field, term), the term dictionary and the
+    field lengths.  The corpus is tokenized once; the postings are kept
+    (memory, then disk) while the range bounds are sampled and the
+    dictionary and lengths are derived from them."""
+    postings = S.build_postings(S.tokenize(articles)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (postings.repartitionByRange("field", "term").sortWithinPartitions("field", "term", "id")
+         .write.mode("overwrite").parquet(f"{root}/postings"))
+        S.term_stats(postings).write.mode("overwrite").parquet(f"{root}/dictionary")
+        S.field_lengths(articles, postings).write.mode("overwrite").parquet(f"{root}/lengths")
+    finally:
+        postings.unpersist()
 
 
 def read_index(spark: SparkSession, root: str) -> ArticleIndex:
     articles = spark.read.parquet(f"{root}/articles")
     lengths = spark.read.parquet(f"{root}/lengths")
-    return ArticleIndex(articles, spark.read.parquet(f"{root}/postings"), lengths, S.field_stats(lengths))
+    return ArticleIndex(articles, spark.read.parquet(f"{root}/postings"), lengths, S.field_stats(lengths),
+                        spark.read.parquet(f"{root}/dictionary"))
 
 
 def build_index(spark: SparkSession, data_dir: str, root: str | None = None) -> ArticleIndex:
@@ -104,6 +113,18 @@ def article_to_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.rows_to_cells(A.accepted_articles(_responses(spark, data_dir)), "id", "info", A.STORED_FIELDS)
 
 
+def rejected_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article elements that fail validation, with the reason."""
+    return A.rejected_articles(_responses(spark, data_dir)).select("fetch_id", "pos", "id", "reason")
+
+
+def unknown_queue_entries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue entries that name no accepted article."""
+    return A.unknown_queue_entries(read_table(spark, data_dir, "index_queue"),
+                                   A.accepted_articles(_responses(spark, data_dir))).select(
+        "push_seq", "article_id")
+
+
 def queued_article_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored record of every queued article id."""
     return A.queued_lookup(read_table(spark, data_dir, "index_queue"),
@@ -128,7 +149,7 @@ def build_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scores(spark, data_dir, fields=S.SEARCH_FIELDS):
     idx = build_index(spark, data_dir)
     terms = S.query_terms(_requests(spark, data_dir))
-    return idx, terms, S.field_scores(terms, idx.postings, idx.lengths, idx.stats, fields)
+    return idx, terms, S.field_scores(terms, idx.postings, idx.lengths, idx.stats, idx.dictionary, fields)
 
 
 def bm25_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +257,7 @@ def search_hits(spark: SparkSession, data_dir: str, idx: ArticleIndex | None = N
     blank = reqs.where(_is_blank(F.col("search_key")))
     keyed = reqs.where(~_is_blank(F.col("search_key")))
     terms = S.query_terms(keyed)
-    scores = S.field_scores(terms, idx.postings, idx.lengths, idx.stats)
+    scores = S.field_scores(terms, idx.postings, idx.lengths, idx.stats, idx.dictionary)
     return idx, reqs, blank, keyed, terms, S.best_field(scores)
 
 
@@ -511,3 +532,25 @@ paged AS (
 )"""
 
 PAGE_HITS_SQL = "WITH " + _PAGED_CTE + "\nSELECT query_id, rank, id, score FROM paged"
+
+REJECTED_ARTICLES_SQL = "WITH " + _ELEMENTS_CTE + """,
+checked AS (
+    SELECT *, CASE WHEN regexp_full_match(time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+                   THEN try_strptime(time, '%Y-%m-%d %H:%M:%S') END AS published
+    FROM fields
+)
+SELECT fetch_id, pos, id,
+       CASE WHEN ks IS NULL THEN 'not_an_object'
+            WHEN len(list_filter(ks, lambda k: k NOT IN ('id','title','author','describe','content','time'))) > 0
+                 THEN 'unknown_field'
+            WHEN id IS NULL OR title IS NULL OR author IS NULL OR "describe" IS NULL
+                 OR content IS NULL OR time IS NULL THEN 'missing_field'
+            WHEN published IS NULL THEN 'bad_date' END AS reason
+FROM checked
+WHERE ks IS NULL
+   OR len(list_filter(ks, lambda k: k NOT IN ('id','title','author','describe','content','time'))) > 0
+   OR id IS NULL OR title IS NULL OR author IS NULL OR "describe" IS NULL OR content IS NULL
+   OR time IS NULL OR published IS NULL"""
+
+UNKNOWN_QUEUE_ENTRIES_SQL = "WITH " + _ACCEPTED_CTE + """
+SELECT push_seq, article_id FROM index_queue WHERE article_id NOT IN (SELECT id FROM acc)"""

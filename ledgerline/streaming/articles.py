@@ -62,10 +62,10 @@ def index_queue_job(spark: SparkSession, queue: DataFrame, records: DataFrame, r
         found = records.join(ids, "id", "left_semi")
         found.persist()
         try:
-            tokens = S.tokenize(found)
-            S.build_postings(tokens).write.mode("overwrite").parquet(
+            S.build_postings(S.tokenize(found)).write.mode("overwrite").parquet(
                 f"{root}/postings/batch_id={batch_id}")
-            S.field_lengths(found, tokens).write.mode("overwrite").parquet(
+            postings = spark.read.parquet(f"{root}/postings/batch_id={batch_id}")
+            S.field_lengths(found, postings).write.mode("overwrite").parquet(
                 f"{root}/lengths/batch_id={batch_id}")
             found.select(*A.RETURNED_FIELDS).write.mode("overwrite").parquet(
                 f"{root}/documents/batch_id={batch_id}")

@@ -5,6 +5,8 @@ from ledgerline.plans import search as P
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (P.rejected_articles_job, P.REJECTED_ARTICLES_SQL),
+    (P.unknown_queue_entries_job, P.UNKNOWN_QUEUE_ENTRIES_SQL),
     (P.ingest_articles_job, P.INGEST_ARTICLES_SQL),
     (P.validate_articles_job, P.VALIDATE_ARTICLES_SQL),
     (P.parse_article_times_job, P.PARSE_ARTICLE_TIMES_SQL),
