@@ -29,6 +29,7 @@ from ledgerline.operators import orders as O
 from ledgerline.plans.orders import (_PARSED_ORDERS_CTE, CATEGORY_SALES_SQL, CLEAN_ORDER_MESSAGES_SQL,
                                        ITEM_AMOUNTS_SQL)
 from ledgerline.session import run_folder
+from ledgerline.sources.files import partition_values
 from ledgerline.sources.tables import stream_table
 from ledgerline.streaming import runner as R
 
@@ -207,32 +208,39 @@ def arrival_category_window_job(spark: SparkSession, data_dir: str, size: str =
 
 def live_order_analytics_job(spark: SparkSession, data_dir: str, n: int = TOP_N, root: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """The whole live job.
-
-    Two queries share the source: one appends rejected records with their
-    reason; the other keeps units and money per category (complete mode)
-    and, per batch, stores the category totals, the all-time GMV as one
-    value and the category ranking.  Returns the stored category totals.
+    """The whole live job as one query over the deduplicated records.
+
+    Each micro-batch stores its rejected records with the reason, folds its
+    items' units and money per category into the totals stored by the
+    previous batch, and stores the new totals, the all-time GMV as one value
+    and the category ranking under its batch id.  A retried batch starts
+    again from the previous batch's totals, so nothing is counted twice; the
+    running state is a few rows per category.  Returns the stored totals.
     """
     root = _folder(spark, "live-orders", root)
     records = distinct_records(file_records(spark, data_dir, max_files_per_trigger))
-    rejects = O.order_rejects(records, dedupe=False)
-    R.run(rejects, f"{root}/checkpoint-rejects", sink=f"{root}/rejects")
-
-    totals = O.category_totals(item_amounts(
-        distinct_records(file_records(spark, data_dir, max_files_per_trigger))))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.write.mode("overwrite").parquet(f"{root}/categories/batch_id={batch_id}")
-            batch.agg(F.sum("amount").alias("gmv")).write.mode("overwrite").parquet(
+            O.order_rejects(batch, dedupe=False).write.mode("overwrite").parquet(
+                f"{root}/rejects/batch_id={batch_id}")
+            delta = O.category_totals(item_amounts(batch))
+            previous = [b for b in map(int, partition_values(spark, f"{root}/categories", "batch_id"))
+                        if b < batch_id]
+            if previous:
+                before = spark.read.parquet(f"{root}/categories/batch_id={max(previous)}")
+                delta = before.unionByName(delta).groupBy("goods_type").agg(
+                    F.sum("units").alias("units"), F.sum("amount").alias("amount"))
+            delta.write.mode("overwrite").parquet(f"{root}/categories/batch_id={batch_id}")
+            totals = spark.read.parquet(f"{root}/categories/batch_id={batch_id}")
+            totals.agg(F.sum("amount").alias("gmv")).write.mode("overwrite").parquet(
                 f"{root}/gmv/batch_id={batch_id}")
-            rank_categories(batch, n).write.mode("overwrite").parquet(f"{root}/ranking/batch_id={batch_id}")
+            rank_categories(totals, n).write.mode("overwrite").parquet(f"{root}/ranking/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
-    R.run(totals, f"{root}/checkpoint-totals", output_mode="complete", foreach_batch=store)
+    R.run(records, f"{root}/checkpoint", foreach_batch=store)
     return R.latest_batch(spark, f"{root}/categories")
 
 
