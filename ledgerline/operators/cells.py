@@ -128,10 +128,18 @@ def apply_retention(versions: DataFrame, families: DataFrame) -> DataFrame:
     return kept.drop("max_versions", "_limit", "_rank")
 
 
-def replay(mutations: DataFrame, families: DataFrame) -> DataFrame:
-    """Every version still visible after applying the whole log."""
-    versions = apply_puts(mutations)
-    versions = apply_row_deletes(versions, mutations)
+def replay(mutations: DataFrame, families: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Every version still visible after applying the whole log.
+
+    With ``scratch`` (a folder on shared storage) the versions left after
+    puts and row deletes are written there once and read back, so the
+    column-delete step, which looks at them three times, does not recompute
+    them from the log.
+    """
+    versions = apply_row_deletes(apply_puts(mutations), mutations)
+    if scratch:
+        versions.write.mode("overwrite").parquet(f"{scratch}/versions")
+        versions = versions.sparkSession.read.parquet(f"{scratch}/versions")
     versions = apply_column_deletes(versions, mutations)
     return apply_retention(versions, families).select(*VERSION, "value")
 

@@ -61,7 +61,12 @@ def format_fields(fmt: str) -> Column:
     return F.concat(*parts) if parts else F.lit("")
 
 
-def merge_multiline(lines: DataFrame) -> DataFrame:
+#: Lines per chunk when numbering events: windows run over at most this many
+#: lines of a file, however large the file.
+CHUNK_LINES = 50_000
+
+
+def merge_multiline(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Reassemble events per ``(host, file)`` in ``line_no`` order.
 
     Rows equal in host, file, line_no and message are one line.  A line
@@ -70,19 +75,27 @@ def merge_multiline(lines: DataFrame) -> DataFrame:
     Returns ``host, file, start_line, n_lines, message`` (lines joined by a
     newline).
 
-    One shuffle by ``(host, file)`` serves everything: the duplicate check,
-    the running count of start lines (the event number) and the final
-    grouping by event all reuse that partitioning and sort order.
+    No task holds a whole file: copies are collapsed by a partial
+    aggregation; each line finds the last start line at or before it within
+    its chunk of ``chunk_lines`` lines (a bounded window), and the last start
+    line of earlier chunks comes from a per-chunk summary (one row per
+    chunk).  Lines are then grouped by the event they belong to.
     """
-    w = Window.partitionBy(*LINE_KEY).orderBy("line_no", "message")
-    flagged = lines.select(*LINE_KEY, "line_no", "message").withColumn(
-        "_dup", (F.lag("line_no").over(w) == F.col("line_no"))
-        & (F.lag("message").over(w) == F.col("message")))
-    unique = flagged.where(~F.coalesce(F.col("_dup"), F.lit(False)))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = unique.withColumn(
-        "_event", F.sum(is_event_start(F.col("message")).cast("int")).over(running))
-    grouped = numbered.groupBy(*LINE_KEY, "_event").agg(
+    unique = (lines.select(*LINE_KEY, "line_no", "message").dropDuplicates()
+              .withColumn("_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
+              .withColumn("_start", F.when(is_event_start(F.col("message")), F.col("line_no"))))
+    chunk = LINE_KEY + ["_chunk"]
+    upto = (Window.partitionBy(*chunk).orderBy("line_no", "message")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = unique.withColumn("_in_chunk", F.max("_start").over(upto))
+    summary = unique.groupBy(*chunk).agg(F.max("_start").alias("_last"))
+    before = (Window.partitionBy(*LINE_KEY).orderBy("_chunk")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carry = summary.select(*chunk, F.max("_last").over(before).alias("_carry"))
+    # Lines before the file's first start line share the event key -1.
+    event = F.coalesce(F.col("_in_chunk"), F.col("_carry"), F.lit(-1))
+    keyed = numbered.join(carry, chunk).withColumn("_event", event)
+    grouped = keyed.groupBy(*LINE_KEY, "_event").agg(
         F.min("line_no").alias("start_line"),
         F.count(F.lit(1)).cast("int").alias("n_lines"),
         F.sort_array(F.collect_list(F.struct("line_no", "message"))).alias("_lines"))

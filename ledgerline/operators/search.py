@@ -40,6 +40,9 @@ SCORE_DIGITS = 6
 #: Wildcard patterns without a literal prefix broadcast for a full
 #: vocabulary check, up to this many.
 MAX_OPEN_PATTERNS = 10_000
+#: Up to this many distinct query terms are also pushed into the postings
+#: scan as a filter, so row groups of the term-sorted files are skipped.
+MAX_PUSHED_TERMS = 1_000
 
 #: Tags put around a highlighted token.
 HIGHLIGHT_PRE = "<font color='red'>"
@@ -99,6 +102,20 @@ def query_positions(queries: DataFrame, text_col: str = "search_key") -> DataFra
                        F.posexplode("_t").alias("qpos", "term"))
 
 
+def restrict_to_terms(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """``postings`` filtered to the terms of ``terms`` when they are few.
+
+    The distinct terms are counted with a bound first; only a bounded list
+    is collected and pushed into the scan.  The join that follows is exact
+    either way.
+    """
+    distinct = terms.select("term").distinct()
+    if distinct.limit(MAX_PUSHED_TERMS + 1).count() > MAX_PUSHED_TERMS:
+        return postings
+    wanted = [r["term"] for r in distinct.collect()]
+    return postings.where(F.col("term").isin(wanted))
+
+
 def field_scores(terms: DataFrame, postings: DataFrame, lengths: DataFrame, stats: DataFrame,
                  dictionary: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
     """BM25 score of every article field holding a query term:
@@ -110,7 +127,8 @@ def field_scores(terms: DataFrame, postings: DataFrame, lengths: DataFrame, stat
     dictionary and the per-field statistics (one row per field) are
     broadcast.
     """
-    p = postings.where(F.col("field").isin(list(fields))).select("field", "term", "id", "tf")
+    p = restrict_to_terms(postings, terms).where(F.col("field").isin(list(fields))).select(
+        "field", "term", "id", "tf")
     hits = terms.join(p, "term")
     hits = (hits.join(dictionary, ["field", "term"]).join(lengths, ["id", "field"])
             .join(F.broadcast(stats), "field"))
@@ -143,7 +161,7 @@ def best_field(scores: DataFrame) -> DataFrame:
 def phrase(positions: DataFrame, tokens: DataFrame, field: str) -> DataFrame:
     """Articles whose ``field`` holds the query tokens adjacent and in order,
     with the number of start positions where the whole phrase occurs."""
-    t = tokens.where(F.col("field") == field).select("id", "pos", "term")
+    t = restrict_to_terms(tokens, positions).where(F.col("field") == field).select("id", "pos", "term")
     matched = positions.join(t, "term").select(
         "query_id", "id", "n_terms", "qpos", (F.col("pos") - F.col("qpos")).alias("start"))
     starts = (matched.groupBy("query_id", "id", "start", "n_terms")

@@ -64,7 +64,8 @@ def retain_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.replay(_mutations(spark, data_dir), _families(spark, data_dir))
+    return C.replay(_mutations(spark, data_dir), _families(spark, data_dir),
+                    scratch=run_folder(spark, "cell-replay"))
 
 
 def cell_store_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
