@@ -93,9 +93,13 @@ def apply_column_deletes(versions: DataFrame, mutations: DataFrame) -> DataFrame
     deletes = (mutations.where(F.col("kind") == "delete_latest")
                .select(*CELL, "ts", F.col("mutation_seq").alias("_seq")))
     per_cell = deletes.groupBy(*CELL).agg(F.count(F.lit(1)).alias("_k"))
+    # The most deletes any cell has: a literal bound lets Spark keep only
+    # that many newest versions per cell in each task before the shuffle.
+    reach = per_cell.agg(F.max("_k")).first()[0] or 0
     touched = versions.join(per_cell, CELL, "inner")
     newest_first = Window.partitionBy(*CELL).orderBy(F.col("ts").desc())
     within_reach = (touched.withColumn("_rank", F.row_number().over(newest_first))
+                    .where(F.col("_rank") <= F.lit(int(reach)))
                     .where(F.col("_rank") <= F.col("_k")).select(*VERSION))
     named = versions.join(deletes.select(*VERSION).where(F.col("ts").isNotNull()).distinct(),
                           VERSION, "left_semi").select(*VERSION)

@@ -103,21 +103,37 @@ def replay(changes: DataFrame) -> DataFrame:
     return live.select("doc_id", *[F.col(f"{f}.v").alias(f) for f in DOC_FIELDS], "last_seq")
 
 
-def rejected_updates(changes: DataFrame) -> DataFrame:
+#: Sequence numbers per chunk when placing updates among lifecycle actions.
+CHUNK_SEQS = 50_000
+
+
+def rejected_updates(changes: DataFrame, chunk_seqs: int = CHUNK_SEQS) -> DataFrame:
     """Updates that found no live document when they were applied.
 
-    This needs each update's position among the index and delete actions of
-    its document, so it is a window per document; it only feeds the rejects
-    table.
+    Each update needs the last index or delete of its document before it.
+    Sequence numbers are unique, so a chunk of ``chunk_seqs`` consecutive
+    numbers holds at most that many changes: the last action is found by a
+    window within (document, chunk), and the last action of earlier chunks
+    comes from a per-chunk summary, so a document with a large share of the
+    log never lands in one task.
     """
     lifecycle = F.when(F.col("action").isin("index", "delete"), F.col("action"))
-    w = (Window.partitionBy("doc_id").orderBy("change_seq")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    state = changes.withColumn("_state", F.last(lifecycle, ignorenulls=True).over(w))
-    rejected = state.where((F.col("action") == "update")
-                           & (F.col("_state").isNull() | (F.col("_state") == "delete")))
-    reason = F.when(F.col("_state").isNull(), F.lit("never_indexed")).otherwise(F.lit("deleted"))
-    return rejected.withColumn("reason", reason).drop("_state")
+    chunked = changes.select("change_seq", "doc_id", "action").withColumn(
+        "_chunk", F.floor(F.col("change_seq") / F.lit(chunk_seqs))).withColumn("_life", lifecycle)
+    key = ["doc_id", "_chunk"]
+    before = (Window.partitionBy(*key).orderBy("change_seq")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    within = chunked.withColumn("_state", F.last("_life", ignorenulls=True).over(before))
+    summary = chunked.groupBy(*key).agg(
+        F.max_by("_life", F.when(F.col("_life").isNotNull(), F.col("change_seq"))).alias("_last"))
+    earlier = (Window.partitionBy("doc_id").orderBy("_chunk")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = summary.select(*key, F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+    updates = within.where(F.col("action") == "update").join(carry, key, "left")
+    state = F.coalesce(F.col("_state"), F.col("_carry"))
+    rejected = updates.withColumn("_st", state).where(F.col("_st").isNull() | (F.col("_st") == "delete"))
+    reason = F.when(F.col("_st").isNull(), F.lit("never_indexed")).otherwise(F.lit("deleted"))
+    return rejected.select("change_seq", "doc_id", "action", reason.alias("reason"))
 
 
 def get_docs(docs: DataFrame, ids: DataFrame, include: list[str]) -> DataFrame:

@@ -12,6 +12,7 @@ survive the loss of an executor.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -43,11 +44,36 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerline",
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings the jobs need to an existing session."""
+    """Apply the runtime SQL settings the jobs need to an existing session
+    and make this package importable by the session's Python workers."""
     for key, value in JOB_CONF.items():
         if key == "spark.sql.execution.arrow.pyspark.enabled":
             continue
         spark.conf.set(key, value)
+    ship_package(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once per application.
+
+    Functions run by pandas UDFs are pickled by reference to their module,
+    so executors must be able to import ``ledgerline``.  When it is not
+    installed there, a zip of the package is added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="ledgerline-pkg-")
+    archive = shutil.make_archive(os.path.join(folder, "ledgerline"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
 
 
 def scratch_root(spark: SparkSession) -> str:

@@ -33,3 +33,11 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, data_dir, duck_sf, job, sql):
     assert_same(job(spark, data_dir), duck_sf, sql)
+
+
+def test_rejected_updates_with_tiny_chunks(spark, data_dir, duck_sf):
+    """Chunks of three sequence numbers: the carry across chunks decides."""
+    from ledgerline.operators import docs as K
+    from ledgerline.sources.tables import read_table
+    df = K.rejected_updates(read_table(spark, data_dir, "doc_changes"), chunk_seqs=3)
+    assert_same(df.select("change_seq", "doc_id", "reason"), duck_sf, P.REJECTED_DOC_UPDATES_SQL)

@@ -72,3 +72,11 @@ def test_key_by_host_one_partition(spark, data_root, tmp_path):
     root = str(tmp_path / "kbh")
     SL.key_by_host_job(spark, os.path.join(data_root, "sf0.01"), root=root)
     assert SL.keyed_partitions(spark, root).where("partitions > 1").count() == 0
+
+
+def test_merge_with_tiny_chunks(spark, data_dir, duck_sf):
+    """Chunks of seven lines: events spanning chunks are stitched exactly."""
+    from ledgerline.operators import logs as L
+    from ledgerline.sources.tables import read_table
+    df = L.merge_multiline(read_table(spark, data_dir, "log_lines"), chunk_lines=7)
+    assert_same(df, duck_sf, P.MERGE_MULTILINE_EVENTS_SQL)
