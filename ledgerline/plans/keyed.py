@@ -132,8 +132,11 @@ def upsert_docs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patch_docs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Indexed documents with later updates applied field by field."""
-    return K.patch(_changes(spark, data_dir))
+    """Indexed documents with later updates applied field by field; updates
+    of ids never indexed are listed in the run folder."""
+    ch = _changes(spark, data_dir)
+    K.unknown_updates(ch).write.parquet(f"{run_folder(spark, 'patch')}/unknown_updates")
+    return K.patch(ch)
 
 
 def delete_docs_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ answer every search request in one set of joins against it.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -19,8 +20,8 @@ from ledgerline.operators import articles as A
 from ledgerline.operators import cells as C
 from ledgerline.operators import dataflow as D
 from ledgerline.operators import search as S
-from ledgerline.session import run_folder
-from ledgerline.sources.tables import read_table
+from ledgerline.session import run_folder, scratch_root
+from ledgerline.sources.tables import read_table, table_path
 
 #: Hits per request of the relevance ranking.
 TOP_HITS = 10
@@ -53,12 +54,22 @@ class ArticleIndex:
         return self.postings.select("id", "field", "term", F.explode("positions").alias("pos"))
 
 
+#: Version of the index layout; part of the index folder name so a change
+#: of layout never reuses an old index.
+INDEX_VERSION = "v3"
+
+
 def write_index(articles: DataFrame, root: str) -> None:
     """Write the index of ``articles`` under ``root``: postings range-
     partitioned and sorted by (field, term), the term dictionary and the
     field lengths.  The corpus is tokenized once; the postings are kept
     (memory, then disk) while the range bounds are sampled and the
-    dictionary and lengths are derived from them."""
+    dictionary and lengths are derived from them.  Tokenizing is CPU-bound,
+    so an input with fewer splits than the cluster has cores is spread out
+    first."""
+    cores = articles.sparkSession.sparkContext.defaultParallelism
+    if articles.rdd.getNumPartitions() < cores:
+        articles = articles.repartition(cores, "id")
     postings = S.build_postings(S.tokenize(articles)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (postings.repartitionByRange("field", "term").sortWithinPartitions("field", "term", "id")
@@ -67,29 +78,61 @@ def write_index(articles: DataFrame, root: str) -> None:
         S.field_lengths(articles, postings).write.mode("overwrite").parquet(f"{root}/lengths")
     finally:
         postings.unpersist()
+    spark = articles.sparkSession
+    S.field_stats(spark.read.parquet(f"{root}/lengths")).write.mode("overwrite").parquet(f"{root}/field_stats")
 
 
 def read_index(spark: SparkSession, root: str) -> ArticleIndex:
     articles = spark.read.parquet(f"{root}/articles")
     lengths = spark.read.parquet(f"{root}/lengths")
-    return ArticleIndex(articles, spark.read.parquet(f"{root}/postings"), lengths, S.field_stats(lengths),
-                        spark.read.parquet(f"{root}/dictionary"))
+    return ArticleIndex(articles, spark.read.parquet(f"{root}/postings"), lengths,
+                        spark.read.parquet(f"{root}/field_stats"), spark.read.parquet(f"{root}/dictionary"))
+
+
+def _input_version(spark: SparkSession, path: str) -> str:
+    """Fingerprint of a table's files: names, sizes and modification times."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.listStatus(p) if fs.getFileStatus(p).isDirectory() else [fs.getFileStatus(p)]
+    parts = sorted(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}" for st in statuses)
+    return hashlib.sha1("|".join([INDEX_VERSION] + parts).encode()).hexdigest()[:16]
 
 
 def build_index(spark: SparkSession, data_dir: str, root: str | None = None) -> ArticleIndex:
-    """Accept the landed articles and index them under a new run folder."""
-    root = root or run_folder(spark, "article-index")
-    A.accepted_articles(_responses(spark, data_dir)).write.parquet(f"{root}/articles")
+    """The index of the accepted articles of ``data_dir``.
+
+    Without ``root`` the index lives under the scratch folder in a folder
+    named by the version of the landed responses, so it is built once per
+    version of the input and reused by later searches; a completed index is
+    marked by a ``_COMPLETE`` file written last.
+    """
+    if root is None:
+        version = _input_version(spark, table_path(data_dir, "api_responses"))
+        root = f"{scratch_root(spark)}/article-index-{version}"
+        if _exists(spark, f"{root}/_COMPLETE"):
+            return read_index(spark, root)
+    A.accepted_articles(_responses(spark, data_dir)).write.mode("overwrite").parquet(f"{root}/articles")
     articles = spark.read.parquet(f"{root}/articles")
     write_index(articles, root)
+    spark.createDataFrame([(INDEX_VERSION,)], "version STRING").write.mode("overwrite").text(f"{root}/_COMPLETE")
     return read_index(spark, root)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 # --- ingest and storage --------------------------------------------------------
 
 def ingest_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per article element of the non-error responses."""
-    return A.ingest(_responses(spark, data_dir))
+    """One row per article element of the non-error responses; the skipped
+    error responses are listed in the run folder."""
+    responses = _responses(spark, data_dir)
+    A.error_responses(responses).write.parquet(f"{run_folder(spark, 'ingest')}/error_responses")
+    return A.ingest(responses)
 
 
 def validate_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +169,14 @@ def unknown_queue_entries_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def queued_article_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored record of every queued article id."""
-    return A.queued_lookup(read_table(spark, data_dir, "index_queue"),
-                           A.accepted_articles(_responses(spark, data_dir)))
+    """The stored record of every queued article id; queue entries naming
+    no article are listed in the run folder."""
+    root = run_folder(spark, "queue-lookup")
+    A.accepted_articles(_responses(spark, data_dir)).write.parquet(f"{root}/articles")
+    articles = spark.read.parquet(f"{root}/articles")
+    queue = read_table(spark, data_dir, "index_queue")
+    A.unknown_queue_entries(queue, articles).write.parquet(f"{root}/unknown_entries")
+    return A.queued_lookup(queue, articles)
 
 
 # --- index -------------------------------------------------------------------------

@@ -30,3 +30,17 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, data_dir, duck_sf, job, sql):
     assert_same(job(spark, data_dir), duck_sf, sql)
+
+
+def test_text_sink_refuses_existing_folder(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from ledgerline.sources.text import text_sink
+    target = str(tmp_path / "out")
+    df = spark.createDataFrame([("(a,1)",)], "line string")
+    text_sink(df, target)
+    before = sorted(p.name for p in (tmp_path / "out").iterdir())
+    with pytest.raises(AnalysisException):
+        text_sink(spark.createDataFrame([("(b,2)",)], "line string"), target)
+    assert sorted(p.name for p in (tmp_path / "out").iterdir()) == before
+    assert [r.value for r in spark.read.text(target).collect()] == ["(a,1)"]
