@@ -140,8 +140,13 @@ def field_scores(terms: DataFrame, postings: DataFrame, lengths: DataFrame, stat
         F.sum(part).alias("score"), F.count(F.lit(1)).alias("matched"))
 
 
+def rounded(score: Column) -> Column:
+    """Scores are reported rounded to six decimals."""
+    return F.round(score, SCORE_DIGITS)
+
+
 def any_term(scores: DataFrame, field: str) -> DataFrame:
-    """Hits of one field where any query token matches."""
+    """Hits of one field where any query token matches (raw field score)."""
     return scores.where(F.col("field") == field).select("query_id", "id", "score")
 
 

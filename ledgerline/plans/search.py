@@ -217,13 +217,15 @@ def multi_field_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_any_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title hits where any query token occurs, scored by the title field."""
     _, _, scores = _scores(spark, data_dir, ["title"])
-    return S.any_term(scores, "title")
+    hits = S.any_term(scores, "title")
+    return hits.withColumn("score", S.rounded(F.col("score")))
 
 
 def match_every_term_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe hits holding every distinct query token."""
     _, terms, scores = _scores(spark, data_dir, ["describe"])
-    return S.every_term(scores, terms, "describe")
+    hits = S.every_term(scores, terms, "describe")
+    return hits.withColumn("score", S.rounded(F.col("score")))
 
 
 def match_phrase_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,14 +257,14 @@ def bool_must_job(spark: SparkSession, data_dir: str) -> DataFrame:
     title, describe = _clauses(spark, data_dir)
     both = title.withColumnRenamed("score", "_t").join(describe.withColumnRenamed("score", "_d"),
                                                        ["query_id", "id"])
-    return both.select("query_id", "id", (F.col("_t") + F.col("_d")).alias("score"))
+    return both.select("query_id", "id", S.rounded(F.col("_t") + F.col("_d")).alias("score"))
 
 
 def _should(title: DataFrame, describe: DataFrame, describe_boost: float) -> DataFrame:
     either = title.withColumnRenamed("score", "_t").join(
         describe.withColumnRenamed("score", "_d"), ["query_id", "id"], "full")
     score = F.coalesce("_t", F.lit(0.0)) + F.lit(describe_boost) * F.coalesce("_d", F.lit(0.0))
-    return either.select("query_id", "id", score.alias("score"))
+    return either.select("query_id", "id", S.rounded(score).alias("score"))
 
 
 def bool_should_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -502,10 +504,10 @@ WHERE rank <= 10"""
 MULTI_FIELD_MATCH_SQL = "WITH " + _INDEX_CTE + "\nSELECT query_id, id, score FROM best"
 
 MATCH_ANY_TERMS_SQL = "WITH " + _INDEX_CTE + """
-SELECT query_id, id, score FROM fs WHERE field = 'title'"""
+SELECT query_id, id, round(score, 6) AS score FROM fs WHERE field = 'title'"""
 
 MATCH_EVERY_TERM_SQL = "WITH " + _INDEX_CTE + """
-SELECT fs.query_id, fs.id, fs.score FROM fs
+SELECT fs.query_id, fs.id, round(fs.score, 6) AS score FROM fs
 JOIN (SELECT query_id, count(*) AS n FROM qt GROUP BY query_id) c USING (query_id)
 WHERE fs.field = 'describe' AND fs.matched = c.n"""
 
@@ -541,17 +543,17 @@ t AS (SELECT query_id, id, score FROM fs WHERE field = 'title'),
 d AS (SELECT query_id, id, score FROM fs WHERE field = 'describe')"""
 
 BOOL_MUST_SQL = "WITH " + _CLAUSES_CTE + """
-SELECT t.query_id, t.id, t.score + d.score AS score FROM t JOIN d USING (query_id, id)"""
+SELECT t.query_id, t.id, round(t.score + d.score, 6) AS score FROM t JOIN d USING (query_id, id)"""
 
 BOOL_SHOULD_SQL = "WITH " + _CLAUSES_CTE + """
 SELECT coalesce(t.query_id, d.query_id) AS query_id, coalesce(t.id, d.id) AS id,
-       coalesce(t.score, 0) + coalesce(d.score, 0) AS score
+       round(coalesce(t.score, 0) + coalesce(d.score, 0), 6) AS score
 FROM t FULL JOIN d ON t.query_id = d.query_id AND t.id = d.id"""
 
 BOOSTED_SHOULD_SQL = "WITH " + _CLAUSES_CTE + """,
 h AS (
     SELECT coalesce(t.query_id, d.query_id) AS query_id, coalesce(t.id, d.id) AS id,
-           coalesce(t.score, 0) + 5 * coalesce(d.score, 0) AS score
+           round(coalesce(t.score, 0) + 5 * coalesce(d.score, 0), 6) AS score
     FROM t FULL JOIN d ON t.query_id = d.query_id AND t.id = d.id
 )
 SELECT query_id, id, score,
