@@ -82,18 +82,20 @@ def scratch_root(spark: SparkSession) -> str:
     The value is read from the session.  When it is unset on a local-mode
     session a new folder is created and registered as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if sc.getCheckpointDir() is None:
+            # Set as a runtime option only: register it for checkpoint() too.
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    master = sc.master
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder for "
             "checkpoints and intermediate tables on a cluster")
     root = tempfile.mkdtemp(prefix="ledgerline-")
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
     return root
 
