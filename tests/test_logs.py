@@ -80,3 +80,12 @@ def test_merge_with_tiny_chunks(spark, data_dir, duck_sf):
     from ledgerline.sources.tables import read_table
     df = L.merge_multiline(read_table(spark, data_dir, "log_lines"), chunk_lines=7)
     assert_same(df, duck_sf, P.MERGE_MULTILINE_EVENTS_SQL)
+
+
+def test_arrival_word_windows_conserve_words(spark, data_dir, duck_sf):
+    """Windows of arrival time have no fixed layout, but every word counts once."""
+    got = SL.arrival_word_window_job(spark, data_dir)
+    total = got.agg({"count": "sum"}).first()[0]
+    expected = duck_sf.execute(
+        "SELECT sum(count) FROM (" + SL.STREAM_WINDOW_WORD_COUNT_SQL + ")").fetchone()[0]
+    assert total == expected

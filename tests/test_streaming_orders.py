@@ -70,3 +70,12 @@ def test_stream_restart_equals_batch(spark, data_root, tmp_path, job, sql):
         shutil.copy(p, feed)
     result = job(spark, str(feed), root=root, max_files_per_trigger=1)
     assert_same(result, duck(src), sql)
+
+
+def test_arrival_windows_conserve_units(spark, data_dir, duck_sf):
+    """Windows of arrival time have no fixed layout, but every unit counts once."""
+    got = SO.arrival_category_window_job(spark, data_dir)
+    total = got.agg({"units": "sum"}).first()[0]
+    expected = duck_sf.execute(
+        "SELECT sum(units) FROM (" + SO.CATEGORY_WINDOW_UNITS_SQL + ")").fetchone()[0]
+    assert total == expected
