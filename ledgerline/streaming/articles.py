@@ -46,6 +46,30 @@ def records_from_cells(cells: DataFrame) -> DataFrame:
     return rows.where(whole)
 
 
+#: A micro-batch naming at most this many distinct ids pushes them into the
+#: scan of the article store as a filter.
+MAX_PUSHED_IDS = 10_000
+
+
+def lookup(records: DataFrame, ids: DataFrame, col: str = "id") -> DataFrame:
+    """The records whose ``col`` is among ``ids``.
+
+    The store is written sorted by id, so when the ids are few (checked with
+    a bound) they are also pushed into the scan and Parquet statistics skip
+    the row groups that cannot hold them; the semi-join keeps it exact.
+    """
+    distinct = ids.select(col).distinct()
+    if distinct.limit(MAX_PUSHED_IDS + 1).count() <= MAX_PUSHED_IDS:
+        wanted = [r[col] for r in distinct.collect()]
+        records = records.where(F.col(col).isin(wanted))
+    return records.join(distinct, col, "left_semi")
+
+
+def write_sorted_store(df: DataFrame, path: str, key: str) -> None:
+    """Write a store range-partitioned and sorted by ``key``."""
+    df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+
+
 def current_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the latest batch that wrote each id (older ones are replaced)."""
     df = spark.read.parquet(folder)
@@ -58,8 +82,7 @@ def index_queue_job(spark: SparkSession, queue: DataFrame, records: DataFrame, r
     records it names; stops when the queue is drained."""
 
     def index_batch(batch: DataFrame, batch_id: int) -> None:
-        ids = batch.select(F.col("article_id").alias("id")).distinct()
-        found = records.join(ids, "id", "left_semi")
+        found = lookup(records, batch.select(F.col("article_id").alias("id")))
         found.persist()
         try:
             S.build_postings(S.tokenize(found)).write.mode("overwrite").parquet(
@@ -90,8 +113,8 @@ def index_queued_articles_job(spark: SparkSession, data_dir: str, root: str | No
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Index the accepted articles named by the queue; returns the postings."""
     root = _folder(spark, "queue-index", root)
-    A.accepted_articles(read_table(spark, data_dir, "api_responses")).write.mode("overwrite").parquet(
-        f"{root}/articles")
+    write_sorted_store(A.accepted_articles(read_table(spark, data_dir, "api_responses")),
+                       f"{root}/articles", "id")
     records = spark.read.parquet(f"{root}/articles")
     queue = stream_table(spark, data_dir, "index_queue", max_files_per_trigger)
     index_queue_job(spark, queue, records, f"{root}/index")
@@ -107,8 +130,8 @@ def article_ingest_job(spark: SparkSession, data_dir: str, root: str | None = No
     A.error_responses(responses).write.mode("overwrite").parquet(f"{root}/error_responses")
     A.rejected_articles(responses).write.mode("overwrite").parquet(f"{root}/rejected_articles")
     accepted = A.accepted_articles(responses)
-    C.rows_to_cells(accepted, "id", ARTICLE_FAMILY, A.STORED_FIELDS).write.mode("overwrite").parquet(
-        f"{root}/cells")
+    write_sorted_store(C.rows_to_cells(accepted, "id", ARTICLE_FAMILY, A.STORED_FIELDS),
+                       f"{root}/cells", "row_key")
     records = records_from_cells(spark.read.parquet(f"{root}/cells"))
     queue = stream_table(spark, data_dir, "index_queue", max_files_per_trigger)
     index_queue_job(spark, queue, records, f"{root}/index")
