@@ -21,10 +21,12 @@ def data_root():
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def data_dir(request, data_root):
-    if request.param == "odd":
-        return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") \
-            if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
-    return os.path.join(data_root, request.param)
+    """The sf0.01 tables and the small tables with nulls, repeats and
+    repeated keys."""
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")

@@ -56,8 +56,7 @@ def _category_window_no_drop(spark, data_dir, **kw):
 def test_stream_restart_equals_batch(spark, data_root, tmp_path, job, sql):
     """Several micro-batches, a stop and a restart give the batch answer."""
     from tests.oracle import duck
-    src = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    src = os.path.join(data_root, "odd")
     staged, feed = tmp_path / "staged", tmp_path / "feed"
     staged.mkdir()
     feed.mkdir()
