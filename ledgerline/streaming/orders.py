@@ -75,6 +75,13 @@ def topic_sink_rows(values: DataFrame) -> DataFrame:
     return values.select(F.lit(None).cast("string").alias("key"), "*")
 
 
+def publish_to_kafka(values: DataFrame, checkpoint: str, servers: str, topic: str,
+                     available_now: bool = True) -> None:
+    """Publish ``value`` rows to a Kafka topic without a key (at least once)."""
+    R.run(values.select(F.col("value").cast("string").alias("value")), checkpoint, fmt="kafka",
+          options={"kafka.bootstrap.servers": servers, "topic": topic}, available_now=available_now)
+
+
 # --- item streams -----------------------------------------------------------------
 
 def item_amounts(records: DataFrame) -> DataFrame:
@@ -100,12 +107,17 @@ def topic_source_job(spark: SparkSession, data_dir: str, root: str | None = None
 
 
 def relay_job(spark: SparkSession, data_dir: str, root: str | None = None,
-              max_files_per_trigger: int | None = None) -> DataFrame:
+              max_files_per_trigger: int | None = None, kafka_servers: str | None = None,
+              kafka_topic: str | None = None) -> DataFrame:
     """Copy every record's value to another topic without a key; returns the
-    published values."""
+    published values.  With ``kafka_servers`` the values go to that Kafka
+    topic; otherwise to a topic folder under the run folder."""
     root = _folder(spark, "relay", root)
     values = distinct_records(file_records(spark, data_dir, max_files_per_trigger)).select(
         F.col("payload").alias("value"))
+    if kafka_servers:
+        publish_to_kafka(values, f"{root}/checkpoint", kafka_servers, kafka_topic or "order_relay")
+        return values.sparkSession.createDataFrame([], "value STRING")
     R.run(topic_sink_rows(values), f"{root}/checkpoint", sink=f"{root}/topic")
     return spark.read.parquet(f"{root}/topic").select("value")
 

@@ -46,7 +46,9 @@ def run(stream: DataFrame, checkpoint: str, *, sink: str | None = None, fmt: str
     if foreach_batch is not None:
         writer = writer.foreachBatch(foreach_batch)
     else:
-        writer = writer.format(fmt).option("path", sink)
+        writer = writer.format(fmt)
+        if sink is not None:
+            writer = writer.option("path", sink)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
     query = _start(writer, checkpoint, available_now, processing_time, query_name).start()
