@@ -163,15 +163,42 @@ def best_field(scores: DataFrame) -> DataFrame:
         F.round(F.max("score"), SCORE_DIGITS).alias("score"))
 
 
-def phrase(positions: DataFrame, tokens: DataFrame, field: str) -> DataFrame:
+def phrase(positions: DataFrame, postings: DataFrame, dictionary: DataFrame, field: str) -> DataFrame:
     """Articles whose ``field`` holds the query tokens adjacent and in order,
-    with the number of start positions where the whole phrase occurs."""
-    t = restrict_to_terms(tokens, positions).where(F.col("field") == field).select("id", "pos", "term")
-    matched = positions.join(t, "term").select(
-        "query_id", "id", "n_terms", "qpos", (F.col("pos") - F.col("qpos")).alias("start"))
-    starts = (matched.groupBy("query_id", "id", "start", "n_terms")
-              .agg(F.countDistinct("qpos").alias("_k")).where(F.col("_k") == F.col("n_terms")))
-    return starts.groupBy("query_id", "id").agg(F.count(F.lit(1)).alias("occurrences"))
+    with the number of start positions where the whole phrase occurs.
+
+    A one-token phrase occurs as often as its term: the term frequency.  A
+    longer phrase is anchored on its rarest term (smallest document
+    frequency): each position of that term gives one candidate start, and
+    the other query positions are checked by an equi-join on (article,
+    position, term).  So the work follows the rarest term of each phrase,
+    not every occurrence of its most common one.
+    """
+    p = restrict_to_terms(postings, positions).where(F.col("field") == field)
+    single = (positions.where(F.col("n_terms") == 1).select("query_id", "term")
+              .join(p.select("term", "id", "tf"), "term")
+              .select("query_id", "id", F.col("tf").alias("occurrences")))
+
+    multi = positions.where(F.col("n_terms") > 1)
+    with_df = multi.join(dictionary.where(F.col("field") == field).select("term", "df"), "term", "left")
+    per_query = with_df.groupBy("query_id").agg(
+        F.min_by(F.struct("qpos", "term"), F.struct(F.coalesce("df", F.lit(0)), F.col("qpos"))).alias("_a"),
+        F.min(F.coalesce("df", F.lit(0))).alias("_rarest"))
+    # A query term absent from the field makes the phrase impossible.
+    anchors = per_query.where(F.col("_rarest") > 0).select(
+        "query_id", F.col("_a.qpos").alias("_aq"), F.col("_a.term").alias("term"))
+    tokens = p.select("id", "term", F.explode("positions").alias("pos"))
+    starts = (anchors.join(tokens, "term").select("query_id", "id", (F.col("pos") - F.col("_aq")).alias("start"))
+              .where(F.col("start") >= 0))
+    needed = starts.join(multi, "query_id").select(
+        "query_id", "id", "start", "n_terms", "term", (F.col("start") + F.col("qpos")).alias("pos"))
+    found = needed.join(tokens, ["id", "pos", "term"])
+    # Each query position of a start meets at most one token: a count of
+    # n_terms means every position matched.
+    complete = (found.groupBy("query_id", "id", "start", "n_terms").agg(F.count(F.lit(1)).alias("_k"))
+                .where(F.col("_k") == F.col("n_terms")))
+    multi_hits = complete.groupBy("query_id", "id").agg(F.count(F.lit(1)).alias("occurrences"))
+    return single.unionByName(multi_hits)
 
 
 def exact_term(queries: DataFrame, postings: DataFrame, field: str, text_col: str = "search_key") -> DataFrame:

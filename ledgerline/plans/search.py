@@ -232,7 +232,7 @@ def match_phrase_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content hits holding the query tokens adjacent and in order."""
     idx = build_index(spark, data_dir)
     positions = S.query_positions(_requests(spark, data_dir))
-    return S.phrase(positions, idx.tokens(), "content")
+    return S.phrase(positions, idx.postings, idx.dictionary, "content")
 
 
 def match_term_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,9 +176,12 @@ def test_han_name_searches(spark):
     assert every == {(1, "12"), (2, "11")}
     # An unanalysed three-character term matches no single-character token.
     assert {(r.query_id, r.id) for r in S.exact_term(q, postings, "name").collect()} == {(2, "11")}
-    tokens = postings.select("id", "field", "term", F.explode("positions").alias("pos"))
-    phrase = {(r.query_id, r.id) for r in S.phrase(S.query_positions(q), tokens, "name").collect()}
+    phrase = {(r.query_id, r.id) for r in S.phrase(S.query_positions(q), postings, dictionary, "name").collect()}
     assert phrase == {(1, "12"), (2, "11")}
+    q2 = spark.createDataFrame([(6, "刘华"), (7, "华刘"), (8, "德 德")], "query_id long, search_key string")
+    got = {(r.query_id, r.id, r.occurrences)
+           for r in S.phrase(S.query_positions(q2), postings, dictionary, "name").collect()}
+    assert got == {(6, "13", 1)}
     wild = spark.createDataFrame([(3, "t*"), (4, "*m"), (5, "?om*")], "query_id long, search_key string")
     assert {(r.query_id, r.id) for r in S.wildcard(wild, postings, "name").collect()} == {(3, "11"), (5, "11")}
 
