@@ -89,3 +89,28 @@ def test_arrival_word_windows_conserve_words(spark, data_dir, duck_sf):
     expected = duck_sf.execute(
         "SELECT sum(count) FROM (" + SL.STREAM_WINDOW_WORD_COUNT_SQL + ")").fetchone()[0]
     assert total == expected
+
+
+@pytest.mark.parametrize("job,sql", [
+    (SL.window_word_count_job, SL.STREAM_WINDOW_WORD_COUNT_SQL),
+    (SL.batch_word_count_job, SL.STREAM_BATCH_WORD_COUNT_SQL),
+    (SL.dated_archive_job, SL.DATED_LOG_ARCHIVE_SQL),
+    (SL.union_streams_job, SL.UNION_LOG_STREAMS_SQL),
+], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_log_stream_restart_equals_batch(spark, data_root, tmp_path, job, sql):
+    """Lines landing in collection order over several batches, a stop and a
+    restart: the stored result equals the batch answer."""
+    src = os.path.join(data_root, "odd")
+    table = pq.read_table(os.path.join(src, "log_lines.parquet")).sort_by([("collected_at", "ascending")])
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    n, parts = table.num_rows, 4
+    chunks = [table.slice(i * n // parts, (i + 1) * n // parts - i * n // parts) for i in range(parts)]
+    root = str(tmp_path / "job")
+    for i in range(2):
+        pq.write_table(chunks[i], str(feed / f"log_lines-{i:04d}.parquet"))
+    job(spark, str(feed), root=root, max_files_per_trigger=1)
+    for i in range(2, parts):
+        pq.write_table(chunks[i], str(feed / f"log_lines-{i:04d}.parquet"))
+    result = job(spark, str(feed), root=root, max_files_per_trigger=1)
+    assert_same(result, duck(src), sql)
