@@ -48,6 +48,7 @@ class ArticleIndex:
     lengths: DataFrame
     stats: DataFrame
     dictionary: DataFrame
+    id_ranks: DataFrame
 
     def tokens(self) -> DataFrame:
         """``(id, field, pos, term)`` recovered from the postings."""
@@ -56,7 +57,7 @@ class ArticleIndex:
 
 #: Version of the index layout; part of the index folder name so a change
 #: of layout never reuses an old index.
-INDEX_VERSION = "v3"
+INDEX_VERSION = "v4"
 
 
 def write_index(articles: DataFrame, root: str) -> None:
@@ -80,13 +81,18 @@ def write_index(articles: DataFrame, root: str) -> None:
         postings.unpersist()
     spark = articles.sparkSession
     S.field_stats(spark.read.parquet(f"{root}/lengths")).write.mode("overwrite").parquet(f"{root}/field_stats")
+    # Rank of every id in ascending order: the order of a blank-key search,
+    # where every article scores the same.
+    D.ranked_sort(articles.select("id"), [F.col("id").asc()]).write.mode("overwrite").parquet(
+        f"{root}/id_ranks")
 
 
 def read_index(spark: SparkSession, root: str) -> ArticleIndex:
     articles = spark.read.parquet(f"{root}/articles")
     lengths = spark.read.parquet(f"{root}/lengths")
     return ArticleIndex(articles, spark.read.parquet(f"{root}/postings"), lengths,
-                        spark.read.parquet(f"{root}/field_stats"), spark.read.parquet(f"{root}/dictionary"))
+                        spark.read.parquet(f"{root}/field_stats"), spark.read.parquet(f"{root}/dictionary"),
+                        spark.read.parquet(f"{root}/id_ranks"))
 
 
 def _input_version(spark: SparkSession, path: str) -> str:
@@ -342,7 +348,7 @@ def _page_rows(idx: ArticleIndex, blank: DataFrame, keyed: DataFrame, hits: Data
                    .select("query_id", F.col("rank").cast("bigint").alias("rank"), "id", "score"))
     # Blank keys: every article, score 1, so the order is by id.  Each blank
     # request asks for a range of ranks, joined to the ranked ids.
-    by_id = D.ranked_sort(idx.articles.select("id"), [F.col("id").asc()])
+    by_id = idx.id_ranks
     wanted = blank.select("query_id", F.explode(F.when(
         F.col("page_rows") > 0,
         F.sequence(F.greatest(F.col("page_start"), F.lit(0)).cast("bigint") + 1,
