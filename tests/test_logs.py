@@ -1,5 +1,4 @@
 import os
-import shutil
 
 import pyarrow.parquet as pq
 import pytest
