@@ -6,8 +6,9 @@
 The job is named by its module below ``ledgerline`` and its function; it is
 called with the session and the data folder, and its result is written to
 the output folder (replacing it).  ``--master`` sets the Spark master for a
-local run; on a cluster, submit with ``spark-submit -m ledgerline ...`` or
-run this module where a session is already configured.
+local run; on a cluster, pass this file to ``spark-submit`` with the package
+zipped in ``--py-files`` and the cluster's settings, including
+``spark.checkpoint.dir`` on shared storage.
 """
 
 from __future__ import annotations
