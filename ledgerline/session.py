@@ -113,3 +113,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def run_id() -> str:
     """A short unique token for names of per-run catalog objects."""
     return uuid.uuid4().hex[:12]
+
+
+def to_uri(path: str) -> str:
+    """A path as a URI for non-Spark file clients: ``file:/x`` and plain
+    ``/x`` become ``file:///x``; other schemes pass through."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    if "://" in path:
+        return path
+    return "file://" + os.path.abspath(path)

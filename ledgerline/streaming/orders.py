@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from ledgerline.operators import orders as O
 from ledgerline.plans.orders import (_PARSED_ORDERS_CTE, CATEGORY_SALES_SQL, CLEAN_ORDER_MESSAGES_SQL,
                                        ITEM_AMOUNTS_SQL)
-from ledgerline.session import run_folder
+from ledgerline.session import run_folder, to_uri
 from ledgerline.sources.files import partition_values
 from ledgerline.sources.tables import stream_table
 from ledgerline.streaming import runner as R
@@ -270,8 +270,7 @@ class JsonLinesWriter:
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
         from pyarrow import fs as pafs
-        self._fs, base = pafs.FileSystem.from_uri(self.folder if "://" in self.folder
-                                                  else "file://" + self.folder)
+        self._fs, base = pafs.FileSystem.from_uri(to_uri(self.folder))
         self._dir = f"{base}/epoch={epoch_id}"
         self._final = f"{self._dir}/part-{partition_id:05d}.jsonl"
         self._tmp = f"{self._dir}/.part-{partition_id:05d}.inprogress"
