@@ -78,3 +78,22 @@ def test_arrival_windows_conserve_units(spark, data_dir, duck_sf):
     expected = duck_sf.execute(
         "SELECT sum(units) FROM (" + SO.CATEGORY_WINDOW_UNITS_SQL + ")").fetchone()[0]
     assert total == expected
+
+
+def test_long_running_trigger(spark, data_dir, duck_sf, tmp_path):
+    """The same query run with a processing-time trigger, stopped once it has
+    caught up, stores the same running total."""
+    from pyspark.sql import functions as F
+
+    from ledgerline.streaming import runner as R
+    records = SO.distinct_records(SO.file_records(spark, data_dir))
+    total = SO.item_amounts(records).agg(F.sum("amount").alias("gmv"))
+    folder = str(tmp_path / "gmv")
+    query = R.run(total, str(tmp_path / "ck"), output_mode="complete",
+                  foreach_batch=R.batch_folder_writer(folder), available_now=False,
+                  processing_time="1 second", wait=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(R.latest_batch(spark, folder), duck_sf, SO.RUNNING_GMV_SQL)
