@@ -29,8 +29,11 @@ def is_event_start(message: Column) -> Column:
 
 
 def is_noise(message: Column, words=NOISE_WORDS) -> Column:
-    pattern = "|".join(re.escape(w) for w in words)
-    return F.coalesce(message.rlike(pattern), F.lit(False))
+    """True when the text contains any of ``words`` (plain substring search)."""
+    found = F.lit(False)
+    for w in words:
+        found = found | message.contains(w)
+    return F.coalesce(found, F.lit(False))
 
 
 def drop_noise(df: DataFrame, col: str = "message", words=NOISE_WORDS) -> DataFrame:
