@@ -88,6 +88,15 @@ def cell_history_job(spark: SparkSession, data_dir: str, n: int = HISTORY_VERSIO
     return C.cell_history(_replayed(spark, data_dir), n)
 
 
+def cell_store_hot_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mutations per row key and their share of the whole log, to see how
+    skewed the store is (the hottest row first when sorted by share)."""
+    m = _mutations(spark, data_dir)
+    total = m.agg(F.count(F.lit(1))).first()[0] or 1
+    per_row = m.groupBy("table_name", "row_key").agg(F.count(F.lit(1)).alias("mutations"))
+    return per_row.withColumn("share", F.round(F.col("mutations") / F.lit(total), 6))
+
+
 def keyed_table_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a catalog table bucketed by row key, fill it with the newest
     cells, read it back, keep a copy of what was read and drop the table."""
@@ -413,3 +422,8 @@ SELECT change_seq, doc_id, CASE WHEN st IS NULL THEN 'never_indexed' ELSE 'delet
                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS st
     FROM doc_changes)
 WHERE action = 'update' AND (st IS NULL OR st = 'delete')"""
+
+CELL_STORE_HOT_ROWS_SQL = """
+SELECT table_name, row_key, count(*) AS mutations,
+       round(count(*) / (SELECT count(*) FROM cell_mutations), 6) AS share
+FROM cell_mutations GROUP BY table_name, row_key"""

@@ -4,6 +4,7 @@ from ledgerline.plans import keyed as P
 from tests.oracle import assert_same
 
 CASES = [
+    (P.cell_store_hot_rows_job, P.CELL_STORE_HOT_ROWS_SQL),
     (P.rejected_doc_updates_job, P.REJECTED_DOC_UPDATES_SQL),
     (P.apply_cell_puts_job, P.APPLY_CELL_PUTS_SQL),
     (P.delete_rows_job, P.DELETE_ROWS_SQL),
