@@ -10,6 +10,7 @@ CASES = [
     (P.order_message_rejects_job, P.ORDER_MESSAGE_REJECTS_SQL),
     (P.clean_order_messages_job, P.CLEAN_ORDER_MESSAGES_SQL),
     (P.category_sales_job, P.CATEGORY_SALES_SQL),
+    (P.order_message_dedup_report_job, P.ORDER_MESSAGE_DEDUP_REPORT_SQL),
 ]
 
 
