@@ -332,6 +332,16 @@ def total_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _totals(idx, blank, keyed, hits)
 
 
+def search_request_totals_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and hits per normalised key (lower-cased, trimmed): which
+    keys are asked most and which match most of the corpus."""
+    idx, reqs, blank, keyed, _, hits = search_hits(spark, data_dir)
+    totals = _totals(idx, blank, keyed, hits)
+    keyed_reqs = reqs.select("query_id", F.lower(F.trim("search_key")).alias("key"))
+    return (keyed_reqs.join(totals, "query_id").groupBy("key")
+            .agg(F.count(F.lit(1)).alias("requests"), F.max("total").alias("total")))
+
+
 def _pages(spark: SparkSession, data_dir: str):
     """Page rows of every request plus the pieces later steps reuse."""
     idx, reqs, blank, keyed, terms, hits = search_hits(spark, data_dir)
@@ -610,3 +620,13 @@ WHERE ks IS NULL
 
 UNKNOWN_QUEUE_ENTRIES_SQL = "WITH " + _ACCEPTED_CTE + """
 SELECT push_seq, article_id FROM index_queue WHERE article_id NOT IN (SELECT id FROM acc)"""
+
+SEARCH_REQUEST_TOTALS_BY_KEY_SQL = "WITH " + _INDEX_CTE + """,
+totals AS (
+    SELECT r.query_id,
+           CASE WHEN r.query_id IN (SELECT query_id FROM blank_q) THEN (SELECT count(*) FROM acc)
+                ELSE (SELECT count(*) FROM best b WHERE b.query_id = r.query_id) END AS total
+    FROM search_requests r
+)
+SELECT lower(trim(r.search_key)) AS key, count(*) AS requests, max(t.total) AS total
+FROM search_requests r JOIN totals t USING (query_id) GROUP BY 1"""

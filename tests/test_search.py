@@ -5,6 +5,7 @@ from ledgerline.plans import search as P
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (P.search_request_totals_by_key_job, P.SEARCH_REQUEST_TOTALS_BY_KEY_SQL),
     (P.rejected_articles_job, P.REJECTED_ARTICLES_SQL),
     (P.unknown_queue_entries_job, P.UNKNOWN_QUEUE_ENTRIES_SQL),
     (P.ingest_articles_job, P.INGEST_ARTICLES_SQL),
