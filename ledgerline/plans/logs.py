@@ -45,6 +45,22 @@ def log_events_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.drop_noise(L.merge_multiline(_logs(spark, data_dir)))
 
 
+#: The level word after an event's start time, e.g. ``2026-03-05 10:00:01.123 ERROR``.
+LEVEL_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:?\d{2}\S*\s+([A-Z]+)"
+
+
+def log_level_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per host, day and level after multi-line merging, to follow
+    error rates per service; lines before a file's first event count under
+    a NULL day and level."""
+    events = L.merge_multiline(_logs(spark, data_dir))
+    level = F.regexp_extract("message", LEVEL_PATTERN, 1)
+    starts = L.is_event_start(F.col("message"))
+    day = F.when(starts, F.try_to_timestamp(F.substring("message", 1, 10), F.lit("yyyy-MM-dd")).cast("date"))
+    return (events.select("host", day.alias("day"), F.when(level != "", level).alias("level"))
+            .groupBy("host", "day", "level").agg(F.count(F.lit(1)).alias("events")))
+
+
 # --- SQL statements of the same results (DuckDB dialect) -------------------
 
 _EVENTS_CTE = r"""
@@ -72,3 +88,11 @@ SELECT * FROM log_lines WHERE message NOT LIKE '%DEBUG%' AND message NOT LIKE '%
 TAG_LOG_LINES_SQL = "SELECT *, 'video' AS data_type FROM log_lines"
 
 FORMAT_LOG_LINES_SQL = "SELECT message AS line FROM log_lines"
+
+LOG_LEVEL_COUNTS_SQL = "WITH " + _EVENTS_CTE + r"""
+SELECT host,
+       CASE WHEN regexp_matches(message, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:?\d{2}')
+            THEN CAST(try_strptime(substr(message, 1, 10), '%Y-%m-%d') AS DATE) END AS day,
+       NULLIF(regexp_extract(message, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:?\d{2}\S*\s+([A-Z]+)', 1), '') AS level,
+       count(*) AS events
+FROM events GROUP BY ALL"""

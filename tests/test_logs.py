@@ -8,6 +8,7 @@ from ledgerline.streaming import logs as SL
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (P.log_level_counts_job, P.LOG_LEVEL_COUNTS_SQL),
     (P.merge_multiline_events_job, P.MERGE_MULTILINE_EVENTS_SQL),
     (P.drop_noise_lines_job, P.DROP_NOISE_LINES_SQL),
     (P.tag_log_lines_job, P.TAG_LOG_LINES_SQL),
