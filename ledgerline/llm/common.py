@@ -30,3 +30,9 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character kept."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Bound what a Python task holds at once by bytes, as texts may be very long."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
