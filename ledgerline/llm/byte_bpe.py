@@ -25,7 +25,7 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm.common import small_batches, table
+from ledgerline.llm.common import ready_for_python, table
 
 #: How texts are cut before encoding.  ``\s`` is spelt out, as the regex module's
 #: own class also has the four separators U+001C to U+001F.
@@ -134,7 +134,7 @@ def encoder_of(ranked: tuple[bytes, ...]) -> Encoder:
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every row; null texts are empty."""
     tokens = docs.sparkSession.sparkContext.broadcast(tuple(read_ranks(vocabulary)))
-    small_batches(docs.sparkSession)
+    ready_for_python(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(tokens.value)
@@ -152,7 +152,7 @@ def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     ``doc_id``, ``n_tokens``, ``ids_sha256`` (ids as little-endian unsigned
     32-bit integers) and ``decoded_sha256``.  Null texts are empty."""
     tokens = docs.sparkSession.sparkContext.broadcast(tuple(read_ranks(vocabulary)))
-    small_batches(docs.sparkSession)
+    ready_for_python(docs.sparkSession)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(tokens.value)

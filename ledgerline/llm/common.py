@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import run_folder
+from ledgerline.session import run_folder, ship_package
 
 #: ASCII white space, as a character class of regular expressions.
 SPACE = r"\x20\x09-\x0D"
@@ -32,7 +32,9 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def small_batches(spark: SparkSession) -> None:
-    """Bound what a Python task holds at once by bytes, as texts may be very long."""
+def ready_for_python(spark: SparkSession) -> None:
+    """Let tasks import this package, and bound by bytes what a Python task holds at
+    once, as texts may be very long."""
+    ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")

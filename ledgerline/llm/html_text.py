@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import saved, small_batches, table
+from ledgerline.llm.common import saved, ready_for_python, table
 from ledgerline.llm.url_filter import url_host
 
 #: Tokens that a run must have to count as repeated.
@@ -126,7 +126,7 @@ def extract_text(pages: DataFrame, run: int = RUN) -> DataFrame:
     """The main text of every row of ``pages`` (page_id, url, html): page_id, url,
     text.  Blocks are joined by line ends; a page without text, or with null html,
     has an empty one.  Repeated rows count as one page of their host."""
-    small_batches(pages.sparkSession)
+    ready_for_python(pages.sparkSession)
     rows = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), url_host(F.col("url")).alias("host"),
         F.xxhash64("page_id", "url", "html").alias("page"), F.coalesce(F.col("html"), F.lit("")).alias("html"))

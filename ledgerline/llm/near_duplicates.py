@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import saved, small_batches, table
+from ledgerline.llm.common import saved, ready_for_python, table
 
 #: Two documents are linked if their sets have at least this percentage in common.
 MIN_PERCENT = 80
@@ -242,7 +242,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, min_percent: in
     words are linked with nothing.  Rows without a doc_id are linked with nothing
     and kept; their component_id is null.
     """
-    small_batches(docs.sparkSession)
+    ready_for_python(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     described = saved(describe(docs, words), "shingled")
     nodes = saved(described.where("node is not null and doc_id is not null").groupBy("node")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import saved, small_batches, table
+from ledgerline.llm.common import saved, ready_for_python, table
 
 #: Most labelled documents that the classifier is fitted on.
 TRAINING_ROWS = 12_000
@@ -160,7 +160,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_
     counts as good if most of them say so.
     """
     spark = docs.sparkSession
-    small_batches(spark)
+    ready_for_python(spark)
     chosen = (labels.where("doc_id is not null and quality is not null")
               .groupBy("doc_id").agg((F.avg("quality") >= 0.5).cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id")).limit(max_rows))
@@ -214,7 +214,7 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Every row of ``docs`` with column ``quality_score`` (0 to 1; an existing
     column of that name is replaced).  Only the text decides; a null text counts
     as an empty one."""
-    small_batches(docs.sparkSession)
+    ready_for_python(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = docs.drop("quality_score")
 

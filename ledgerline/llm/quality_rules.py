@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import small_batches, table
+from ledgerline.llm.common import ready_for_python, table
 
 MIN_WORDS = 50
 #: Most words in repeated 3-word windows, per hundred.
@@ -178,7 +178,7 @@ def _climb(field: LineField, x, real, states, weight, steps: int) -> None:
 def train_field(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> LineField:
     """Train on at most ``max_rows`` documents that ``labels`` covers, chosen by a
     hash of doc_id, with at most :data:`TRAINING_LINES` lines each."""
-    small_batches(docs.sparkSession)
+    ready_for_python(docs.sparkSession)
     chosen = (labels.where("doc_id is not null and quality is not null")
               .groupBy("doc_id").agg((F.avg("quality") >= 0.5).alias("good"))
               .orderBy(F.xxhash64("doc_id")).limit(max_rows))
@@ -206,7 +206,7 @@ def judge_documents(docs: DataFrame, field: LineField, min_content: float = MIN_
     """Every row of ``docs`` with column ``rules``: the counts, base_failed,
     content_share and kept.  A null text has no words.  An existing column of that
     name is replaced."""
-    small_batches(docs.sparkSession)
+    ready_for_python(docs.sparkSession)
     others = docs.drop("rules")
     kind = pa.struct([*((name, pa.int64()) for name in RESULT), ("base_failed", pa.bool_()),
                       ("content_share", pa.float64()), ("kept", pa.bool_())])

@@ -26,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import saved, small_batches, table
+from ledgerline.llm.common import saved, ready_for_python, table
 from ledgerline.session import run_folder, to_uri
 
 #: An archive is closed once it holds so many compressed bytes.
@@ -135,7 +135,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0,
     repeated rows with that id each is one.  Rows without a page_id count as
     smallest.
     """
-    small_batches(pages.sparkSession)
+    ready_for_python(pages.sparkSession)
     payload = F.coalesce(F.encode(F.col("html").cast("string"), "UTF-8"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                         payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
