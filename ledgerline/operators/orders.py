@@ -41,15 +41,8 @@ REJECT_NO_ITEMS = "no_items"
 REJECT_BAD_NUMBER = "bad_number"
 
 
-def distinct_records(messages: DataFrame, time_col: str = "received_at") -> DataFrame:
-    """Drop rows repeating a record (same topic, partition and offset).
-
-    On a stream a time column of the record (repeats are identical rows, so
-    they share it) is part of the key, so a watermark on that column bounds
-    the deduplication state.
-    """
-    if messages.isStreaming:
-        return messages.dropDuplicates(RECORD_KEY + [time_col])
+def distinct_records(messages: DataFrame) -> DataFrame:
+    """Drop rows repeating a record (same topic, partition and offset)."""
     return messages.dropDuplicates(RECORD_KEY)
 
 

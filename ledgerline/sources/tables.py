@@ -106,14 +106,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder as a stream of new Parquet files.
+    """Read the table ``<data_dir>/<name>.parquet`` as a stream of new files.
 
-    The folder may hold other tables, so only files named ``<name>*.parquet``
-    are picked up; each new file becomes part of a micro-batch.
+    The table is a folder, to which each new file becomes part of a
+    micro-batch, or a single file.
     """
     apply_job_conf(spark)
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # As a pattern the path may name a file as well as a folder.
+    return reader.parquet(f"{data_dir}/{name}.parque[t]")

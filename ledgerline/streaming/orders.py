@@ -2,9 +2,8 @@
 
 The topic is read as a stream of records ``(topic, topic_partition,
 msg_offset, payload, produced_at, ...)``.  A record repeated at the same
-offset counts once (deduplication keyed by the offset and record time, with
-a watermark on the record time bounding its state); a redelivery at another
-offset is a new record.
+offset counts once, however late the repeat or the record arrives: the offsets
+seen stay in the query's state.  A redelivery at another offset is a new record.
 
 Results that are running totals (GMV, category units, the ranking) are
 complete-mode aggregations whose state lives in the checkpoint; each
@@ -33,9 +32,8 @@ from ledgerline.sources.files import partition_values
 from ledgerline.sources.tables import stream_table
 from ledgerline.streaming import runner as R
 
-#: Default watermark delay: longer than any record is late, so nothing is
-#: dropped; it only bounds how long deduplication and window state is kept.
-WATERMARK_DELAY = "1 day"
+#: How long the state of windows of arrival time is kept; rows can't be late there.
+ARRIVAL_DELAY = "1 day"
 
 TOP_N = 10
 CATEGORY_WINDOW = "1 second"
@@ -59,15 +57,16 @@ def file_records(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     return stream_table(spark, data_dir, "order_messages", max_files_per_trigger)
 
 
-def distinct_records(records: DataFrame, delay: str = WATERMARK_DELAY,
-                     time_col: str = "received_at") -> DataFrame:
+def distinct_records(records: DataFrame, delay: str | None = None) -> DataFrame:
     """Records with repeats at the same offset removed.
 
-    The deduplication state is bounded by a watermark on ``time_col``: the
-    landing time by default, which follows arrival order, so no record is
-    held back as late; jobs windowed on the record time use ``produced_at``.
+    By default every offset seen is kept in the state store, so no record is
+    lost.  With ``delay`` offsets are forgotten once the landing time has moved on
+    by that much, and records that land later than that are dropped.
     """
-    return O.distinct_records(records.withWatermark(time_col, delay), time_col)
+    if delay is None:
+        return O.distinct_records(records)
+    return records.withWatermark("received_at", delay).dropDuplicates([*O.RECORD_KEY, "received_at"])
 
 
 def topic_sink_rows(values: DataFrame) -> DataFrame:
@@ -188,12 +187,12 @@ def _window_units(items: DataFrame, time_col: str, size: str) -> DataFrame:
 
 
 def category_window_job(spark: SparkSession, data_dir: str, size: str = CATEGORY_WINDOW,
-                        delay: str = WATERMARK_DELAY, root: str | None = None,
+                        root: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Units per category per tumbling window of record time; late records
-    count in their own window as long as they are within the watermark."""
+    count in their own window, however late."""
     root = _folder(spark, "category-window", root)
-    records = distinct_records(file_records(spark, data_dir, max_files_per_trigger), delay, "produced_at")
+    records = distinct_records(file_records(spark, data_dir, max_files_per_trigger))
     windows = _window_units(item_amounts(records), "produced_at", size)
     R.run(windows, f"{root}/checkpoint", output_mode="update",
           foreach_batch=R.batch_folder_writer(f"{root}/windows"))
@@ -210,7 +209,7 @@ def arrival_category_window_job(spark: SparkSession, data_dir: str, size: str =
     # repeated records and the window state.
     arrived = (file_records(spark, data_dir, max_files_per_trigger)
                .withColumn("arrival", F.current_timestamp())
-               .withWatermark("arrival", WATERMARK_DELAY)
+               .withWatermark("arrival", ARRIVAL_DELAY)
                .dropDuplicatesWithinWatermark(O.RECORD_KEY))
     arrived = O.item_amount(O.valid_items(O.explode_order_items(arrived, dedupe=False, carry=["arrival"])))
     R.run(_window_units(arrived, "arrival", size), f"{root}/checkpoint", output_mode="update",

@@ -50,21 +50,21 @@ def test_merge_small_fixture(spark):
 
 
 def test_event_store_restart_equals_batch(spark, data_root, tmp_path):
-    """Lines arriving over several batches, a stop and a restart, then the
-    end of input: the stored events equal the batch merge."""
+    """Lines arriving newest first over several batches, with a complete run
+    halfway: the stored events equal the batch merge."""
     src = os.path.join(data_root, "sf0.01")
-    table = pq.read_table(os.path.join(src, "log_lines.parquet")).sort_by([("collected_at", "ascending")])
-    feed = tmp_path / "feed"
-    feed.mkdir()
+    table = pq.read_table(os.path.join(src, "log_lines.parquet")).sort_by([("collected_at", "descending")])
+    feed = tmp_path / "feed" / "log_lines.parquet"
+    feed.mkdir(parents=True)
     n, parts = table.num_rows, 4
     chunks = [table.slice(i * n // parts, (i + 1) * n // parts - i * n // parts) for i in range(parts)]
     root = str(tmp_path / "job")
     for i in range(2):
-        pq.write_table(chunks[i], str(feed / f"log_lines-{i:04d}.parquet"))
-    SL.log_event_store_job(spark, str(feed), root=root, max_files_per_trigger=1, drain=False)
+        pq.write_table(chunks[i], str(feed / f"part-{i:04d}.parquet"))
+    SL.log_event_store_job(spark, str(feed.parent), root=root, max_files_per_trigger=1)
     for i in range(2, parts):
-        pq.write_table(chunks[i], str(feed / f"log_lines-{i:04d}.parquet"))
-    result = SL.log_event_store_job(spark, str(feed), root=root, max_files_per_trigger=1)
+        pq.write_table(chunks[i], str(feed / f"part-{i:04d}.parquet"))
+    result = SL.log_event_store_job(spark, str(feed.parent), root=root, max_files_per_trigger=1)
     assert_same(result, duck(src), P.LOG_EVENT_STORE_SQL)
 
 
@@ -98,19 +98,19 @@ def test_arrival_word_windows_conserve_words(spark, data_dir, duck_sf):
     (SL.union_streams_job, SL.UNION_LOG_STREAMS_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_log_stream_restart_equals_batch(spark, data_root, tmp_path, job, sql):
-    """Lines landing in collection order over several batches, a stop and a
+    """Lines landing newest first over several batches, a stop and a
     restart: the stored result equals the batch answer."""
     src = os.path.join(data_root, "odd")
-    table = pq.read_table(os.path.join(src, "log_lines.parquet")).sort_by([("collected_at", "ascending")])
-    feed = tmp_path / "feed"
-    feed.mkdir()
+    table = pq.read_table(os.path.join(src, "log_lines.parquet")).sort_by([("collected_at", "descending")])
+    feed = tmp_path / "feed" / "log_lines.parquet"
+    feed.mkdir(parents=True)
     n, parts = table.num_rows, 4
     chunks = [table.slice(i * n // parts, (i + 1) * n // parts - i * n // parts) for i in range(parts)]
     root = str(tmp_path / "job")
     for i in range(2):
-        pq.write_table(chunks[i], str(feed / f"log_lines-{i:04d}.parquet"))
-    job(spark, str(feed), root=root, max_files_per_trigger=1)
+        pq.write_table(chunks[i], str(feed / f"part-{i:04d}.parquet"))
+    job(spark, str(feed.parent), root=root, max_files_per_trigger=1)
     for i in range(2, parts):
-        pq.write_table(chunks[i], str(feed / f"log_lines-{i:04d}.parquet"))
-    result = job(spark, str(feed), root=root, max_files_per_trigger=1)
+        pq.write_table(chunks[i], str(feed / f"part-{i:04d}.parquet"))
+    result = job(spark, str(feed.parent), root=root, max_files_per_trigger=1)
     assert_same(result, duck(src), sql)

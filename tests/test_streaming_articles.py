@@ -21,14 +21,15 @@ def test_queue_in_batches_and_rerun(spark, data_root, tmp_path):
     """The queue drained over several batches, then run again: same index."""
     src = os.path.join(data_root, "sf0.01")
     feed = tmp_path / "feed"
-    feed.mkdir()
+    landed = feed / "index_queue.parquet"
+    landed.mkdir(parents=True)
     for name in ("api_responses",):
         pq.write_table(pq.read_table(os.path.join(src, f"{name}.parquet")), str(feed / f"{name}.parquet"))
     queue = pq.read_table(os.path.join(src, "index_queue.parquet")).sort_by("push_seq")
     n = queue.num_rows
     for i in range(3):
         pq.write_table(queue.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3),
-                       str(feed / f"index_queue-{i:04d}.parquet"))
+                       str(landed / f"part-{i:04d}.parquet"))
     root = str(tmp_path / "idx")
     first = SA.index_queued_articles_job(spark, str(feed), root=root, max_files_per_trigger=1)
     assert_same(first, duck(src), SA.INDEX_QUEUED_ARTICLES_SQL)

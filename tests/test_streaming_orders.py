@@ -39,35 +39,31 @@ def _split_table(src_dir, name, dst_dir, parts, order_by=None):
     return paths
 
 
-def _category_window_no_drop(spark, data_dir, **kw):
-    # A watermark delay longer than the whole month: nothing counts as late.
-    return SO.category_window_job(spark, data_dir, delay="60 days", **kw)
-
-
 @pytest.mark.parametrize("job,sql", [
     (SO.live_order_analytics_job, SO.LIVE_ORDER_ANALYTICS_SQL),
     (SO.running_gmv_job, SO.RUNNING_GMV_SQL),
     (SO.top_categories_job, SO.TOP_CATEGORIES_SQL),
-    (_category_window_no_drop, SO.CATEGORY_WINDOW_UNITS_SQL),
+    (SO.category_window_job, SO.CATEGORY_WINDOW_UNITS_SQL),
     (SO.order_etl_job, SO.STREAM_ORDER_ETL_SQL),
     (SO.topic_source_job, SO.ORDER_TOPIC_SOURCE_SQL),
     (SO.foreach_write_job, SO.FOREACH_WRITE_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_stream_restart_equals_batch(spark, data_root, tmp_path, job, sql):
-    """Several micro-batches, a stop and a restart give the batch answer."""
+    """Several micro-batches, newest records first, a stop and a restart give the
+    batch answer."""
     from tests.oracle import duck
     src = os.path.join(data_root, "odd")
-    staged, feed = tmp_path / "staged", tmp_path / "feed"
+    staged, feed = tmp_path / "staged", tmp_path / "feed" / "order_messages.parquet"
     staged.mkdir()
-    feed.mkdir()
-    parts = _split_table(src, "order_messages", str(staged), 4, [("received_at", "ascending")])
+    feed.mkdir(parents=True)
+    parts = _split_table(src, "order_messages", str(staged), 4, [("received_at", "descending")])
     root = str(tmp_path / "job")
     for p in parts[:2]:
         shutil.copy(p, feed)
-    job(spark, str(feed), root=root, max_files_per_trigger=1)
+    job(spark, str(feed.parent), root=root, max_files_per_trigger=1)
     for p in parts[2:]:
         shutil.copy(p, feed)
-    result = job(spark, str(feed), root=root, max_files_per_trigger=1)
+    result = job(spark, str(feed.parent), root=root, max_files_per_trigger=1)
     assert_same(result, duck(src), sql)
 
 
