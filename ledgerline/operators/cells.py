@@ -43,11 +43,13 @@ def apply_puts(mutations: DataFrame) -> DataFrame:
 
 def apply_row_deletes(versions: DataFrame, mutations: DataFrame) -> DataFrame:
     """Drop every version of a row whose ts is at or before some row delete
-    of that row, whatever the order in the log."""
+    of that row, whatever the order in the log.  A version without a ts is at no
+    time before a delete and stays."""
     deletes = (mutations.where((F.col("kind") == "delete_row") & F.col("ts").isNotNull())
                .groupBy(*ROW).agg(F.max("ts").alias("_del_ts")))
     joined = versions.join(deletes, ROW, "left")
-    return joined.where(F.col("_del_ts").isNull() | (F.col("ts") > F.col("_del_ts"))).drop("_del_ts")
+    return joined.where(F.col("_del_ts").isNull() | F.col("ts").isNull()
+                        | (F.col("ts") > F.col("_del_ts"))).drop("_del_ts")
 
 
 _REMOVED_SCHEMA = T.StructType([

@@ -240,7 +240,7 @@ rowdel AS (
 ),
 after_rows AS (
     SELECT v.* FROM versions v LEFT JOIN rowdel r USING (table_name, row_key)
-    WHERE r.del_ts IS NULL OR v.ts > r.del_ts
+    WHERE r.del_ts IS NULL OR v.ts IS NULL OR v.ts > r.del_ts
 )"""
 
 _COLUMN_DELETES_CTE = """
@@ -345,7 +345,7 @@ f AS (
            coalesce(list_contains(ks, 'name'), false) AS p_name,
            json_extract_string(body, '$.name') AS v_name,
            coalesce(list_contains(ks, 'age'), false) AS p_age,
-           CAST(trunc(TRY_CAST(trim(json_extract_string(body, '$.age')) AS DECIMAL(38,6))) AS BIGINT) AS v_age,
+           CAST(trunc(TRY_CAST(trim(json_extract_string(body, '$.age')) AS DECIMAL(38,18))) AS BIGINT) AS v_age,
            coalesce(list_contains(ks, 'tag'), false) AS p_tag,
            json_extract_string(body, '$.tag') AS v_tag,
            coalesce(list_contains(ks, 'city'), false) AS p_city,

@@ -42,3 +42,18 @@ def test_rejected_updates_with_tiny_chunks(spark, data_dir, duck_sf):
     from ledgerline.sources.tables import read_table
     df = K.rejected_updates(read_table(spark, data_dir, "doc_changes"), chunk_seqs=3)
     assert_same(df.select("change_seq", "doc_id", "reason"), duck_sf, P.REJECTED_DOC_UPDATES_SQL)
+
+
+def test_row_delete_spares_versions_without_a_time(spark):
+    """A row delete removes versions up to its ts; one without a ts stays."""
+    from ledgerline.operators import cells
+    columns = ("mutation_seq long, table_name string, row_key string, family string, qualifier string, "
+               "ts long, kind string, value string")
+    log = spark.createDataFrame([
+        (1, "t", "r", "f", "a", 5, "put", "old"),
+        (2, "t", "r", "f", "b", 9, "put", "new"),
+        (3, "t", "r", "f", "c", None, "put", "timeless"),
+        (4, "t", "r", None, None, 5, "delete_row", None),
+    ], columns)
+    left = cells.apply_row_deletes(cells.apply_puts(log), log)
+    assert sorted(r.value for r in left.collect()) == ["new", "timeless"]
