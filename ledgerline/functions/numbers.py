@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wide enough for any 64-bit integer plus the fraction digits to truncate.
-LENIENT_DECIMAL = "DECIMAL(38,6)"
+# Wide enough for any 64-bit integer plus the fraction digits to truncate; with
+# fewer digits a value such as 12.9999999 would be rounded up first.
+LENIENT_DECIMAL = "DECIMAL(38,18)"
 
 
 def lenient_decimal(text: Column) -> Column:

@@ -60,7 +60,7 @@ def write_text_lines_job(spark: SparkSession, data_dir: str, target: str | None
     target = target or f"{run_folder(spark, 'word-lines')}/out"
     counts = D.word_count(_logs(spark, data_dir), "message")
     TX.text_sink(TX.tuple_lines(counts, ["word", "count"]), target)
-    return spark.read.text(target).select(F.col("value").alias("line"))
+    return spark.read.text(target, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def user_flat_map_job(spark: SparkSession, data_dir: str) -> DataFrame:

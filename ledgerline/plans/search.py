@@ -297,8 +297,12 @@ def _rank_from_position(df: DataFrame) -> DataFrame:
 
 # --- whole search ----------------------------------------------------------------
 
+#: White space of any script, so that a key of full-width spaces is blank too.
+SPACE = r"[\s\pZ]"
+
+
 def _is_blank(key):
-    return key.isNull() | key.rlike(r"^\s*$")
+    return key.isNull() | key.rlike(f"^{SPACE}*$")
 
 
 def search_hits(spark: SparkSession, data_dir: str, idx: ArticleIndex | None = None):
@@ -337,7 +341,7 @@ def search_request_totals_by_key_job(spark: SparkSession, data_dir: str) -> Data
     keys are asked most and which match most of the corpus."""
     idx, reqs, blank, keyed, _, hits = search_hits(spark, data_dir)
     totals = _totals(idx, blank, keyed, hits)
-    keyed_reqs = reqs.select("query_id", F.lower(F.trim("search_key")).alias("key"))
+    keyed_reqs = reqs.select("query_id", F.lower(F.regexp_replace("search_key", f"^{SPACE}+|{SPACE}+$", "")).alias("key"))
     return (keyed_reqs.join(totals, "query_id").groupBy("key")
             .agg(F.count(F.lit(1)).alias("requests"), F.max("total").alias("total")))
 
@@ -465,7 +469,7 @@ stats AS (SELECT field, count(*) AS n, avg(dl) AS avgdl FROM flen GROUP BY field
 dft AS (SELECT field, term, count(*) AS df FROM post GROUP BY ALL),
 blank_q AS (
     SELECT query_id FROM search_requests
-    WHERE search_key IS NULL OR regexp_full_match(search_key, '\\s*')
+    WHERE search_key IS NULL OR regexp_full_match(search_key, '[\\s\\pZ]*')
 ),
 qt AS (
     SELECT DISTINCT query_id, unnest(regexp_extract_all(lower(search_key), '{_TOKEN_RE2}')) AS term
@@ -628,5 +632,5 @@ totals AS (
                 ELSE (SELECT count(*) FROM best b WHERE b.query_id = r.query_id) END AS total
     FROM search_requests r
 )
-SELECT lower(trim(r.search_key)) AS key, count(*) AS requests, max(t.total) AS total
+SELECT lower(regexp_replace(r.search_key, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS key, count(*) AS requests, max(t.total) AS total
 FROM search_requests r JOIN totals t USING (query_id) GROUP BY 1"""

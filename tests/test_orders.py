@@ -17,3 +17,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, data_dir, duck_sf, job, sql):
     assert_same(job(spark, data_dir), duck_sf, sql)
+
+
+def test_numbers_are_truncated_not_rounded(spark):
+    from ledgerline.functions.numbers import truncated_long
+    rows = spark.createDataFrame([("12.9999999",), ("-12.9999999",), (" 3 ",), ("9223372036854775807",), (None,)], "n string")
+    assert [r[0] for r in rows.select(truncated_long(rows.n)).collect()] == [12, -12, 3, 9223372036854775807, 0]

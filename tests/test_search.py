@@ -69,3 +69,9 @@ def test_search_articles_page_and_highlight(spark, data_root):
         assert r.title == _highlight(title, terms)
         assert r.describe == _highlight(describe, terms)
         assert (r.author, r.time, r.total) == (author, time, totals[r.query_id])
+
+
+def test_keys_of_full_width_spaces_are_blank(spark):
+    from ledgerline.plans.search import _is_blank
+    rows = spark.createDataFrame([("　　",), (" \t",), ("",), (None,), ("　a",)], "k string")
+    assert [r[0] for r in rows.select(_is_blank(rows.k)).collect()] == [True, True, True, True, False]
