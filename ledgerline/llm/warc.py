@@ -31,6 +31,8 @@ from ledgerline.session import run_folder, to_uri
 
 #: An archive is closed once it holds so many compressed bytes.
 ARCHIVE_BYTES = 1 << 30
+#: Effort of the compression, 1 to 9; beyond 3 text shrinks little further.
+LEVEL = 3
 #: Bytes read at a time.
 CHUNK = 1 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -69,7 +71,7 @@ def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
     if revisit:
         headers += [f"WARC-Refers-To: {record_id(refers_to)}", f"WARC-Profile: {PROFILE}"]
     headers += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
-    squeeze = zlib.compressobj(6, zlib.DEFLATED, 31)
+    squeeze = zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
     data = "\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
     return squeeze.compress(data) + squeeze.flush()
 
@@ -138,7 +140,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0,
     ready_for_python(pages.sparkSession)
     payload = F.coalesce(F.encode(F.col("html").cast("string"), "UTF-8"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
-                        payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+                        payload.alias("payload"), F.sha1(payload).alias("digest"))
     # Only payloads that occur more than once take part in the join.
     first = (rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
              .agg(F.max("page_id").alias("response_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
@@ -205,7 +207,8 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                 if rows:
                     yield batch(rows)
 
-    return archives.select("path").repartition("path").mapInArrow(read, schema)
+    # A task for each archive; paths are too short for Spark to spread them by size.
+    return archives.select("path").repartition(max(1, archives.count())).mapInArrow(read, schema)
 
 
 def archive_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
