@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import saved, ready_for_python, table
+from ledgerline.llm.common import free_name, ready_for_python, saved, table
 
 #: Most labelled documents that the classifier is fitted on.
 TRAINING_ROWS = 12_000
@@ -146,8 +146,8 @@ def _map_texts(df: DataFrame, schema: str, rows_of: Callable) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (t or "" for batch in batches for t in batch.column("text").to_pylist())
         rows = list(rows_of(texts))
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names) if rows else \
-            pa.RecordBatch.from_pylist([])
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
 
     return df.select("text").mapInArrow(run, schema)
 
@@ -210,23 +210,22 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_
     return fit_network(model, x, np.array([r["label"] for r in rows]))
 
 
-def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Every row of ``docs`` with column ``quality_score`` (0 to 1; an existing
-    column of that name is replaced).  Only the text decides; a null text counts
-    as an empty one."""
+def score_documents(docs: DataFrame, model: QualityModel, column: str = "quality_score") -> DataFrame:
+    """Every row of ``docs`` with its score (0 to 1) in ``column``, which replaces an
+    existing one.  Only the text decides; a null text counts as an empty one."""
     ready_for_python(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = docs.drop("quality_score")
+    kept = docs.drop(column)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = shared.value.score([t or "" for t in batch.column("text").to_pylist()]) \
                 if batch.num_rows else np.zeros(0)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "quality_score"])
+                [*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, column])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(score, f"{fields}, quality_score double")
+    return kept.mapInArrow(score, f"{fields}, `{column}` double")
 
 
 def training_labels(labels: DataFrame) -> DataFrame:
@@ -247,4 +246,5 @@ def score_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the classifier does not reject, all columns kept."""
     model = fit_classifier(docs, training_labels(table(spark, data_dir, "labels")))
-    return score_documents(docs, model).where(F.col("quality_score") >= MIN_SCORE).select(docs.columns)
+    score = free_name(docs, "quality_score")
+    return score_documents(docs, model, score).where(F.col(score) >= MIN_SCORE).drop(score)

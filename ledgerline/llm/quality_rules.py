@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import ready_for_python, table
+from ledgerline.llm.common import free_name, ready_for_python, table
 
 MIN_WORDS = 50
 #: Most words in repeated 3-word windows, per hundred.
@@ -202,12 +202,12 @@ def train_field(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROW
 RESULT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def judge_documents(docs: DataFrame, field: LineField, min_content: float = MIN_CONTENT) -> DataFrame:
-    """Every row of ``docs`` with column ``rules``: the counts, base_failed,
-    content_share and kept.  A null text has no words.  An existing column of that
-    name is replaced."""
+def judge_documents(docs: DataFrame, field: LineField, min_content: float = MIN_CONTENT,
+                    column: str = "rules") -> DataFrame:
+    """Every row of ``docs`` with a struct in ``column``, which replaces an existing
+    one: the counts, base_failed, content_share and kept.  A null text has no words."""
     ready_for_python(docs.sparkSession)
-    others = docs.drop("rules")
+    others = docs.drop(column)
     kind = pa.struct([*((name, pa.int64()) for name in RESULT), ("base_failed", pa.bool_()),
                       ("content_share", pa.float64()), ("kept", pa.bool_())])
 
@@ -219,11 +219,11 @@ def judge_documents(docs: DataFrame, field: LineField, min_content: float = MIN_
                 failed, share = base_failed(counts), field.content_share(lines, words)
                 rows.append({**dict(zip(RESULT, counts)), "base_failed": failed, "content_share": share,
                              "kept": not failed and share >= min_content})
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, kind)], [*batch.schema.names, "rules"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, kind)], [*batch.schema.names, column])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others.schema)
     counts = ", ".join(f"{name}: bigint" for name in RESULT)
-    return others.mapInArrow(judge, f"{fields}, rules struct<{counts}, base_failed: boolean, "
+    return others.mapInArrow(judge, f"{fields}, `{column}` struct<{counts}, base_failed: boolean, "
                                     "content_share: double, kept: boolean>")
 
 
@@ -238,4 +238,5 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """The documents that the rules keep, all columns kept.  The field learns from
     the stored documents, as ``docs`` may hold good ones only."""
     field = train_field(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
-    return judge_documents(docs, field).where("rules.kept").select(docs.columns)
+    rules = free_name(docs, "rules")
+    return judge_documents(docs, field, column=rules).where(F.col(rules)["kept"]).drop(rules)
