@@ -11,18 +11,16 @@ retention limit of each family.
 
 Everything is a set operation on DataFrames.  Aggregations are partial
 before the shuffle, so a row key holding a large share of the log costs one
-partial row per task.  Only the column deletes need log order; they run per
-affected cell over at most twice as many rows as that cell has deletes.
+partial row per task.  Only the column deletes need log order; they replay an
+array of the affected cell's deletes over the versions these can reach.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 CELL = ["table_name", "row_key", "family", "qualifier"]
 VERSION = CELL + ["ts"]
@@ -52,35 +50,14 @@ def apply_row_deletes(versions: DataFrame, mutations: DataFrame) -> DataFrame:
                         | (F.col("ts") > F.col("_del_ts"))).drop("_del_ts")
 
 
-_REMOVED_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()), T.StructField("row_key", T.StringType()),
-    T.StructField("family", T.StringType()), T.StructField("qualifier", T.StringType()),
-    T.StructField("ts", T.LongType())])
-
-
-def _replay_column_deletes(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one cell's column deletes in log order to its candidate versions.
-
-    Rows with ``_kind == 'v'`` are versions, ``'d'`` deletes (``ts`` may be
-    null: remove the newest remaining version).  Returns the removed versions.
-    """
-    key = pdf.iloc[0][CELL].tolist()
-    # A version without a timestamp can be neither named nor ranked newest.
-    alive = set(pdf.loc[(pdf["_kind"] == "v") & pdf["ts"].notna(), "ts"].astype("int64").tolist())
-    removed: list[int] = []
-    deletes = pdf[pdf["_kind"] == "d"].sort_values("_seq")
-    for ts in deletes["ts"].tolist():
-        if ts is None or pd.isna(ts):
-            if alive:
-                newest = max(alive)
-                alive.discard(newest)
-                removed.append(newest)
-        else:
-            ts = int(ts)
-            if ts in alive:
-                alive.discard(ts)
-                removed.append(ts)
-    return pd.DataFrame([key + [t] for t in removed], columns=CELL + ["ts"])
+def _remaining(alive: Column, deletes: Column) -> Column:
+    """The timestamps of ``alive`` left after ``deletes`` (structs with a
+    ``ts``, in log order): each removes its own ts, or the newest remaining
+    one when it has none."""
+    def step(left: Column, delete: Column) -> Column:
+        gone = F.coalesce(delete["ts"], F.array_max(left))
+        return F.when(gone.isNull(), left).otherwise(F.array_remove(left, gone))
+    return F.aggregate(deletes, alive, step)
 
 
 def apply_column_deletes(versions: DataFrame, mutations: DataFrame) -> DataFrame:
@@ -106,25 +83,22 @@ def apply_column_deletes(versions: DataFrame, mutations: DataFrame) -> DataFrame
     named = versions.join(deletes.select(*VERSION).where(F.col("ts").isNotNull()).distinct(),
                           VERSION, "left_semi").select(*VERSION)
     candidates = within_reach.unionByName(named).distinct()
-    events = (candidates.select(*VERSION, F.lit("v").alias("_kind"), F.lit(None).cast("bigint").alias("_seq"))
-              .unionByName(deletes.select(*VERSION, F.lit("d").alias("_kind"), "_seq")))
-    removed = events.groupBy(*CELL).applyInPandas(_replay_column_deletes, _REMOVED_SCHEMA)
+    # A version without a timestamp can be neither named nor ranked newest:
+    # collect_list leaves it out.
+    in_reach = candidates.groupBy(*CELL).agg(F.collect_list("ts").alias("_alive"))
+    in_order = deletes.groupBy(*CELL).agg(F.sort_array(F.collect_list(F.struct("_seq", "ts"))).alias("_deletes"))
+    removed = in_reach.join(in_order, CELL).select(*CELL, F.explode(F.array_except(
+        "_alive", _remaining(F.col("_alive"), F.col("_deletes")))).alias("ts"))
     return versions.join(removed, VERSION, "left_anti")
 
 
-def _bounded_limits(families: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """The family limits, broadcast only after checking they are few."""
-    n = families.limit(max_rows + 1).count()
-    return F.broadcast(families) if n <= max_rows else families
-
-
 def apply_retention(versions: DataFrame, families: DataFrame) -> DataFrame:
     """Keep per cell the newest ``max_versions`` versions of its family
     (1 when the family is unlisted or its limit is NULL)."""
     limits = families.select("table_name", "family", "max_versions").dropDuplicates(["table_name", "family"])
     largest = limits.agg(F.max("max_versions")).first()[0] or DEFAULT_MAX_VERSIONS
     largest = max(int(largest), DEFAULT_MAX_VERSIONS)
-    with_limit = versions.join(_bounded_limits(limits), ["table_name", "family"], "left").withColumn(
+    with_limit = versions.join(limits, ["table_name", "family"], "left").withColumn(
         "_limit", F.coalesce(F.col("max_versions"), F.lit(DEFAULT_MAX_VERSIONS)))
     newest_first = Window.partitionBy(*CELL).orderBy(F.col("ts").desc())
     ranked = with_limit.withColumn("_rank", F.row_number().over(newest_first))

@@ -57,3 +57,21 @@ def test_row_delete_spares_versions_without_a_time(spark):
     ], columns)
     left = cells.apply_row_deletes(cells.apply_puts(log), log)
     assert sorted(r.value for r in left.collect()) == ["new", "timeless"]
+
+
+def test_column_deletes_follow_the_log(spark):
+    """A delete without a ts removes the newest version left at its place in
+    the log; one with a ts removes that version alone."""
+    from ledgerline.operators import cells
+    columns = ("mutation_seq long, table_name string, row_key string, family string, qualifier string, "
+               "ts long, kind string, value string")
+    puts = [(i, "t", "r", "f", "a", ts, "put", f"v{ts}") for i, ts in enumerate([1, 2, 3, 4, None])]
+    log = spark.createDataFrame(puts + [
+        (10, "t", "r", "f", "a", 4, "delete_latest", None),
+        (11, "t", "r", "f", "a", None, "delete_latest", None),
+        (12, "t", "r", "f", "a", 9, "delete_latest", None),
+        (13, "t", "r", "f", "b", None, "delete_latest", None),
+    ], columns)
+    left = cells.apply_column_deletes(cells.apply_puts(log), log)
+    assert sorted(r.value for r in left.collect()) == ["v1", "v2", "vNone"]
+    assert "InPandas" not in left._jdf.queryExecution().toString()
