@@ -37,13 +37,6 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 SCORE_DIGITS = 6
 
-#: Wildcard patterns without a literal prefix broadcast for a full
-#: vocabulary check, up to this many.
-MAX_OPEN_PATTERNS = 10_000
-#: Up to this many distinct query terms are also pushed into the postings
-#: scan as a filter, so row groups of the term-sorted files are skipped.
-MAX_PUSHED_TERMS = 1_000
-
 #: Tags put around a highlighted token.
 HIGHLIGHT_PRE = "<font color='red'>"
 HIGHLIGHT_POST = "</font>"
@@ -102,36 +95,25 @@ def query_positions(queries: DataFrame, text_col: str = "search_key") -> DataFra
                        F.posexplode("_t").alias("qpos", "term"))
 
 
-def restrict_to_terms(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    """``postings`` filtered to the terms of ``terms`` when they are few.
-
-    The distinct terms are counted with a bound first; only a bounded list
-    is collected and pushed into the scan.  The join that follows is exact
-    either way.
-    """
-    distinct = terms.select("term").distinct()
-    if distinct.limit(MAX_PUSHED_TERMS + 1).count() > MAX_PUSHED_TERMS:
-        return postings
-    wanted = [r["term"] for r in distinct.collect()]
-    return postings.where(F.col("term").isin(wanted))
+def scoring_postings(postings: DataFrame, lengths: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Postings with what scoring needs beside them: the length ``dl`` of the
+    field and the document frequency ``df`` of the term.  Joined once when
+    the index is written, so that no search joins them again."""
+    return postings.join(dictionary, ["field", "term"]).join(lengths, ["id", "field"]).select(
+        "field", "term", "id", "tf", "positions", "dl", "df")
 
 
-def field_scores(terms: DataFrame, postings: DataFrame, lengths: DataFrame, stats: DataFrame,
-                 dictionary: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
+def field_scores(terms: DataFrame, postings: DataFrame, stats: DataFrame,
+                 fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
     """BM25 score of every article field holding a query term:
     ``(query_id, id, field, score, matched)``, ``matched`` = distinct query
     terms found in the field.
 
-    Only the postings of the query terms are read (the filter reaches the
-    term-sorted postings files); document frequencies come from the term
-    dictionary and the per-field statistics (one row per field) are
-    broadcast.
+    ``postings`` are those of :func:`scoring_postings`: one join finds and
+    scores the hits.  The statistics have one row per field and are broadcast.
     """
-    p = restrict_to_terms(postings, terms).where(F.col("field").isin(list(fields))).select(
-        "field", "term", "id", "tf")
-    hits = terms.join(p, "term")
-    hits = (hits.join(dictionary, ["field", "term"]).join(lengths, ["id", "field"])
-            .join(F.broadcast(stats), "field"))
+    p = postings.where(F.col("field").isin(list(fields))).select("field", "term", "id", "tf", "dl", "df")
+    hits = terms.join(p, "term").join(F.broadcast(stats), "field")
     n, dfc, tf = F.col("n_docs"), F.col("df"), F.col("tf")
     idf = F.log(1 + (n - dfc + 0.5) / (dfc + 0.5))
     norm = tf + BM25_K1 * (1 - BM25_B + BM25_B * F.col("dl") / F.col("avgdl"))
@@ -174,7 +156,7 @@ def phrase(positions: DataFrame, postings: DataFrame, dictionary: DataFrame, fie
     position, term).  So the work follows the rarest term of each phrase,
     not every occurrence of its most common one.
     """
-    p = restrict_to_terms(postings, positions).where(F.col("field") == field)
+    p = postings.where(F.col("field") == field)
     single = (positions.where(F.col("n_terms") == 1).select("query_id", "term")
               .join(p.select("term", "id", "tf"), "term")
               .select("query_id", "id", F.col("tf").alias("occurrences")))
@@ -215,43 +197,38 @@ def _like_pattern(key: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(escaped, r"\*", "%"), r"\?", "_")
 
 
+def _anchor(key: Column) -> Column:
+    """Two adjacent literal characters of a wildcard key, else one, else the
+    empty string: text that every matching term holds."""
+    pair, single = F.regexp_extract(key, r"([^*?]{2})", 1), F.regexp_extract(key, r"([^*?])", 1)
+    return F.when(pair != "", pair).otherwise(single)
+
+
+def _anchors_within(term: Column) -> Column:
+    """Every anchor a pattern matching ``term`` can have."""
+    at = F.sequence(F.lit(1), F.length(term))
+    return F.array_distinct(F.concat(F.array(F.lit("")),
+                                     F.transform(at, lambda i: F.substring(term, i, F.lit(1))),
+                                     F.transform(at, lambda i: F.substring(term, i, F.lit(2)))))
+
+
 def wildcard(queries: DataFrame, postings: DataFrame, field: str, text_col: str = "search_key") -> DataFrame:
     """Wildcard query against the tokens of ``field``, answered on the field's
     vocabulary (distinct terms), then mapped back to articles.
 
-    Patterns with a literal prefix join the vocabulary on that prefix (each
-    term is expanded to its prefixes up to the longest literal prefix), so
-    only terms sharing the prefix are tested.  Patterns starting with a
-    wildcard must test every term.
+    Each distinct pattern joins the vocabulary on literal text that a match
+    must hold, so only terms with that text are tested.  A pattern of
+    wildcards alone is tested against every term, nearly all of which it matches.
     """
-    vocab = postings.where(F.col("field") == field).select("term").distinct()
-    pats = (queries.where(F.col(text_col).endswith("*"))
-            .select("query_id", F.col(text_col).alias("key"))
-            .withColumn("pattern", _like_pattern(F.col("key")))
-            .withColumn("prefix", F.regexp_extract("key", r"^([^*?]*)", 1)))
-    like = F.expr("term LIKE pattern ESCAPE '\\\\'")
-    longest = pats.agg(F.max(F.length("prefix"))).first()[0] or 0
-    parts = []
-    if longest > 0:
-        expanded = vocab.select("term", F.explode(F.transform(
-            F.sequence(F.lit(1), F.least(F.length("term"), F.lit(longest))),
-            lambda n: F.substring(F.col("term"), 1, n))).alias("prefix"))
-        by_prefix = pats.where(F.length("prefix") > 0).join(expanded, "prefix").where(like)
-        parts.append(by_prefix.select("query_id", "term"))
-    open_start = pats.where(F.length("prefix") == 0)
-    n_open = open_start.limit(MAX_OPEN_PATTERNS + 1).count()
-    if n_open:
-        # No literal prefix: every vocabulary term must be tested.  The few
-        # such patterns are broadcast and checked against the vocabulary.
-        side = F.broadcast(open_start) if n_open <= MAX_OPEN_PATTERNS else open_start
-        parts.append(vocab.join(side, F.expr("term LIKE pattern ESCAPE '\\\\'")).select("query_id", "term"))
-    if not parts:
-        return queries.sparkSession.createDataFrame([], "query_id BIGINT, id STRING, score DOUBLE")
-    matched = parts[0]
-    for extra in parts[1:]:
-        matched = matched.unionByName(extra)
-    p = postings.where(F.col("field") == field).select("term", "id")
-    return matched.join(p, "term").select("query_id", "id", F.lit(1.0).alias("score")).distinct()
+    in_field = postings.where(F.col("field") == field).select("term", "id")
+    vocab = in_field.select("term").distinct()
+    keyed = queries.where(F.col(text_col).endswith("*")).select("query_id", F.col(text_col).alias("key"))
+    patterns = keyed.select("key").distinct().select(
+        "key", _like_pattern(F.col("key")).alias("pattern"), _anchor(F.col("key")).alias("anchor"))
+    matched = (vocab.select("term", F.explode(_anchors_within(F.col("term"))).alias("anchor"))
+               .join(patterns, "anchor").where(F.expr("term LIKE pattern ESCAPE '\\\\'")).select("key", "term"))
+    found = matched.join(in_field, "term").select("key", "id").distinct()
+    return keyed.join(found, "key").select("query_id", "id", F.lit(1.0).alias("score")).distinct()
 
 
 def rank_within(hits: DataFrame, limit: int | None = None, rank_col: str = "rank") -> DataFrame:

@@ -57,30 +57,28 @@ class ArticleIndex:
 
 #: Version of the index layout; part of the index folder name so a change
 #: of layout never reuses an old index.
-INDEX_VERSION = "v4"
+INDEX_VERSION = "v5"
 
 
 def write_index(articles: DataFrame, root: str) -> None:
     """Write the index of ``articles`` under ``root``: postings range-
-    partitioned and sorted by (field, term), the term dictionary and the
-    field lengths.  The corpus is tokenized once; the postings are kept
-    (memory, then disk) while the range bounds are sampled and the
-    dictionary and lengths are derived from them.  Tokenizing is CPU-bound,
-    so an input with fewer splits than the cluster has cores is spread out
-    first."""
-    cores = articles.sparkSession.sparkContext.defaultParallelism
-    if articles.rdd.getNumPartitions() < cores:
-        articles = articles.repartition(cores, "id")
-    postings = S.build_postings(S.tokenize(articles)).persist(StorageLevel.MEMORY_AND_DISK)
+    partitioned and sorted by (field, term), with field lengths and document
+    frequencies beside them, the term dictionary and the field lengths.  The
+    corpus is tokenized once, spread by id since tokenizing is CPU-bound; the
+    postings are kept (memory, then disk) while the other tables are derived
+    from them."""
+    spark = articles.sparkSession
+    postings = S.build_postings(S.tokenize(articles.repartition("id"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (postings.repartitionByRange("field", "term").sortWithinPartitions("field", "term", "id")
-         .write.mode("overwrite").parquet(f"{root}/postings"))
         S.term_stats(postings).write.mode("overwrite").parquet(f"{root}/dictionary")
         S.field_lengths(articles, postings).write.mode("overwrite").parquet(f"{root}/lengths")
+        lengths = spark.read.parquet(f"{root}/lengths")
+        (S.scoring_postings(postings, lengths, spark.read.parquet(f"{root}/dictionary"))
+         .repartitionByRange("field", "term").sortWithinPartitions("field", "term", "id")
+         .write.mode("overwrite").parquet(f"{root}/postings"))
     finally:
         postings.unpersist()
-    spark = articles.sparkSession
-    S.field_stats(spark.read.parquet(f"{root}/lengths")).write.mode("overwrite").parquet(f"{root}/field_stats")
+    S.field_stats(lengths).write.mode("overwrite").parquet(f"{root}/field_stats")
     # Rank of every id in ascending order: the order of a blank-key search,
     # where every article scores the same.
     D.ranked_sort(articles.select("id"), [F.col("id").asc()]).write.mode("overwrite").parquet(
@@ -195,7 +193,7 @@ def tokenize_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings of the article index (field lengths and statistics are
     stored beside them)."""
-    return build_index(spark, data_dir).postings
+    return build_index(spark, data_dir).postings.drop("dl", "df")
 
 
 # --- matchers ----------------------------------------------------------------------
@@ -203,7 +201,7 @@ def build_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scores(spark, data_dir, fields=S.SEARCH_FIELDS):
     idx = build_index(spark, data_dir)
     terms = S.query_terms(_requests(spark, data_dir))
-    return idx, terms, S.field_scores(terms, idx.postings, idx.lengths, idx.stats, idx.dictionary, fields)
+    return idx, terms, S.field_scores(terms, idx.postings, idx.stats, fields)
 
 
 def bm25_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,7 +315,7 @@ def search_hits(spark: SparkSession, data_dir: str, idx: ArticleIndex | None = N
     blank = reqs.where(_is_blank(F.col("search_key")))
     keyed = reqs.where(~_is_blank(F.col("search_key")))
     terms = S.query_terms(keyed)
-    scores = S.field_scores(terms, idx.postings, idx.lengths, idx.stats, idx.dictionary)
+    scores = S.field_scores(terms, idx.postings, idx.stats)
     return idx, reqs, blank, keyed, terms, S.best_field(scores)
 
 
@@ -395,6 +393,10 @@ def highlight_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole search: per request the total and one highlighted page."""
     idx, reqs, blank, keyed, terms, hits = search_hits(spark, data_dir)
+    # Pages and totals both read the hits: they are computed once.
+    folder = f"{run_folder(spark, 'search')}/hits"
+    hits.write.parquet(folder)
+    hits = spark.read.parquet(folder)
     pages = _page_rows(idx, blank, keyed, hits)
     totals = _totals(idx, blank, keyed, hits)
     out = _highlighted(idx, terms, pages).join(totals, "query_id")

@@ -169,7 +169,7 @@ def test_han_name_searches(spark):
         spark, [("10", "jessic"), ("11", "tom"), ("12", "刘德华"), ("13", "刘华")])
     q = spark.createDataFrame([(1, "刘德华"), (2, "tom")], "query_id long, search_key string")
     terms = S.query_terms(q)
-    scores = S.field_scores(terms, postings, lengths, stats, dictionary, ["name"])
+    scores = S.field_scores(terms, S.scoring_postings(postings, lengths, dictionary), stats, ["name"])
     any_hits = {(r.query_id, r.id) for r in S.any_term(scores, "name").collect()}
     assert any_hits == {(1, "12"), (1, "13"), (2, "11")}
     every = {(r.query_id, r.id) for r in S.every_term(scores, terms, "name").collect()}

@@ -75,3 +75,18 @@ def test_keys_of_full_width_spaces_are_blank(spark):
     from ledgerline.plans.search import _is_blank
     rows = spark.createDataFrame([("　　",), (" \t",), ("",), (None,), ("　a",)], "k string")
     assert [r[0] for r in rows.select(_is_blank(rows.k)).collect()] == [True, True, True, True, False]
+
+
+def test_wildcards_anywhere_in_the_key(spark):
+    from ledgerline.operators import search
+    postings = spark.createDataFrame(
+        [("title", t, i) for t, i in [("spark", "1"), ("park", "2"), ("a", "3"), ("spa", "4"), ("数", "5")]],
+        "field string, term string, id string")
+    keys = ["spa*", "*ark*", "?park*", "*", "*a", "??*", "s?a*", "数*", "zz*", "spa*", None]
+    queries = spark.createDataFrame(list(enumerate(keys)), "query_id long, search_key string")
+    found = {}
+    for row in search.wildcard(queries, postings, "title").collect():
+        found.setdefault(row.query_id, []).append(row.id)
+    assert {k: sorted(v) for k, v in found.items()} == {
+        0: ["1", "4"], 1: ["1", "2"], 2: ["1"], 3: ["1", "2", "3", "4", "5"], 5: ["1", "2", "4"],
+        6: ["1", "4"], 7: ["5"], 9: ["1", "4"]}
