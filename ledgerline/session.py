@@ -23,6 +23,7 @@ from pyspark.sql import SparkSession
 #: and splits skewed shuffle partitions; all times are interpreted in UTC.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",  # an overflow is an error, not a wrong sum
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

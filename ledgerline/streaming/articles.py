@@ -46,23 +46,9 @@ def records_from_cells(cells: DataFrame) -> DataFrame:
     return rows.where(whole)
 
 
-#: A micro-batch naming at most this many distinct ids pushes them into the
-#: scan of the article store as a filter.
-MAX_PUSHED_IDS = 10_000
-
-
 def lookup(records: DataFrame, ids: DataFrame, col: str = "id") -> DataFrame:
-    """The records whose ``col`` is among ``ids``.
-
-    The store is written sorted by id, so when the ids are few (checked with
-    a bound) they are also pushed into the scan and Parquet statistics skip
-    the row groups that cannot hold them; the semi-join keeps it exact.
-    """
-    distinct = ids.select(col).distinct()
-    if distinct.limit(MAX_PUSHED_IDS + 1).count() <= MAX_PUSHED_IDS:
-        wanted = [r[col] for r in distinct.collect()]
-        records = records.where(F.col(col).isin(wanted))
-    return records.join(distinct, col, "left_semi")
+    """The records whose ``col`` is among ``ids``."""
+    return records.join(ids.select(col).distinct(), col, "left_semi")
 
 
 def write_sorted_store(df: DataFrame, path: str, key: str) -> None:
