@@ -17,7 +17,7 @@ array of the affected cell's deletes over the versions these can reach.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -161,3 +161,19 @@ def rows_to_cells(df: DataFrame, key: str, family: str, fields: Iterable[str]) -
     stacked = df.select(F.col(key).alias("row_key"), *[F.col(f).cast("string").alias(f) for f in fields])
     return (stacked.unpivot("row_key", fields, "qualifier", "value")
             .select("row_key", F.lit(family).alias("family"), "qualifier", "value"))
+
+
+def for_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of the store, or of its mutation log, whose ``row_key`` is in ``keys``."""
+    return rows.join(keys.select("row_key").distinct(), "row_key", "left_semi")
+
+
+def read_columns(versions: DataFrame, columns: Sequence[tuple[str, str]] | None = None, n: int = 1) -> DataFrame:
+    """The newest ``n`` versions of the chosen ``(family, qualifier)`` columns;
+    without a list, of all columns.  Cells without a value give no row."""
+    if columns is not None:
+        chosen = F.lit(False)
+        for family, qualifier in columns:
+            chosen = chosen | ((F.col("family") == family) & (F.col("qualifier") == qualifier))
+        versions = versions.where(chosen)
+    return latest_cells(versions) if n == 1 else cell_history(versions, n)

@@ -14,6 +14,9 @@ partial row per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,3 +151,29 @@ def latest_values(writes: DataFrame, keys: DataFrame) -> DataFrame:
     last write to exactly that key, NULL when never written."""
     last = writes.groupBy("kv_key").agg(F.max_by("kv_value", "write_seq").alias("kv_value"))
     return keys.select("kv_key").distinct().join(last, "kv_key", "left")
+
+
+@dataclass(frozen=True)
+class Range:
+    """A named range of numbers; a bound left as None is open."""
+    name: str
+    low: int | None = None
+    high: int | None = None
+    include_low: bool = True
+    include_high: bool = True
+
+    def holds(self, value: Column) -> Column:
+        inside = value.isNotNull()
+        if self.low is not None:
+            inside = inside & (value >= self.low if self.include_low else value > self.low)
+        if self.high is not None:
+            inside = inside & (value <= self.high if self.include_high else value < self.high)
+        return inside
+
+
+def match_ranges(docs: DataFrame, field: str, ranges: Sequence[Range]) -> DataFrame:
+    """One row per range and document whose ``field`` lies in it, in one pass
+    over the documents.  A document without a value matches no range."""
+    names = F.array(*[F.when(r.holds(F.col(field)), F.lit(r.name)) for r in ranges])
+    return docs.select(F.explode(F.array_compact(names)).alias("range_name"), "doc_id",
+                       F.lit(1.0).alias("score"))

@@ -104,3 +104,81 @@ def merge_multiline(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFra
         F.sort_array(F.collect_list(F.struct("line_no", "message"))).alias("_lines"))
     return grouped.select(*LINE_KEY, "start_line", "n_lines",
                           F.array_join(F.transform("_lines", lambda x: x["message"]), "\n").alias("message"))
+
+
+#: An event's first line: written day, rest of the time, then the level word.
+_FIRST_LINE = EVENT_START + r"\S*\s+(\S+)"
+
+
+def written_day(message: Column) -> Column:
+    """The date an event starts with; NULL when it has none or it is no real date."""
+    return F.when(is_event_start(message),
+                  F.try_to_timestamp(F.substring(message, 1, 10), F.lit("yyyy-MM-dd")).cast("date"))
+
+
+def daily_error_shares(lines: DataFrame) -> DataFrame:
+    """``events``, ``errors`` and ``share`` per host and written day.
+
+    An event is an error when the first word after its time is ``ERROR``.
+    Every event starts with exactly one start line, so counting the distinct
+    start lines counts the events without merging them.
+    """
+    starts = (lines.where(is_event_start(F.col("message")))
+              .select(*LINE_KEY, "line_no", "message").dropDuplicates())
+    is_error = F.regexp_extract("message", _FIRST_LINE, 1) == "ERROR"
+    return (starts.select("host", written_day(F.col("message")).alias("day"), is_error.cast("int").alias("_error"))
+            .where(F.col("day").isNotNull())
+            .groupBy("host", "day").agg(F.count(F.lit(1)).alias("events"), F.sum("_error").alias("errors"))
+            .withColumn("share", F.col("errors") / F.col("events")))
+
+
+def error_alerts(shares: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Host days whose error share lies more than ``deviations`` standard
+    deviations above the host's share over all its earlier days.
+
+    ``share > usual + d * sqrt(usual * (1 - usual) / events)`` is compared
+    in whole counts, squared, so that equality is never an alert by rounding.
+    A host's first day has nothing to compare with and never alerts.
+    """
+    earlier = Window.partitionBy("host").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = (shares.withColumn("_n", F.sum("events").over(earlier).cast("double"))
+             .withColumn("_e", F.sum("errors").over(earlier).cast("double"))
+             .where(F.col("_n").isNotNull()))
+    above = F.col("errors") * F.col("_n") - F.col("_e") * F.col("events")
+    spread = F.lit(deviations ** 2) * F.col("events") * F.col("_e") * (F.col("_n") - F.col("_e"))
+    return (known.where((above > 0) & (above * above > spread))
+            .select("host", "day", "events", "errors", "share", (F.col("_e") / F.col("_n")).alias("usual_share")))
+
+
+#: A line naming an exception class, such as ``java.io.IOException: message``.
+EXCEPTION_LINE = r"^((?:[A-Za-z_$][A-Za-z0-9_$]*\.)+[A-Za-z0-9_$]*(?:Exception|Error))(?::|\z)"
+#: A stack frame; the group is the class without its method.
+STACK_FRAME = r"^\s+at ([^\s(]+)\.[^\s.(]+\("
+
+
+def event_exceptions(events: DataFrame) -> DataFrame:
+    """``host, day, exception, thrown_in`` of every event that has an exception
+    line: the class named on the first such line, and the class of the first
+    stack frame after it (NULL without one)."""
+    text = F.col("message")
+    found = (events.where(text.contains("Exception") | text.contains("Error"))
+             .select("host", written_day(text).alias("day"), F.split("message", "\n").alias("_lines"))
+             .withColumn("_at", F.array_position(
+                 F.transform("_lines", lambda x: x.rlike(EXCEPTION_LINE)), F.lit(True)))
+             .where(F.col("_at") > 0))
+    later = F.slice("_lines", (F.col("_at") + 1).cast("int"), F.size("_lines"))
+    frame = F.get(F.filter(later, lambda x: x.rlike(STACK_FRAME)), F.lit(0))
+    return found.select("host", "day",
+                        F.regexp_extract(F.get("_lines", (F.col("_at") - 1).cast("int")), EXCEPTION_LINE, 1)
+                        .alias("exception"),
+                        F.regexp_extract(frame, STACK_FRAME, 1).alias("thrown_in"))
+
+
+def exception_report(exceptions: DataFrame) -> DataFrame:
+    """Events, distinct hosts, first and last day per exception and throwing class."""
+    kind = ["exception", "thrown_in"]
+    per_host = exceptions.groupBy(*kind, "host").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("day").alias("_first"), F.max("day").alias("_last"))
+    return per_host.groupBy(*kind).agg(
+        F.sum("_n").alias("events"), F.count(F.lit(1)).alias("hosts"),
+        F.min("_first").alias("first_day"), F.max("_last").alias("last_day"))

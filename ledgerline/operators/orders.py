@@ -133,3 +133,34 @@ def clean_order_lines(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     return (parsed.withColumn("reason", reason)
             .withColumn("line", F.when(F.col("reason").isNull(), line))
             .select(*RECORD_KEY, "payload", "line", "reason"))
+
+
+def baskets(items: DataFrame) -> DataFrame:
+    """``categories, orders``: every different set of categories bought in one
+    order, with the number of orders that have it.
+
+    Redelivered messages and repeated items change nothing.  Orders with equal
+    sets are counted together, so later steps work on distinct sets only.
+    """
+    named = items.where(F.col("order_id").isNotNull() & F.col("goods_type").isNotNull())
+    sets = named.groupBy("order_id").agg(F.sort_array(F.collect_set("goods_type")).alias("categories"))
+    return sets.groupBy("categories").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def bought_together(counted: DataFrame, total: int) -> DataFrame:
+    """Support, confidence and lift of every ordered pair of categories found
+    in one basket.  ``counted`` is the result of :func:`baskets` and ``total``
+    its number of orders."""
+    single = (counted.select(F.explode("categories").alias("category"), "orders")
+              .groupBy("category").agg(F.sum("orders").alias("_n")))
+    first = counted.select("categories", "orders", F.explode("categories").alias("if_type"))
+    pairs = (first.select("if_type", "orders", F.explode("categories").alias("then_type"))
+             .where(F.col("if_type") != F.col("then_type"))
+             .groupBy("if_type", "then_type").agg(F.sum("orders").alias("baskets")))
+    both = (pairs.join(single.select(F.col("category").alias("if_type"), F.col("_n").alias("_if")), "if_type")
+            .join(single.select(F.col("category").alias("then_type"), F.col("_n").alias("_then")), "then_type"))
+    expected = F.col("_if").cast("double") * F.col("_then")
+    return both.select("if_type", "then_type", "baskets",
+                       (F.col("baskets") / F.lit(total)).alias("support"),
+                       (F.col("baskets") / F.col("_if")).alias("confidence"),
+                       (F.col("baskets").cast("double") * F.lit(total) / expected).alias("lift"))

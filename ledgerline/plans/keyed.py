@@ -222,6 +222,34 @@ def sql_oldest_users_job(spark: SparkSession, data_dir: str, k: int = 5) -> Data
               ORDER BY age DESC, doc_id LIMIT {int(k)})""")
 
 
+#: Columns of the user profile read for every user who has ordered.
+PROFILE_COLUMNS = [("info", "age"), ("info", "sex")]
+
+
+def read_chosen_cells_job(spark: SparkSession, data_dir: str,
+                          columns: list[tuple[str, str]] | None = PROFILE_COLUMNS, n: int = 1) -> DataFrame:
+    """Chosen profile columns of every user who has ordered.  Only these users'
+    part of the mutation log is replayed."""
+    users = read_table(spark, data_dir, "user_order").select(F.col("user_id").cast("string").alias("row_key"))
+    log = C.for_keys(_mutations(spark, data_dir).where(F.col("table_name") == "user_profile"), users)
+    visible = C.replay(log, _families(spark, data_dir), scratch=run_folder(spark, "chosen-cells"))
+    return C.read_columns(visible, columns, n).drop("table_name")
+
+
+#: Age ranges with inclusive, exclusive and open ends.
+AGE_RANGES = [
+    K.Range("from_0", low=0),
+    K.Range("below_20", high=20, include_high=False),
+    K.Range("between", low=0, high=20, include_low=False, include_high=False),
+    K.Range("unbounded"),
+]
+
+
+def match_age_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose age lies in each of :data:`AGE_RANGES`."""
+    return K.match_ranges(live_documents(spark, data_dir), "age", AGE_RANGES)
+
+
 # --- SQL statements of the same results (DuckDB dialect) -------------------
 
 _CELL = "table_name, row_key, family, qualifier"
@@ -427,3 +455,13 @@ CELL_STORE_HOT_ROWS_SQL = """
 SELECT table_name, row_key, count(*) AS mutations,
        round(count(*) / (SELECT count(*) FROM cell_mutations), 6) AS share
 FROM cell_mutations GROUP BY table_name, row_key"""
+
+READ_CHOSEN_CELLS_SQL = "SELECT * EXCLUDE (table_name) FROM (" + LATEST_CELLS_SQL + """)
+WHERE table_name = 'user_profile' AND family = 'info' AND qualifier IN ('age', 'sex')
+  AND row_key IN (SELECT CAST(user_id AS VARCHAR) FROM user_order)"""
+
+MATCH_AGE_BOUNDS_SQL = _LIVE_DOCS_CTE + """
+SELECT 'from_0' AS range_name, doc_id, 1.0::DOUBLE AS score FROM live WHERE age >= 0
+UNION ALL SELECT 'below_20', doc_id, 1.0 FROM live WHERE age < 20
+UNION ALL SELECT 'between', doc_id, 1.0 FROM live WHERE age > 0 AND age < 20
+UNION ALL SELECT 'unbounded', doc_id, 1.0 FROM live WHERE age IS NOT NULL"""

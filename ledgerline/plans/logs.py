@@ -61,6 +61,17 @@ def log_level_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("host", "day", "level").agg(F.count(F.lit(1)).alias("events")))
 
 
+def error_rate_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a host of the service logs had far more errors than usual."""
+    return L.error_alerts(L.daily_error_shares(read_table(spark, data_dir, "service_logs")))
+
+
+def exception_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exceptions of the application logs by kind and by the class that threw
+    them, so that the most frequent faults are found first."""
+    return L.exception_report(L.event_exceptions(L.merge_multiline(_logs(spark, data_dir))))
+
+
 # --- SQL statements of the same results (DuckDB dialect) -------------------
 
 _EVENTS_CTE = r"""
@@ -96,3 +107,47 @@ SELECT host,
        NULLIF(regexp_extract(message, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:?\d{2}\S*\s+([A-Z]+)', 1), '') AS level,
        count(*) AS events
 FROM events GROUP BY ALL"""
+
+ERROR_RATE_ALERTS_SQL = "WITH " + _EVENTS_CTE.replace("log_lines", "service_logs") + r""",
+first AS (
+    SELECT host, CAST(try_strptime(substr(message, 1, 10), '%Y-%m-%d') AS DATE) AS day,
+           regexp_extract(split_part(message, chr(10), 1),
+                          '^\d{4}-\d{2}-\d{2}[T ]\d{2}:?\d{2}\S*\s+(\S+)', 1) = 'ERROR' AS is_error
+    FROM events WHERE regexp_matches(message, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:?\d{2}')
+),
+days AS (
+    SELECT host, day, count(*) AS n, count(*) FILTER (WHERE is_error) AS e
+    FROM first WHERE day IS NOT NULL GROUP BY ALL
+),
+usual AS (
+    SELECT *, sum(e) OVER w / sum(n) OVER w AS u FROM days
+    WINDOW w AS (PARTITION BY host ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT host, day, n AS events, e AS errors, e / n AS share, u AS usual_share
+FROM usual WHERE e / n > u + 3 * sqrt(u * (1 - u) / n)"""
+
+EXCEPTION_REPORT_SQL = "WITH " + _EVENTS_CTE + r""",
+line AS (
+    SELECT host, file, start_line, message, i.p AS p, string_split(message, chr(10))[i.p] AS text
+    FROM events, unnest(range(1, n_lines + 1)) AS i(p)
+),
+named AS (
+    SELECT host, file, start_line, min(p) AS p FROM line
+    WHERE regexp_matches(text, '^([A-Za-z_$][A-Za-z0-9_$]*\.)+[A-Za-z0-9_$]*(Exception|Error)(:|$)')
+    GROUP BY ALL
+),
+frame AS (
+    SELECT l.host, l.file, l.start_line, min(l.p) AS q FROM line l JOIN named n USING (host, file, start_line)
+    WHERE l.p > n.p AND regexp_matches(l.text, '^\s+at ([^\s(]+)\.[^\s.(]+\(') GROUP BY ALL
+),
+ex AS (
+    SELECT n.host, split_part(a.text, ':', 1) AS exception,
+           regexp_extract(b.text, '^\s+at ([^\s(]+)\.[^\s.(]+\(', 1) AS thrown_in,
+           CASE WHEN regexp_matches(a.message, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:?\d{2}')
+                THEN CAST(try_strptime(substr(a.message, 1, 10), '%Y-%m-%d') AS DATE) END AS day
+    FROM named n JOIN line a USING (host, file, start_line, p)
+    LEFT JOIN frame f USING (host, file, start_line)
+    LEFT JOIN line b ON b.host = n.host AND b.file = n.file AND b.start_line = n.start_line AND b.p = f.q
+)
+SELECT exception, thrown_in, count(*) AS events, count(DISTINCT host) AS hosts,
+       min(day) AS first_day, max(day) AS last_day FROM ex GROUP BY ALL"""

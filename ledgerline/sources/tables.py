@@ -14,14 +14,17 @@ from ledgerline.session import apply_job_conf
 
 _TS = T.TimestampType()
 
+_LOG_LINES = T.StructType([
+    T.StructField("host", T.StringType()),
+    T.StructField("file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("message", T.StringType()),
+    T.StructField("collected_at", _TS),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
-    "log_lines": T.StructType([
-        T.StructField("host", T.StringType()),
-        T.StructField("file", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("message", T.StringType()),
-        T.StructField("collected_at", _TS),
-    ]),
+    "log_lines": _LOG_LINES,
+    "service_logs": _LOG_LINES,
     "order_messages": T.StructType([
         T.StructField("topic", T.StringType()),
         T.StructField("topic_partition", T.IntegerType()),

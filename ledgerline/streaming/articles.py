@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import articles as A
 from ledgerline.operators import cells as C
 from ledgerline.operators import search as S
+from ledgerline.operators.dataflow import ranked_sort
 from ledgerline.plans.search import _ACCEPTED_CTE, _INDEX_CTE
 from ledgerline.session import run_folder
 from ledgerline.sources.tables import read_table, stream_table
@@ -29,6 +30,9 @@ from ledgerline.streaming import runner as R
 #: Family of the article cells.
 ARTICLE_FAMILY = "info"
 
+_ELEMENT_SCHEMA = ("fetch_id BIGINT, pos INT, id STRING, title STRING, author STRING, `describe` STRING, "
+                   "content STRING, time STRING, whole BOOLEAN")
+
 
 def _folder(spark, name, root):
     return root or run_folder(spark, name)
@@ -124,6 +128,37 @@ def article_ingest_job(spark: SparkSession, data_dir: str, root: str | None = No
     return current_rows(spark, f"{root}/index/documents")
 
 
+def queue_stored_articles_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store fetched articles as cells, then queue the id of each one stored
+    whole, in fetch order; returns the queue.
+
+    An article is stored whole when it has an id that is not empty and all
+    five stored fields (empty text is a value).  The cells hold the newest
+    fetch of each id; an article fetched again is queued again.  Error
+    responses and elements not stored whole are logged and skipped.
+    """
+    root = _folder(spark, "article-queue", root)
+    responses = read_table(spark, data_dir, "api_responses")
+    A.error_responses(responses).write.mode("overwrite").parquet(f"{root}/error_responses")
+    whole = F.coalesce(F.col("id") != "", F.lit(False))
+    for field in A.STORED_FIELDS:
+        whole = whole & F.col(field).isNotNull()
+    A.ingest(responses).withColumn("whole", whole).write.mode("overwrite").partitionBy("whole").parquet(
+        f"{root}/elements")
+    elements = spark.read.schema(_ELEMENT_SCHEMA).parquet(f"{root}/elements")
+    elements.where(~F.col("whole")).select("fetch_id", "pos", "id").write.mode("overwrite").parquet(
+        f"{root}/not_stored")
+    stored = elements.where("whole")
+    newest = stored.groupBy("id").agg(F.max(F.struct("fetch_id", "pos")).alias("_last")).select(
+        "id", "_last.fetch_id", "_last.pos")
+    write_sorted_store(C.rows_to_cells(stored.join(newest, ["id", "fetch_id", "pos"]), "id", ARTICLE_FAMILY,
+                                       A.STORED_FIELDS), f"{root}/cells", "row_key")
+    queue = ranked_sort(stored.select("fetch_id", "pos", F.col("id").alias("article_id")),
+                        [F.col("fetch_id"), F.col("pos")], "push_no")
+    queue.select("push_no", "article_id", "fetch_id", "pos").write.mode("overwrite").parquet(f"{root}/queue")
+    return spark.read.parquet(f"{root}/queue")
+
+
 # --- SQL statements of the same results (DuckDB dialect) -------------------
 
 
@@ -134,3 +169,8 @@ WHERE id IN (SELECT article_id FROM index_queue)"""
 ARTICLE_INGEST_JOB_SQL = "WITH " + _ACCEPTED_CTE + """
 SELECT id, title, author, "describe", time FROM acc
 WHERE id IN (SELECT article_id FROM index_queue)"""
+
+QUEUE_STORED_ARTICLES_SQL = "WITH " + _ACCEPTED_CTE + """
+SELECT row_number() OVER (ORDER BY fetch_id, pos) AS push_no, id AS article_id, fetch_id, pos FROM fields
+WHERE id <> '' AND title IS NOT NULL AND author IS NOT NULL AND "describe" IS NOT NULL
+  AND content IS NOT NULL AND time IS NOT NULL"""

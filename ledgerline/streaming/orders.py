@@ -23,6 +23,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators import orders as O
 from ledgerline.plans.orders import (_PARSED_ORDERS_CTE, CATEGORY_SALES_SQL, CLEAN_ORDER_MESSAGES_SQL,
@@ -307,6 +308,66 @@ def foreach_write_job(spark: SparkSession, data_dir: str, root: str | None = Non
     return written.select(*_AMOUNT_SCHEMA.fieldNames())
 
 
+# --- the shopping day's board -----------------------------------------------------
+
+_DAY_TOTALS = "day DATE, goods_type STRING, units BIGINT, amount BIGINT"
+
+
+def day_board(totals: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Per day: rank 0 with the units and money of all items, then the ``n``
+    categories with most units (ties: category descending by bytes).
+    ``totals`` has one row per day and category, NULL for items without one."""
+    whole = totals.groupBy("day").agg(F.sum("units").alias("units"), F.sum("amount").alias("amount")).select(
+        "day", F.lit(0).alias("rank"), F.lit(None).cast("string").alias("goods_type"), "units", "amount")
+    best = Window.partitionBy("day").orderBy(F.col("units").desc(), F.col("goods_type").desc())
+    ranked = (totals.where(F.col("goods_type").isNotNull()).withColumn("rank", F.row_number().over(best))
+              .where(F.col("rank") <= n).select("day", "rank", "goods_type", "units", "amount"))
+    return whole.unionByName(ranked)
+
+
+def keep_day_board(records: DataFrame, root: str, n: int = TOP_N, **trigger) -> StreamingQuery:
+    """Keep the board of every day current from any stream of topic records.
+
+    Each micro-batch stores its rejected records with the reason, adds its
+    items to the totals of the batch before it and stores the new totals and
+    the board under its batch id, so a retried or restarted batch counts
+    nothing twice.  A late record counts for its own day.  ``trigger`` goes to
+    :func:`ledgerline.streaming.runner.run`: by default the input is drained,
+    with ``available_now=False`` the job runs until it is stopped.
+    """
+    spark = records.sparkSession
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            O.order_rejects(batch, dedupe=False).write.mode("overwrite").parquet(
+                f"{root}/rejects/batch_id={batch_id}")
+            totals = item_amounts(batch).select(
+                F.to_date("produced_at").alias("day"), "goods_type", F.col("goods_count").alias("units"), "amount")
+            earlier = [b for b in map(int, partition_values(spark, f"{root}/totals", "batch_id")) if b < batch_id]
+            if earlier:
+                totals = totals.unionByName(
+                    spark.read.schema(_DAY_TOTALS).parquet(f"{root}/totals/batch_id={max(earlier)}"))
+            totals.groupBy("day", "goods_type").agg(
+                F.sum("units").alias("units"), F.sum("amount").alias("amount")).write.mode("overwrite").parquet(
+                f"{root}/totals/batch_id={batch_id}")
+            stored = spark.read.schema(_DAY_TOTALS).parquet(f"{root}/totals/batch_id={batch_id}")
+            day_board(stored, n).write.mode("overwrite").parquet(f"{root}/board/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return R.run(distinct_records(records), f"{root}/checkpoint", foreach_batch=store, **trigger)
+
+
+def live_day_board_job(spark: SparkSession, data_dir: str, n: int = TOP_N, root: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each day's money so far and its best-selling categories, after all
+    records landed from the topic."""
+    root = _folder(spark, "day-board", root)
+    keep_day_board(file_records(spark, data_dir, max_files_per_trigger), root, n)
+    return R.latest_batch(spark, f"{root}/board")
+
+
 # --- SQL statements of the same results (DuckDB dialect) -------------------
 
 
@@ -340,3 +401,16 @@ FROM items WHERE goods_count > 0 AND goods_type IS NOT NULL GROUP BY ALL"""
 LIVE_ORDER_ANALYTICS_SQL = CATEGORY_SALES_SQL
 
 FOREACH_WRITE_SQL = "SELECT topic_partition, msg_offset, item_pos, amount FROM (" + ITEM_AMOUNTS_SQL + ")"
+
+LIVE_DAY_BOARD_SQL = "WITH " + _PARSED_ORDERS_CTE + """,
+t AS (
+    SELECT CAST(produced_at AS DATE) AS day, goods_type, CAST(sum(goods_count) AS BIGINT) AS units,
+           CAST(sum(goods_count * goods_price) AS BIGINT) AS amount
+    FROM items WHERE goods_count > 0 GROUP BY ALL
+)
+SELECT day, 0 AS rank, NULL AS goods_type, CAST(sum(units) AS BIGINT) AS units, CAST(sum(amount) AS BIGINT) AS amount
+FROM t GROUP BY day
+UNION ALL
+SELECT day, CAST(r AS INTEGER), goods_type, units, amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY day ORDER BY units DESC, goods_type DESC) AS r
+    FROM t WHERE goods_type IS NOT NULL) WHERE r <= 10"""

@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["log_lines", "order_messages", "user_order", "api_responses", "index_queue",
-          "cell_mutations", "column_families", "doc_changes", "kv_writes", "search_requests"]
+          "cell_mutations", "column_families", "doc_changes", "kv_writes", "search_requests",
+          "service_logs"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
