@@ -5,6 +5,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system that Spark uses for it, for
+    code in tasks that opens files by itself."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
     """Values of ``column`` for the ``column=value`` folders under ``root``,
     from a listing of the file system Spark is configured for."""

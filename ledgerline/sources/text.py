@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -48,10 +48,16 @@ def origin_of(path: Column, root: str) -> tuple[Column, Column]:
     return host, file
 
 
-def numbered_lines(whole_files: DataFrame, text_col: str = "value") -> DataFrame:
-    """Split whole-file texts into ``(line_no, line)`` rows, 1-based; the
-    empty piece after a final line break is not a line."""
-    parts = F.split(F.col(text_col), "\n", -1)
-    trimmed = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return whole_files.select("*", F.posexplode(trimmed).alias("_pos", "line")).withColumn(
-        "line_no", (F.col("_pos") + 1).cast("bigint")).drop("_pos", text_col)
+def numbered_lines(read: DataFrame) -> DataFrame:
+    """``path, line_no, value`` of lines read from text files, 1-based.
+
+    ``read`` holds ``path``, ``block`` (where in the file the task that read the
+    line began) and ``at``, which grows in reading order within a block.  A line's
+    number is its place in its block plus the lines of the blocks before it, so
+    a large file is read and numbered by many tasks.
+    """
+    blocks = read.groupBy("path", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("at").alias("_first"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("path", "block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return read.join(starts, ["path", "block"]).select(
+        "path", (F.col("_before") + F.col("at") - F.col("_first") + 1).alias("line_no"), "value")

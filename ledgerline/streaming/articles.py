@@ -7,7 +7,8 @@ queued id whose article is stored whole.
 
 Indexing drains the queue as a stream: each micro-batch looks its ids up in
 the article store, writes their postings and field lengths under the batch
-id (replaced when a batch is retried) and refreshes the per-field statistics.
+id (replaced when a batch is retried); the per-field statistics are written
+once the queue is drained.
 An id indexed again in a later batch replaces its earlier postings: readers
 take, per id, the rows of the latest batch that indexed it.  Unknown ids are
 written to a rejects folder and the run goes on.
@@ -85,13 +86,12 @@ def index_queue_job(spark: SparkSession, queue: DataFrame, records: DataFrame, r
             batch.join(found.select(F.col("id").alias("article_id")), "article_id", "left_anti") \
                 .withColumn("reason", F.lit("unknown_id")) \
                 .write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
-            # Refresh the corpus statistics from the current field lengths.
-            S.field_stats(current_rows(spark, f"{root}/lengths")).write.mode("overwrite").parquet(
-                f"{root}/stats/batch_id={batch_id}")
         finally:
             found.unpersist()
 
     R.run(queue.select("push_seq", "article_id"), f"{root}/checkpoint", foreach_batch=index_batch)
+    # Once per run, so that the work does not grow with the number of batches.
+    S.field_stats(current_rows(spark, f"{root}/lengths")).write.mode("overwrite").parquet(f"{root}/stats")
 
 
 def indexed_postings(spark: SparkSession, root: str) -> DataFrame:

@@ -12,13 +12,19 @@ or restarted batch rewrites the same folder and nothing is counted twice.
 Windowed results run in update mode with a watermark and are stored per
 batch; the latest row per window and key is the answer.
 
-On a cluster the source is Kafka (:func:`kafka_records`); the same jobs run
-on Parquet files landed from the topic (:func:`file_records`).
+The functions that keep a result current (:func:`keep_order_totals`,
+:func:`keep_gmv`, :func:`keep_ranking`, :func:`keep_day_board`, :func:`relay`,
+:func:`clean_orders`) take any stream of records, such as a Kafka topic
+(:func:`kafka_records`) or Parquet files landed from it (:func:`file_records`),
+and the trigger options of :func:`ledgerline.streaming.runner.run`: by default
+they drain the input, with ``available_now=False`` they run until stopped.
+The ``*_job`` functions drain the landed files and return the result.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +35,7 @@ from ledgerline.operators import orders as O
 from ledgerline.plans.orders import (_PARSED_ORDERS_CTE, CATEGORY_SALES_SQL, CLEAN_ORDER_MESSAGES_SQL,
                                        ITEM_AMOUNTS_SQL)
 from ledgerline.session import run_folder, to_uri
-from ledgerline.sources.files import partition_values
+from ledgerline.sources.files import partition_values, qualified
 from ledgerline.sources.tables import stream_table
 from ledgerline.streaming import runner as R
 
@@ -75,11 +81,10 @@ def topic_sink_rows(values: DataFrame) -> DataFrame:
     return values.select(F.lit(None).cast("string").alias("key"), "*")
 
 
-def publish_to_kafka(values: DataFrame, checkpoint: str, servers: str, topic: str,
-                     available_now: bool = True) -> None:
+def publish_to_kafka(values: DataFrame, checkpoint: str, servers: str, topic: str, **trigger) -> StreamingQuery:
     """Publish ``value`` rows to a Kafka topic without a key (at least once)."""
-    R.run(values.select(F.col("value").cast("string").alias("value")), checkpoint, fmt="kafka",
-          options={"kafka.bootstrap.servers": servers, "topic": topic}, available_now=available_now)
+    return R.run(values.select(F.col("value").cast("string").alias("value")), checkpoint, fmt="kafka",
+                 options={"kafka.bootstrap.servers": servers, "topic": topic}, **trigger)
 
 
 # --- item streams -----------------------------------------------------------------
@@ -106,29 +111,28 @@ def topic_source_job(spark: SparkSession, data_dir: str, root: str | None = None
     return spark.read.parquet(f"{root}/out")
 
 
+def relay(records: DataFrame, root: str, kafka_servers: str | None = None, kafka_topic: str = "order_relay",
+          **trigger) -> StreamingQuery:
+    """Copy every record's value to another topic without a key: to a Kafka
+    topic with ``kafka_servers``, otherwise to the folder ``root/topic``."""
+    values = distinct_records(records).select(F.col("payload").alias("value"))
+    if kafka_servers:
+        return publish_to_kafka(values, f"{root}/checkpoint", kafka_servers, kafka_topic, **trigger)
+    return R.run(topic_sink_rows(values), f"{root}/checkpoint", sink=f"{root}/topic", **trigger)
+
+
 def relay_job(spark: SparkSession, data_dir: str, root: str | None = None,
-              max_files_per_trigger: int | None = None, kafka_servers: str | None = None,
-              kafka_topic: str | None = None) -> DataFrame:
-    """Copy every record's value to another topic without a key; returns the
-    published values.  With ``kafka_servers`` the values go to that Kafka
-    topic; otherwise to a topic folder under the run folder."""
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Copy the records landed so far to a topic folder; returns the published values."""
     root = _folder(spark, "relay", root)
-    values = distinct_records(file_records(spark, data_dir, max_files_per_trigger)).select(
-        F.col("payload").alias("value"))
-    if kafka_servers:
-        publish_to_kafka(values, f"{root}/checkpoint", kafka_servers, kafka_topic or "order_relay")
-        return values.sparkSession.createDataFrame([], "value STRING")
-    R.run(topic_sink_rows(values), f"{root}/checkpoint", sink=f"{root}/topic")
+    relay(file_records(spark, data_dir, max_files_per_trigger), root)
     return spark.read.parquet(f"{root}/topic").select("value")
 
 
-def order_etl_job(spark: SparkSession, data_dir: str, root: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Clean orders into ``order_id,price`` lines published without a key;
-    unreadable records go to a rejects folder with the reason."""
-    root = _folder(spark, "order-etl", root)
-    lines = O.clean_order_lines(distinct_records(file_records(spark, data_dir, max_files_per_trigger)),
-                                dedupe=False)
+def clean_orders(records: DataFrame, root: str, **trigger) -> StreamingQuery:
+    """Clean orders into ``order_id,price`` lines published without a key to
+    ``root/topic``; unreadable records go to ``root/rejects`` with the reason."""
+    lines = O.clean_order_lines(distinct_records(records), dedupe=False)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -141,19 +145,30 @@ def order_etl_job(spark: SparkSession, data_dir: str, root: str | None = None,
         finally:
             batch.unpersist()
 
-    R.run(lines, f"{root}/checkpoint", foreach_batch=publish)
+    return R.run(lines, f"{root}/checkpoint", foreach_batch=publish, **trigger)
+
+
+def order_etl_job(spark: SparkSession, data_dir: str, root: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """The cleaned lines of all records landed so far."""
+    root = _folder(spark, "order-etl", root)
+    clean_orders(file_records(spark, data_dir, max_files_per_trigger), root)
     return spark.read.parquet(f"{root}/topic").select("topic_partition", "msg_offset",
                                                        F.col("value").alias("line"))
 
 
+def keep_gmv(records: DataFrame, root: str, **trigger) -> StreamingQuery:
+    """Keep the all-time GMV as one stored value, updated as batches arrive."""
+    total = item_amounts(distinct_records(records)).agg(F.sum("amount").alias("gmv"))
+    return R.run(total, f"{root}/checkpoint", output_mode="complete",
+                 foreach_batch=R.batch_folder_writer(f"{root}/gmv"), **trigger)
+
+
 def running_gmv_job(spark: SparkSession, data_dir: str, root: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """All-time GMV kept as one stored value, updated as batches arrive."""
+    """The all-time GMV of all records landed so far."""
     root = _folder(spark, "gmv", root)
-    items = item_amounts(distinct_records(file_records(spark, data_dir, max_files_per_trigger)))
-    total = items.agg(F.sum("amount").alias("gmv"))
-    R.run(total, f"{root}/checkpoint", output_mode="complete",
-          foreach_batch=R.batch_folder_writer(f"{root}/gmv"))
+    keep_gmv(file_records(spark, data_dir, max_files_per_trigger), root)
     return R.latest_batch(spark, f"{root}/gmv")
 
 
@@ -167,15 +182,20 @@ def rank_categories(totals: DataFrame, n: int) -> DataFrame:
             .select("rank", "goods_type", "units"))
 
 
+def keep_ranking(records: DataFrame, root: str, n: int = TOP_N, **trigger) -> StreamingQuery:
+    """Keep the ranking of the ``n`` best-selling categories by units current."""
+    items = item_amounts(distinct_records(records))
+    units = items.where(F.col("goods_type").isNotNull()).groupBy("goods_type").agg(
+        F.sum("goods_count").alias("units"))
+    return R.run(units, f"{root}/checkpoint", output_mode="complete",
+                 foreach_batch=R.batch_folder_writer(f"{root}/ranking", lambda b: rank_categories(b, n)), **trigger)
+
+
 def top_categories_job(spark: SparkSession, data_dir: str, n: int = TOP_N, root: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running ranking of the ``n`` best-selling categories by units."""
+    """The ranking after all records landed so far."""
     root = _folder(spark, "top-categories", root)
-    items = item_amounts(distinct_records(file_records(spark, data_dir, max_files_per_trigger)))
-    units = items.where(F.col("goods_type").isNotNull()).groupBy("goods_type").agg(
-        F.sum("goods_count").alias("units"))
-    R.run(units, f"{root}/checkpoint", output_mode="complete",
-          foreach_batch=R.batch_folder_writer(f"{root}/ranking", lambda b: rank_categories(b, n)))
+    keep_ranking(file_records(spark, data_dir, max_files_per_trigger), root, n)
     return R.latest_batch(spark, f"{root}/ranking")
 
 
@@ -218,8 +238,7 @@ def arrival_category_window_job(spark: SparkSession, data_dir: str, size: str =
     return R.latest_per_key(R.read_batches(spark, f"{root}/windows"), ["window_start", "goods_type"])
 
 
-def live_order_analytics_job(spark: SparkSession, data_dir: str, n: int = TOP_N, root: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+def keep_order_totals(records: DataFrame, root: str, n: int = TOP_N, **trigger) -> StreamingQuery:
     """The whole live job as one query over the deduplicated records.
 
     Each micro-batch stores its rejected records with the reason, folds its
@@ -227,10 +246,9 @@ def live_order_analytics_job(spark: SparkSession, data_dir: str, n: int = TOP_N,
     previous batch, and stores the new totals, the all-time GMV as one value
     and the category ranking under its batch id.  A retried batch starts
     again from the previous batch's totals, so nothing is counted twice; the
-    running state is a few rows per category.  Returns the stored totals.
+    running state is a few rows per category.
     """
-    root = _folder(spark, "live-orders", root)
-    records = distinct_records(file_records(spark, data_dir, max_files_per_trigger))
+    spark = records.sparkSession
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -252,7 +270,15 @@ def live_order_analytics_job(spark: SparkSession, data_dir: str, n: int = TOP_N,
         finally:
             batch.unpersist()
 
-    R.run(records, f"{root}/checkpoint", foreach_batch=store)
+    return R.run(distinct_records(records), f"{root}/checkpoint", foreach_batch=store, **trigger)
+
+
+def live_order_analytics_job(spark: SparkSession, data_dir: str, n: int = TOP_N, root: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Units and money per category over all records landed so far, as the
+    live job stores them."""
+    root = _folder(spark, "live-orders", root)
+    keep_order_totals(file_records(spark, data_dir, max_files_per_trigger), root, n)
     return R.latest_batch(spark, f"{root}/categories")
 
 
@@ -273,7 +299,7 @@ class JsonLinesWriter:
         self._fs, base = pafs.FileSystem.from_uri(to_uri(self.folder))
         self._dir = f"{base}/epoch={epoch_id}"
         self._final = f"{self._dir}/part-{partition_id:05d}.jsonl"
-        self._tmp = f"{self._dir}/.part-{partition_id:05d}.inprogress"
+        self._tmp = f"{self._dir}/.part-{partition_id:05d}-{uuid.uuid4().hex}.inprogress"
         self._fs.create_dir(self._dir, recursive=True)
         self._out = self._fs.open_output_stream(self._tmp)
         return True
@@ -301,7 +327,7 @@ def foreach_write_job(spark: SparkSession, data_dir: str, root: str | None = Non
     root = _folder(spark, "foreach", root)
     amounts = item_amounts(distinct_records(file_records(spark, data_dir, max_files_per_trigger))).select(
         "topic_partition", "msg_offset", "item_pos", "amount")
-    query = (amounts.writeStream.foreach(JsonLinesWriter(f"{root}/written"))
+    query = (amounts.writeStream.foreach(JsonLinesWriter(qualified(spark, f"{root}/written")))
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     written = spark.read.schema(_AMOUNT_SCHEMA).json(f"{root}/written")

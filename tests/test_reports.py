@@ -13,9 +13,11 @@ from ledgerline.operators import logs as L
 from ledgerline.operators import orders as O
 from ledgerline.operators import warehouse as W
 from ledgerline.plans import keyed, logs, orders, warehouse
-from ledgerline.sources.tables import SCHEMAS
+from ledgerline.sources.tables import SCHEMAS, read_table
+from ledgerline.sources.text import numbered_lines
 from ledgerline.streaming import articles as SA
 from ledgerline.streaming import orders as SO
+from ledgerline.streaming import runner as R
 from tests.oracle import assert_same
 
 CASES = [
@@ -128,6 +130,27 @@ def test_day_board_is_kept_over_restarts(spark, tmp_path):
     assert got == {(first, 0, None, 5, 50), (second, 0, None, 2, 20), (second, 1, "b", 1, 10), (second, 2, "a", 1, 10)}
 
 
+def test_live_job_runs_on_any_stream_until_stopped(spark, data_root, tmp_path):
+    """Records from another source than the landed table, with a trigger of the caller's."""
+    landed = SO.file_records(spark, f"{data_root}/sf0.001").where("topic_partition = 0")
+    query = SO.keep_order_totals(landed, f"{tmp_path}/live", available_now=False, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    got = R.latest_batch(spark, f"{tmp_path}/live/gmv").first().gmv
+    records = read_table(spark, f"{data_root}/sf0.001", "order_messages").where("topic_partition = 0")
+    assert got == O.item_amount(O.valid_items(O.explode_order_items(records))).groupBy().sum("amount").first()[0]
+
+
+def test_lines_of_a_split_file_are_numbered(spark):
+    rows = [("f", 0, 5, "a"), ("f", 0, 6, "b"), ("f", 100, 2, "c"), ("g", 0, 7, "d"), ("f", 200, 0, "")]
+    read = spark.createDataFrame(rows, "path STRING, block LONG, at LONG, value STRING")
+    assert {tuple(r) for r in numbered_lines(read).collect()} == {
+        ("f", 1, "a"), ("f", 2, "b"), ("f", 3, "c"), ("f", 4, ""), ("g", 1, "d")}
+
+
 def test_only_whole_articles_are_queued(spark, tmp_path):
     whole = {"id": "x", "title": "", "author": "b", "describe": "c", "content": "d", "time": "no date", "tags": 1}
     bodies = [{"data": [whole, {**whole, "id": ""}, {**whole, "author": None}, 5]}, {"error": "busy", "data": [whole]},
