@@ -1,10 +1,13 @@
 """Main text of web pages.
 
-Markup decides where it can: what stands in an article or main element is kept,
-what stands in menus, footers, adverts, forms, comments and the like is not.
-Pages without such an element are decided by a suffix array over the pages of
-their host: token runs that repeat on other pages of the host are boilerplate, and
-the runs that occur on one page only are its text.
+Markup and repetition decide together.  What stands in an article or main element is
+kept, what stands in menus, footers, adverts, forms, comments and the like is not.
+All other text is decided by a suffix array over the pages of its host: token runs
+that repeat on pages with different content are boilerplate, the rest is text.
+
+Copies of a page are no evidence of boilerplate.  Pages with equal text count as one,
+and a run must stand on two pages that have text of their own besides, which
+near-equal pages have not.
 
 The suffix array is a table.  Suffixes that share their first tokens are
 neighbours in it, so grouping by host and first tokens finds every repeated run of
@@ -27,6 +30,8 @@ from ledgerline.llm.url_filter import url_host
 
 #: Tokens that a run must have to count as repeated.
 RUN = 8
+#: Least share of a page's tokens that other pages lack, for it to have text of its own.
+OWN = 1 / 12
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -122,64 +127,107 @@ def run_key(tokens: list[str]) -> int:
                           signed=True)
 
 
+def run_keys(tokens: list[str], run: int) -> list[int]:
+    """The key of the run that starts at each token."""
+    return [run_key(tokens[i:i + run]) for i in range(len(tokens) - run + 1)]
+
+
 def extract_text(pages: DataFrame, run: int = RUN) -> DataFrame:
     """The main text of every row of ``pages`` (page_id, url, html): page_id, url,
     text.  Blocks are joined by line ends; a page without text, or with null html,
-    has an empty one.  Repeated rows count as one page of their host."""
+    has an empty one."""
     ready_for_python(pages.sparkSession)
     rows = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), url_host(F.col("url")).alias("host"),
-        F.xxhash64("page_id", "url", "html").alias("page"), F.coalesce(F.col("html"), F.lit("")).alias("html"))
+        F.coalesce(F.col("html"), F.lit("")).alias("html"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, opens, keys = [], [], []
+            contents, texts, mains, opens, keys, asides = [], [], [], [], [], []
             for html in batch.column("html").to_pylist():
                 blocks = page_blocks(html)
-                main = any(kind == MAIN for kind, _ in blocks)
-                texts.append("\n".join(text for kind, text in blocks if kind == MAIN) if main else None)
-                opens.append(None if main else [text for kind, text in blocks if kind == OPEN])
-                tokens = [t for kind, text in blocks if kind != MAIN for t in text.split()]
-                keys.append([run_key(tokens[i:i + run]) for i in range(len(tokens) - run + 1)])
+                kept = [(kind == MAIN, text) for kind, text in blocks if kind != ASIDE]
+                undecided = [t for main, text in kept if not main for t in text.split()]
+                contents.append(run_key([t for _, text in kept for t in text.split()]))
+                texts.append(None if undecided else "\n".join(text for _, text in kept))
+                mains.append([main for main, _ in kept] if undecided else None)
+                opens.append([text for _, text in kept] if undecided else None)
+                keys.append(list(set(run_keys(undecided, run))))
+                asides.append(list(set(run_keys([t for kind, text in blocks if kind == ASIDE for t in text.split()], run))))
+            many = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("page_id", "url", "host", "page")), pa.array(texts, pa.string()),
-                 pa.array(opens, pa.list_(pa.string())), pa.array(keys, pa.list_(pa.int64()))],
-                ["page_id", "url", "host", "page", "text", "blocks", "suffixes"])
-
-    parsed = saved(rows.mapInArrow(parse, "page_id long, url string, host string, page long, text string, "
-                                          "blocks array<string>, suffixes array<long>"), "page-blocks")
-    suffixes = parsed.select("host", "page", "blocks", F.explode("suffixes").alias("suffix"))
-    repeated = (suffixes.groupBy("host", "suffix").agg(F.min("page").alias("a"), F.max("page").alias("b"))
-                .where("a != b").select("host", "suffix"))
-    # Only pages that markup leaves undecided ask which of their runs repeat.
-    covered = (suffixes.where("blocks is not null").select("host", "page", "suffix").distinct()
-               .join(repeated, ["host", "suffix"]).groupBy("page").agg(F.collect_list("suffix").alias("repeats")))
-    undecided = parsed.where("text is null").join(covered, "page", "left").select("page_id", "url", "blocks", "repeats")
-
-    def keep_unique(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                [*(batch.column(c) for c in ("page_id", "url", "host")), pa.array(contents, pa.int64()),
+                 pa.array(texts, pa.string()), pa.array(mains, pa.list_(pa.bool_())),
+                 pa.array(opens, pa.list_(pa.string())), pa.array(keys, many), pa.array(asides, many)],
+                ["page_id", "url", "host", "content", "text", "mains", "blocks", "suffixes", "asides"])
+
+    parsed = saved(rows.mapInArrow(parse, "page_id long, url string, host string, content long, text string, "
+                                          "mains array<boolean>, blocks array<string>, suffixes array<long>, "
+                                          "asides array<long>"), "page-blocks")
+    decided = parsed.where("text is not null").select("page_id", "url", "text")
+    undecided = parsed.where("text is null")
+    if undecided.isEmpty():
+        return decided
+
+    # Only runs of undecided text are looked up, on all pages and in all their parts.
+    asked = undecided.select("host", F.explode("suffixes").alias("suffix")).distinct()
+    places = saved(parsed.select("host", "content", F.explode(F.concat("suffixes", "asides")).alias("suffix"))
+                   .join(asked, ["host", "suffix"], "left_semi").distinct(), "page-runs")
+    repeated = places.groupBy("host", "suffix").agg(F.count("*").alias("n")).where("n > 1").select("host", "suffix")
+
+    def with_runs(runs: DataFrame) -> DataFrame:
+        """Undecided pages with those of ``runs`` that they have."""
+        held = places.join(runs, ["host", "suffix"]).groupBy("host", "content").agg(F.collect_list("suffix").alias("runs"))
+        return undecided.join(held, ["host", "content"], "left").select(
+            "page_id", "url", "host", "content", "mains", "blocks", "runs")
+
+    def find_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [has_own_text(*page, run) for page in zip(*(batch.column(c).to_pylist() for c in ("mains", "blocks", "runs")))]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("content"), pa.array(own, pa.bool_())],
+                                             ["host", "content", "own"])
+
+    own = (with_runs(repeated).mapInArrow(find_own, "host string, content long, own boolean").where("own")
+           .unionByName(parsed.where("text != ''").select("host", "content", F.lit(True).alias("own")))
+           .select("host", "content").distinct())
+    boilerplate = (places.join(own, ["host", "content"], "left_semi").groupBy("host", "suffix")
+                   .agg(F.count("*").alias("n")).where("n > 1").select("host", "suffix"))
+
+    def keep_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [unique_text(blocks or [], set(repeats or ()), run) for blocks, repeats in zip(
-                batch.column("blocks").to_pylist(), batch.column("repeats").to_pylist())]
+            texts = [page_text(*page, run) for page in zip(*(batch.column(c).to_pylist() for c in ("mains", "blocks", "runs")))]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
-    return (parsed.where("text is not null").select("page_id", "url", "text")
-            .unionByName(undecided.mapInArrow(keep_unique, "page_id long, url string, text string")))
+    return decided.unionByName(with_runs(boilerplate).mapInArrow(keep_text, "page_id long, url string, text string"))
 
 
-def unique_text(blocks: list[str], repeats: set[int], run: int = RUN) -> str:
-    """``blocks`` without the token runs in ``repeats``."""
-    tokens = [(i, t) for i, block in enumerate(blocks) for t in block.split()]
-    words = [t for _, t in tokens]
-    covered = [False] * len(words)
-    for i in range(len(words) - run + 1):
-        if run_key(words[i:i + run]) in repeats:
+def other_tokens(mains: list[bool], blocks: list[str], runs: list[int] | None, run: int) -> list[list[str]]:
+    """The tokens of each block that stand in none of ``runs``; main blocks keep all."""
+    tokens = [(i, t) for i, (main, block) in enumerate(zip(mains, blocks)) if not main for t in block.split()]
+    covered, found = [False] * len(tokens), set(runs or ())
+    for i, key in enumerate(run_keys([t for _, t in tokens], run)):
+        if key in found:
             covered[i:i + run] = [True] * run
-    kept: dict[int, list[str]] = {}
+    kept = [block.split() if main else [] for main, block in zip(mains, blocks)]
     for (i, token), gone in zip(tokens, covered):
         if not gone:
-            kept.setdefault(i, []).append(token)
-    return "\n".join(" ".join(words) for words in kept.values())
+            kept[i].append(token)
+    return kept
+
+
+def has_own_text(mains: list[bool], blocks: list[str], repeated: list[int] | None, run: int = RUN) -> bool:
+    """Whether a page has text besides its repeated runs; that of an article counts."""
+    own = sum(map(len, other_tokens(mains, blocks, repeated, run)))
+    return any(mains) or own >= OWN * sum(len(block.split()) for block in blocks)
+
+
+def page_text(mains: list[bool], blocks: list[str], boilerplate: list[int] | None, run: int = RUN) -> str:
+    """The text of a page without its boilerplate.  Beside an article, other blocks
+    need as many tokens as a run to count, as dates and captions stand there too."""
+    least = run if any(mains) else 1
+    return "\n".join(" ".join(tokens) for main, tokens in zip(mains, other_tokens(mains, blocks, boilerplate, run))
+                     if main or len(tokens) >= least)
 
 
 def extract_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:

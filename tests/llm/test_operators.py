@@ -148,6 +148,19 @@ def test_extraction(spark):
     assert got == {1: "T & U\na b c\nd", 2: "first story", 3: "second", 4: "", 5: menu}
 
 
+def test_extraction_of_copies(spark):
+    menu = "home news sport weather travel money food games about contact"
+    story, other, third = prose(1), prose(2), prose(3)
+    edited = story.replace(story.split()[30], "edited")
+    texts = [story, story, edited, other, third, ""]
+    rows = [(i, f"http://h/{i}", f"<div>{menu}</div><div>{text}</div>") for i, text in enumerate(texts)]
+    rows += [(6, "http://h/6", f"<div>{menu}</div><article>teaser</article><div>{prose(4)}</div><div>1 May</div>")]
+    rows += [(i, "http://mirror/", f"<div>{story}</div>") for i in (7, 8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    assert got == {**dict(enumerate(texts)), 6: f"teaser\n{prose(4)}", 7: story, 8: story}
+
+
 def test_packing(spark):
     sizes = [(i, n) for i, n in enumerate([0, 1, 100, 8192, 20_000, 3000, 1024, None])]
     rows = packing.pack_documents(spark.createDataFrame(sizes, "doc_id long, n_words long"), block=4).collect()
