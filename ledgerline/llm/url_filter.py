@@ -1,12 +1,12 @@
 r"""URL filters: explicit host and path rules, then a learned tree of path
 templates.
 
-Per host, the path segments of all URLs form a tree.  Segments with digits and
-segments below a node with many different children become wildcards, and
-branches of one node whose share of good pages does not differ significantly are
-merged.  A template whose smoothed share of labelled good pages is low is
-rejected.  Everything is grouped to templates before any shuffle of single URLs,
-so a hot host costs a few rows.
+Per host, the path segments of the labelled URLs form a tree.  A branch whose share
+of good pages differs significantly from that of its node keeps its name, however
+many siblings it has; all others, such as numbers of single pages, are one wildcard.
+The tree goes as deep as labelled paths can still differ.  A template whose smoothed
+share of labelled good pages is low is rejected.  Only the names that the tree
+keeps are joined with single URLs, so a hot host needs no task of its own.
 """
 
 from __future__ import annotations
@@ -16,11 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.common import ascii_lower, saved, table
 
-#: Levels of the path that can tell templates apart; what lies below is one wildcard.
-LEVELS = 3
-#: A node with more different children than this has a variable segment below it.
-MAX_CHILDREN = 30
-#: Branches whose share of good pages is within so many standard errors are alike.
+#: Branches whose share of good pages is within about so many standard errors are alike.
 ALIKE = 2.0
 #: A template counts as if it had so many more labelled pages of its host's purity.
 SMOOTHING = 10.0
@@ -54,50 +50,74 @@ def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...],
     return found
 
 
-def path_segments(path: Column) -> Column:
-    """The first levels of a path, segments with a digit as wildcards; missing
-    levels are empty."""
-    parts = F.split(F.regexp_replace(path, "^/", ""), "/")
-    return F.transform(F.sequence(F.lit(0), F.lit(LEVELS - 1)), lambda i: F.when(
-        F.rlike(F.coalesce(F.get(parts, i), F.lit("")), F.lit("[0-9]")), F.lit("*"))
-        .otherwise(F.coalesce(F.get(parts, i), F.lit(""))))
+def add_level(urls: DataFrame, named: DataFrame, level: int) -> DataFrame:
+    """``urls`` (host, segments, template) with their templates one level longer:
+    by the segment's name if ``named`` (host, template, child) has it, else by a
+    wildcard."""
+    return (urls.withColumn("child", segment(level))
+            .join(named.withColumn("kept", F.lit(True)), ["host", "template", "child"], "left")
+            .withColumn("template", F.concat("template", F.lit("/"), F.when(F.col("kept"), F.col("child")).otherwise("*")))
+            .drop("child", "kept"))
 
 
-def template_purity(urls: DataFrame) -> DataFrame:
-    """The smoothed share of good pages of each template.
+def segment(level: int) -> Column:
+    """The path segment at a level; missing ones are empty."""
+    return F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
 
-    ``urls`` has host, segments (:func:`path_segments`) and good (1, 0 or null for
-    pages without a label).  Returns host, segments, template, purity, one row
-    for each different host and segments.
-    """
-    leaves = urls.groupBy("host", "segments").agg(
-        F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("ok"))
-    # Saved after each level, as the next one reads it several times.
+
+def surprise(count: Column, expected: Column) -> Column:
+    return F.when(count > 0, 2 * count * F.log(count / expected)).otherwise(0.0)
+
+
+def learn_names(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """The segments that keep their names, one table (host, template, child) for each
+    level, and ``leaves`` (host, segments, n labelled pages, ok good ones) with their
+    templates."""
+    names: list[DataFrame] = []
     leaves = saved(leaves.withColumn("template", F.lit("")), "url-templates")
-    for level in range(LEVELS):
-        child = F.get("segments", F.lit(level))
-        branches = (leaves.groupBy("host", "template", child.alias("child"))
-                    .agg(F.sum("n").alias("child_n"), F.sum("ok").alias("child_ok")))
-        nodes = branches.groupBy("host", "template").agg(
-            F.count("*").alias("children"), F.sum("child_n").alias("node_n"), F.sum("child_ok").alias("node_ok"))
+    while True:
+        level = len(names)
+        branches = saved(leaves.groupBy("host", "template", segment(level).alias("child")).agg(
+            F.sum("n").alias("n"), F.sum("ok").alias("ok"), F.max(F.size("segments")).alias("depth")), "url-branches")
         rate = (F.col("node_ok") + 1) / (F.col("node_n") + 2)
-        alike = (F.abs(F.col("child_ok") - rate * F.col("child_n"))
-                 <= ALIKE * F.sqrt(rate * (1 - rate) * F.col("child_n")))
-        named = branches.join(nodes, ["host", "template"]).select(
-            "host", "template", "child",
-            F.when((F.col("children") > MAX_CHILDREN) | alike, F.lit("*")).otherwise(F.col("child")).alias("name"))
-        leaves = saved(leaves.withColumn("child", child).join(named, ["host", "template", "child"])
-                       .withColumn("template", F.concat("template", F.lit("/"), "name")).drop("child", "name"),
-                       "url-templates")
-    templates = leaves.groupBy("host", "template").agg(F.sum("n").alias("t_n"), F.sum("ok").alias("t_ok"))
-    hosts = templates.groupBy("host").agg(F.sum("t_n").alias("h_n"), F.sum("t_ok").alias("h_ok"))
+        # A node is left alone if even a branch with all its good or all its bad pages would be alike.
+        nodes = saved(branches.groupBy("host", "template").agg(
+            F.count("*").alias("children"), F.sum("n").alias("node_n"), F.sum("ok").alias("node_ok"),
+            F.max("depth").alias("depth")).where(F.col("depth") > level).withColumn("rate", rate)
+            .where(F.greatest(-2 * F.col("node_ok") * F.log("rate"),
+                              -2 * (F.col("node_n") - F.col("node_ok")) * F.log(1 - F.col("rate"))) > ALIKE ** 2)
+            .select("host", "template", "children", "rate"), "url-nodes")
+        if nodes.isEmpty():
+            return names, leaves
+        # Likelihood ratio; among many branches, some are far off by chance.
+        differs = (surprise(F.col("ok"), F.col("rate") * F.col("n"))
+                   + surprise(F.col("n") - F.col("ok"), (1 - F.col("rate")) * F.col("n"))
+                   > ALIKE ** 2 + 2 * F.log("children"))
+        names.append(saved(branches.join(nodes, ["host", "template"]).where(differs)
+                           .select("host", "template", "child"), "url-names"))
+        leaves = saved(add_level(leaves, names[-1], level), "url-templates")
+
+
+def add_purity(urls: DataFrame, examples: DataFrame) -> DataFrame:
+    """``urls`` (host, segments) with template and purity, the smoothed share of good
+    pages among the ``examples`` (host, segments, good) of that template."""
+    names, leaves = learn_names(examples.where("good is not null").groupBy("host", "segments").agg(
+        F.count("good").alias("n"), F.sum("good").alias("ok")))
+    templates = saved(leaves.groupBy("host", "template").agg(F.sum("n").alias("t_n"), F.sum("ok").alias("t_ok")),
+                      "url-purity")
+    hosts = saved(templates.groupBy("host").agg(F.sum("t_n").alias("h_n"), F.sum("t_ok").alias("h_ok")), "url-hosts")
     total = hosts.agg(((F.coalesce(F.sum("h_ok"), F.lit(0)) + 1)
                        / (F.coalesce(F.sum("h_n"), F.lit(0)) + 1)).alias("overall"))
-    host_purity = (F.col("h_ok") + SMOOTHING * F.col("overall")) / (F.col("h_n") + SMOOTHING)
-    purity = (templates.join(hosts, "host").join(F.broadcast(total))
-              .select("host", "template",
-                      ((F.col("t_ok") + SMOOTHING * host_purity) / (F.col("t_n") + SMOOTHING)).alias("purity")))
-    return leaves.join(purity, ["host", "template"]).select("host", "segments", "template", "purity")
+    urls = urls.withColumn("template", F.lit(""))
+    for level, named in enumerate(names):
+        urls = add_level(urls, named, level)
+
+    def smoothed(ok: str, n: str, prior: Column) -> Column:
+        return (F.coalesce(ok, F.lit(0)) + SMOOTHING * prior) / (F.coalesce(n, F.lit(0)) + SMOOTHING)
+
+    return (urls.join(templates, ["host", "template"], "left").join(hosts, "host", "left").join(F.broadcast(total))
+            .withColumn("purity", smoothed("t_ok", "t_n", smoothed("h_ok", "h_n", F.col("overall"))))
+            .drop("t_ok", "t_n", "h_ok", "h_n", "overall"))
 
 
 def judge_urls(pages: DataFrame, examples: DataFrame | None = None,
@@ -112,18 +132,16 @@ def judge_urls(pages: DataFrame, examples: DataFrame | None = None,
     """
     def parts(df: DataFrame, *columns) -> DataFrame:
         return (df.select(*columns, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-                .withColumn("segments", path_segments(F.col("path"))))
+                .withColumn("segments", F.split(F.regexp_replace("path", "^/", ""), "/")))
 
-    judged = parts(pages, "page_id", "url")
-    known = parts(pages, F.lit(None).cast("int").alias("good"), "url")
-    if examples is not None:
-        known = known.unionByName(parts(examples, F.col("good").cast("int").alias("good"), "url"))
+    if examples is None:
+        examples = pages.select("url", F.lit(None).alias("good")).limit(0)
+    judged = add_purity(parts(pages, "page_id"), parts(examples, F.col("good").cast("int").alias("good")))
     rule = fitting_rule(F.col("host"), F.col("path"), rules, 1)
     by_rule = fitting_rule(F.col("host"), F.col("path"), rules, 0)
     by_template = F.when(F.col("purity") >= min_purity, F.lit("allow")).otherwise(F.lit("block"))
-    return (judged.join(template_purity(known), ["host", "segments"], "left")
-            .select("page_id", "host", "path", rule.alias("rule"),
-                    F.coalesce(by_rule, by_template).alias("verdict"), "template", "purity"))
+    return judged.select("page_id", "host", "path", rule.alias("rule"),
+                         F.coalesce(by_rule, by_template).alias("verdict"), "template", "purity")
 
 
 def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:

@@ -207,3 +207,17 @@ def test_urls(spark):
         (None, "allow"), (None, "allow"), (None, "block"), (None, "allow")]
     assert (got[1].host, got[1].path, got[6].host, got[6].path) == ("a.example.net", "/en/5", "", "")
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_bad_sections_are_found_anywhere(spark):
+    sections = [a + b for a in WORDS[:8] for b in WORDS[:5]]
+    seen = [(f"http://wide.com/{s}/{i}", int(s != sections[7])) for s in sections for i in range(100)]
+    seen += [(f"http://deep.com/a/b/{i % 7}/c/{s}/{i}", int(s == "news")) for s in ("spam", "news") for i in range(60)]
+    seen += [(f"http://digits.com/{s}/{i}", int(s == "mp3")) for s in ("casino777", "mp3") for i in range(60)]
+    urls = {f"http://wide.com/{sections[7]}/x": "block", f"http://wide.com/{sections[8]}/x": "allow",
+            "http://wide.com/new/x": "allow", "http://deep.com/a/b/9/c/news/x": "allow",
+            "http://digits.com/casino777/x": "block", "http://digits.com/mp3/x": "allow",
+            "http://deep.com/a/b/5/c/spam/x": "block"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_filter.judge_urls(pages, spark.createDataFrame(seen, "url string, good int")).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == list(urls.values())
