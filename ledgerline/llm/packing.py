@@ -2,7 +2,8 @@
 
 Documents are placed from the longest to the shortest into the open sequence
 with the least room left that still fits.  Where none fits, the sequence length
-with the least cost for each word that can still fill it is opened.  At the end each
+with the least cost for each word that the remaining pieces can really fill in it is
+opened: three texts of 600 words fill 2048 better than one fills 1024.  At the end each
 sequence shrinks to the shortest permitted length that holds its contents.
 Documents longer than every sequence are cut into pieces; nothing is dropped.
 
@@ -12,7 +13,8 @@ one badly filled sequence is left for each block.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,25 +41,40 @@ def cost(length: int) -> float:
     return OVERHEAD + length * (1 + length / ATTENTION)
 
 
+def fillable(room: int, sizes: list[int], counts: Counter[int]) -> int:
+    """How many words of the remaining pieces fit into ``room``, the longest taken
+    first.  ``sizes`` are their different lengths in rising order."""
+    used, at = 0, len(sizes)
+    while at := min(at, bisect_right(sizes, room - used)):
+        at -= 1
+        if not sizes[at]:
+            break
+        used += sizes[at] * min(counts[sizes[at]], (room - used) // sizes[at])
+    return used
+
+
 def pack(pieces: list[Piece], lengths: tuple[int, ...] = LENGTHS) -> list[tuple[int, int, list[Piece]]]:
     """Sequences as (length, used, pieces).  No piece is longer than the longest
     permitted length; pieces without words take no room."""
     lengths = tuple(sorted(lengths))
-    left = sum(p[0] for p in pieces)
+    counts = Counter(p[0] for p in pieces)
+    sizes = sorted(counts)
     rooms: list[tuple[int, int]] = []
     bins: list[tuple[int, list[Piece]]] = []
     for piece in sorted(pieces, key=lambda p: -p[0]):
         size = piece[0]
+        counts[size] -= 1
         at = bisect_left(rooms, (size, -1))
         if at < len(rooms):
             room, number = rooms.pop(at)
         else:
-            room = min((n for n in lengths if n >= size), key=lambda n: cost(n) / max(1, min(n, left)))
+            while sizes[-1] > size:
+                sizes.pop()
+            room = min((n for n in lengths if n >= size), key=lambda n: cost(n) / max(1, fillable(n - size, sizes, counts) + size))
             number = len(bins)
             bins.append((room, []))
         bins[number][1].append(piece)
         insort(rooms, (room - size, number))
-        left -= size
     out = []
     for _, held in bins:
         used = sum(p[0] for p in held)

@@ -170,6 +170,13 @@ def test_packing(spark):
     assert all(r.used == sum(r.sizes) <= r.length and r.length in packing.LENGTHS for r in rows)
 
 
+@pytest.mark.parametrize("size, fill", [(600, 0.87), (1100, 0.8)])
+def test_packing_fills_sequences_with_texts_of_one_length(size, fill):
+    packed = packing.pack([(size, i, 0) for i in range(3000)])
+    assert sum(len(held) for _, _, held in packed) == 3000
+    assert sum(used for _, used, _ in packed) >= fill * sum(length for length, _, _ in packed)
+
+
 @pytest.mark.parametrize("block", [1000, 7])
 def test_near_duplicates_equal_all_pairs(spark, block):
     rng, texts = random.Random(3), []
