@@ -25,7 +25,7 @@ MAX_REPEATED = 50
 SYMBOLS = b"#*$%&|<>"
 #: Least share of words in content lines.
 MIN_CONTENT = 0.5
-#: Most labelled documents, and most lines in each, that the field is trained on.
+#: Most labelled documents that the field is trained on, and most lines of a run of them.
 TRAINING_ROWS = 1_500
 TRAINING_LINES = 60
 
@@ -177,7 +177,7 @@ def _climb(field: LineField, x, real, states, weight, steps: int) -> None:
 
 def train_field(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> LineField:
     """Train on at most ``max_rows`` documents that ``labels`` covers, chosen by a
-    hash of doc_id, with at most :data:`TRAINING_LINES` lines each."""
+    hash of doc_id.  Longer ones are cut into runs of :data:`TRAINING_LINES` lines."""
     ready_for_python(docs.sparkSession)
     chosen = (labels.where("doc_id is not null and quality is not null")
               .groupBy("doc_id").agg((F.avg("quality") >= 0.5).alias("good"))
@@ -185,16 +185,17 @@ def train_field(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROW
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch.column("text").to_pylist():
+            rows, labels = [], []
+            for text, good in zip(batch.column("text").to_pylist(), batch.column("good").to_pylist()):
                 _, lines, words = base_counts(text)
-                rows.append(np.array([line_features(*x) for x in zip(lines, words)], "f4").tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column("good")], ["x", "good"])
-
-    sample = (docs.join(F.broadcast(chosen), "doc_id").where("text is not null").select("text", "good")
-              .where(F.size(F.split("text", "\n")) <= TRAINING_LINES))
-    rows = sorted((bytes(r["x"]), r["good"]) for r in sample.mapInArrow(features, "x binary, good boolean").collect()
-                  if r["x"])
+                seen = [line_features(*x) for x in zip(lines, words)]
+                for start in range(0, len(seen), TRAINING_LINES):
+                    rows.append(np.array(seen[start:start + TRAINING_LINES], "f4").tobytes())
+                    labels.append(good)
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(labels, pa.bool_())], ["x", "good"])
+
+    sample = docs.join(F.broadcast(chosen), "doc_id").where("text is not null").select("text", "good")
+    rows = sorted((bytes(r["x"]), r["good"]) for r in sample.mapInArrow(features, "x binary, good boolean").collect())
     return fit_field([np.frombuffer(x, "f4").reshape(-1, FEATURES) for x, _ in rows],
                      np.array([good for _, good in rows], bool))
 

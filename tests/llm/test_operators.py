@@ -92,6 +92,14 @@ def test_rules(spark, docs, labels):
     assert quality_rules.judge_documents(docs.limit(0), field).count() == 0
 
 
+def test_rules_learn_from_long_texts(spark):
+    texts = ["\n".join(prose(100 * i + k, 8) if i < 10 else f"### ${i} | %{k} &&" for k in range(90)) for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    field = quality_rules.train_field(docs, docs.selectExpr("doc_id", "int(doc_id < 10) as quality"))
+    shares = [field.content_share(*quality_rules.base_counts(text)[1:]) for text in texts]
+    assert min(shares[:10]) > 0.5 > max(shares[10:])
+
+
 def test_stages_keep_all_columns(spark, docs, labels, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     labels.write.parquet(str(tmp_path / "labels.parquet"))
