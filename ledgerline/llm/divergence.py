@@ -208,7 +208,10 @@ def audit_sources(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_TERM
         "lang", F.map_from_entries(F.transform("s", lambda s: F.struct(s.source, s.place))).alias("place_of"),
         F.transform(F.concat(F.transform("s", lambda s: s.n), F.array(F.aggregate("s", F.lit(0).cast("long"), lambda a, s: a + s.n))),
                     lambda n: n + SMOOTHING * F.col("terms")).alias("totals"))
-    ready = kept.join(totals, "lang").select(
+    # Languages differ in size, so each one's terms are dealt over all tasks.
+    copies = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ready = kept.withColumn("copy", F.pmod(F.xxhash64("term"), F.lit(copies)).cast("int")).join(
+        totals.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))), ["lang", "copy"]).select(
         "lang", "term", "totals", F.transform("found", lambda f: F.col("place_of")[f.source]).alias("places"),
         F.transform("found", lambda f: f.n).alias("counts"))
     compared = saved(compare(ready, top), "compared")
