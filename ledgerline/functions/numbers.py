@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 LENIENT_DECIMAL = "DECIMAL(38,18)"
 
 
+#: A number as text, however large.
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def lenient_decimal(text: Column) -> Column:
     """The decimal value of ``text`` (a JSON number or numeric text), else NULL."""
     return F.trim(text).try_cast(LENIENT_DECIMAL)
@@ -23,9 +27,10 @@ def lenient_decimal(text: Column) -> Column:
 
 def is_bad_number(text: Column) -> Column:
     """True when a value is present but is neither a number nor numeric text."""
-    return text.isNotNull() & lenient_decimal(text).isNull()
+    return text.isNotNull() & ~text.rlike(_NUMBER)
 
 
 def truncated_long(text: Column) -> Column:
-    """Whole number truncated toward zero; absent or null gives 0."""
-    return F.coalesce(lenient_decimal(text).cast("bigint"), F.lit(0).cast("bigint"))
+    """Whole number truncated toward zero; absent or null gives 0, and a number
+    that 64 bits can't hold gives NULL."""
+    return F.when(text.isNull(), F.lit(0).cast("bigint")).otherwise(lenient_decimal(text).try_cast("bigint"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.numbers import is_bad_number, lenient_decimal, truncated_long
+from ledgerline.functions.numbers import is_bad_number, truncated_long
 
 RECORD_KEY = ["topic", "topic_partition", "msg_offset"]
 
@@ -24,17 +24,18 @@ ITEMS_KEY = "detal"
 
 # Every field is read as text: a JSON number or any other JSON value parsed
 # into a string column keeps its text, so counts like 3, "3" and 2.0 all
-# survive for the lenient numeric read below, and an array stays JSON text.
+# survive for the lenient numeric read below.  The items are an array of such
+# texts, NULL for anything but a JSON array.
 _ORDER_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()),
     T.StructField("price", T.StringType()),
-    T.StructField(ITEMS_KEY, T.StringType()),
+    T.StructField(ITEMS_KEY, T.ArrayType(T.StringType())),
 ])
-_ITEM_SCHEMA = T.ArrayType(T.StructType([
+_ITEM_SCHEMA = T.StructType([
     T.StructField("goodsCount", T.StringType()),
     T.StructField("goodsPrice", T.StringType()),
     T.StructField("goodsType", T.StringType()),
-]))
+])
 
 REJECT_BAD_JSON = "bad_json"
 REJECT_NO_ITEMS = "no_items"
@@ -47,8 +48,10 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 
 
 def _is_json_object(payload: Column) -> Column:
-    # json_object_keys is NULL for invalid JSON and for non-object values.
-    return F.json_object_keys(payload).isNotNull()
+    # Spark's JSON functions stop at the end of the first value.  As the first of two array
+    # elements, text with anything after the object no longer gives two.
+    return F.coalesce(payload.rlike(r"^\s*\{") & (F.json_array_length(
+        F.concat(F.lit("["), payload, F.lit(",0]"))) == 2), F.lit(False))
 
 
 def parse_orders(messages: DataFrame) -> DataFrame:
@@ -59,15 +62,13 @@ def parse_orders(messages: DataFrame) -> DataFrame:
     """
     parsed = messages.withColumn("_is_obj", _is_json_object(F.col("payload"))).withColumn(
         "order", F.from_json("payload", _ORDER_SCHEMA))
-    items_text = F.col(f"order.{ITEMS_KEY}")
-    has_array = items_text.isNotNull() & F.ltrim(items_text).startswith("[")
     parsed = parsed.withColumn(
-        "items", F.when(has_array, F.from_json(items_text, _ITEM_SCHEMA)))
+        "items", F.transform(f"order.{ITEMS_KEY}", lambda it: F.from_json(it, _ITEM_SCHEMA)))
     bad_number = F.exists(
         F.col("items"),
         lambda it: is_bad_number(it["goodsCount"]) | is_bad_number(it["goodsPrice"]))
     reason = (F.when(~F.col("_is_obj"), F.lit(REJECT_BAD_JSON))
-              .when(~has_array | F.col("items").isNull(), F.lit(REJECT_NO_ITEMS))
+              .when(F.col("items").isNull(), F.lit(REJECT_NO_ITEMS))
               .when(bad_number, F.lit(REJECT_BAD_NUMBER)))
     return parsed.withColumn("reason", reason).drop("_is_obj")
 
@@ -76,7 +77,8 @@ def explode_order_items(messages: DataFrame, dedupe: bool = True, carry: Sequenc
     """One row per entry of a readable order's item array.
 
     Counts and prices are whole numbers truncated toward zero (absent or null
-    is 0); the category is the text as given.  An empty array gives no rows.
+    is 0, a number beyond 64 bits is NULL); the category is the text as given.
+    An entry that is not an object has none of them.  An empty array gives no rows.
     Columns named in ``carry`` (such as the record time) are kept at the end.
     """
     src = distinct_records(messages) if dedupe else messages
@@ -120,7 +122,8 @@ def clean_order_lines(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     Returns ``topic, topic_partition, msg_offset, payload, line, reason``:
     ``line`` is set for readable records; ``reason`` is ``bad_json`` or
     ``bad_price`` for the others.  A missing order id prints as ``null``;
-    the price is truncated toward zero and 0 when absent.
+    the price is truncated toward zero and 0 when absent; beyond 64 bits it
+    stays as given.
     """
     src = distinct_records(messages) if dedupe else messages
     parsed = src.withColumn("_is_obj", _is_json_object(F.col("payload"))).withColumn(
@@ -129,7 +132,7 @@ def clean_order_lines(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     reason = (F.when(~F.col("_is_obj"), F.lit(REJECT_BAD_JSON))
               .when(is_bad_number(price), F.lit("bad_price")))
     line = F.concat(F.coalesce(F.col("order.order_id"), F.lit("null")), F.lit(","),
-                    F.coalesce(lenient_decimal(price).cast("bigint"), F.lit(0)).cast("string"))
+                    F.coalesce(truncated_long(price).cast("string"), F.trim(price)))
     return (parsed.withColumn("reason", reason)
             .withColumn("line", F.when(F.col("reason").isNull(), line))
             .select(*RECORD_KEY, "payload", "line", "reason"))

@@ -78,8 +78,8 @@ def term_stats(postings: DataFrame) -> DataFrame:
 
 
 def field_stats(lengths: DataFrame) -> DataFrame:
-    """Per field: number of articles and mean field length."""
-    return lengths.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
+    """Per field: number of articles that have a token in it, and their mean length."""
+    return lengths.where(F.col("dl") > 0).groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
 
 
 def query_terms(queries: DataFrame, text_col: str = "search_key") -> DataFrame:
@@ -249,19 +249,15 @@ def highlight(text: Column, terms: Column) -> Column:
     """Wrap each token of ``text`` whose lower-cased form is in ``terms`` (an
     array of query tokens) in the highlight tags; other text is unchanged.
 
-    Han tokens are single characters and match anywhere; other tokens must
-    be whole runs of letters and digits.  Matching ignores case the way the
-    tokenizer lower-cases.
+    Each piece is the text before a token with the token itself; a last piece
+    holds what follows the last token.
     """
-    han = F.filter(terms, lambda t: t.rlike(r"^\p{IsHan}$"))
-    words = F.filter(terms, lambda t: ~t.rlike(r"^\p{IsHan}$"))
-    quoted = lambda arr: F.array_join(F.transform(arr, lambda t: F.concat(F.lit("\\Q"), t, F.lit("\\E"))), "|")
-    boundary_l = r"(?<![\p{L}\p{N}&&[^\p{IsHan}]])"
-    boundary_r = r"(?![\p{L}\p{N}&&[^\p{IsHan}]])"
-    word_alt = F.when(F.size(words) > 0, F.concat(F.lit(boundary_l + "(?:"), quoted(words),
-                                                  F.lit(")" + boundary_r)))
-    han_alt = F.when(F.size(han) > 0, F.concat(F.lit("(?:"), quoted(han), F.lit(")")))
-    alts = F.concat_ws("|", word_alt, han_alt)
-    pattern = F.concat(F.lit("(?iu)"), alts)
-    wrapped = F.regexp_replace(text, pattern, F.lit(HIGHLIGHT_PRE + "$0" + HIGHLIGHT_POST))
-    return F.when(F.coalesce(F.size(terms), F.lit(0)) > 0, wrapped).otherwise(text)
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s)(.*?)({TOKEN_PATTERN}|\\z)"), 0)
+
+    def wrap(piece: Column) -> Column:
+        token = F.regexp_extract(piece, f"({TOKEN_PATTERN})\\z", 1)
+        before = F.substring(piece, F.lit(1), F.length(piece) - F.length(token))
+        return F.when((token != "") & F.array_contains(terms, F.lower(token)),
+                      F.concat(before, F.lit(HIGHLIGHT_PRE), token, F.lit(HIGHLIGHT_POST))).otherwise(piece)
+
+    return F.when(F.coalesce(F.size(terms), F.lit(0)) > 0, F.array_join(F.transform(pieces, wrap), "")).otherwise(text)

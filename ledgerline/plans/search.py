@@ -57,7 +57,7 @@ class ArticleIndex:
 
 #: Version of the index layout; part of the index folder name so a change
 #: of layout never reuses an old index.
-INDEX_VERSION = "v5"
+INDEX_VERSION = "v6"
 
 
 def write_index(articles: DataFrame, root: str) -> None:
@@ -467,7 +467,7 @@ post AS (SELECT field, term, id, count(*) AS tf, list(pos ORDER BY pos) AS posit
 flen AS (
     SELECT f.id, f.field, count(t.term) AS dl FROM ftext f LEFT JOIN tok t USING (id, field) GROUP BY ALL
 ),
-stats AS (SELECT field, count(*) AS n, avg(dl) AS avgdl FROM flen GROUP BY field),
+stats AS (SELECT field, count(*) AS n, avg(dl) AS avgdl FROM flen WHERE dl > 0 GROUP BY field),
 dft AS (SELECT field, term, count(*) AS df FROM post GROUP BY ALL),
 blank_q AS (
     SELECT query_id FROM search_requests

@@ -90,3 +90,35 @@ def test_wildcards_anywhere_in_the_key(spark):
     assert {k: sorted(v) for k, v in found.items()} == {
         0: ["1", "4"], 1: ["1", "2"], 2: ["1"], 3: ["1", "2", "3", "4", "5"], 5: ["1", "2", "4"],
         6: ["1", "4"], 7: ["5"], 9: ["1", "4"]}
+
+
+def test_scores_leave_out_articles_with_an_empty_field(spark):
+    """Two titles of 1 and 3 tokens and one without any: N = 2 and a mean length of 2."""
+    from math import log
+
+    from ledgerline.operators import search
+    docs = spark.createDataFrame([("1", "spark"), ("2", "a spark b"), ("3", "!!!")], "id string, title string")
+    postings = search.build_postings(search.tokenize(docs, ["title"]))
+    lengths = search.field_lengths(docs, postings, ["title"])
+    stats = search.field_stats(lengths)
+    assert [tuple(r) for r in stats.collect()] == [("title", 2, 2.0)]
+    terms = spark.createDataFrame([(1, "a")], "query_id long, term string")
+    scored = search.field_scores(terms, search.scoring_postings(postings, lengths, search.term_stats(postings)), stats)
+    expected = log(1 + 1.5 / 1.5) * 2.2 / (1 + 1.2 * (0.25 + 0.75 * 3 / 2))
+    assert [(r.id, round(r.score, 9)) for r in scored.collect()] == [("2", round(expected, 9))]
+
+
+def test_highlight_marks_equal_tokens_only(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.operators import search
+    rows = spark.createDataFrame([
+        ("kız KIZ kiz, kizz\n-kiz", ["kiz"]), ("数据数", ["数"]), ("a\\E.b $1", ["e", "1"]), ("x", None), ("none", ["x"]),
+        ("", ["x"]), (None, ["x"])], "text string, terms array<string>")
+    got = [r[0] for r in rows.select(search.highlight(F.col("text"), F.col("terms"))).collect()]
+
+    def red(token):
+        return PRE + token + POST
+
+    assert got == [f"kız {red('KIZ')} {red('kiz')}, kizz\n-{red('kiz')}", f"{red('数')}据{red('数')}",
+                   f"a\\{red('E')}.b ${red('1')}", "x", "none", "", None]
