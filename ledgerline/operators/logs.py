@@ -69,14 +69,14 @@ def format_fields(fmt: str) -> Column:
 CHUNK_LINES = 50_000
 
 
-def merge_multiline(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Reassemble events per ``(host, file)`` in ``line_no`` order.
+def event_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """The events of each ``(host, file)`` in ``line_no`` order with their lines.
 
     Rows equal in host, file, line_no and message are one line.  A line
     matching :data:`EVENT_START` starts an event; every other line joins the
     event before it; lines before a file's first start line form one event.
-    Returns ``host, file, start_line, n_lines, message`` (lines joined by a
-    newline).
+    Returns ``host, file, start_line`` and ``lines``, an array of
+    ``(line_no, message)``.
 
     No task holds a whole file: copies are collapsed by a partial
     aggregation; each line finds the last start line at or before it within
@@ -98,12 +98,21 @@ def merge_multiline(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFra
     # Lines before the file's first start line share the event key -1.
     event = F.coalesce(F.col("_in_chunk"), F.col("_carry"), F.lit(-1))
     keyed = numbered.join(carry, chunk).withColumn("_event", event)
-    grouped = keyed.groupBy(*LINE_KEY, "_event").agg(
+    return keyed.groupBy(*LINE_KEY, "_event").agg(
         F.min("line_no").alias("start_line"),
-        F.count(F.lit(1)).cast("int").alias("n_lines"),
-        F.sort_array(F.collect_list(F.struct("line_no", "message"))).alias("_lines"))
-    return grouped.select(*LINE_KEY, "start_line", "n_lines",
-                          F.array_join(F.transform("_lines", lambda x: x["message"]), "\n").alias("message"))
+        F.sort_array(F.collect_list(F.struct("line_no", "message"))).alias("lines")).drop("_event")
+
+
+def joined_events(events: DataFrame) -> DataFrame:
+    """Events of :func:`event_lines` as ``host, file, start_line, n_lines,
+    message`` (lines joined by a newline)."""
+    return events.select(*LINE_KEY, "start_line", F.size("lines").alias("n_lines"),
+                         F.array_join(F.col("lines.message"), "\n").alias("message"))
+
+
+def merge_multiline(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Reassemble the events of each file: ``host, file, start_line, n_lines, message``."""
+    return joined_events(event_lines(lines, chunk_lines))
 
 
 #: An event's first line: written day, rest of the time, then the level word.

@@ -1,4 +1,4 @@
-"""File-system metadata helpers (listings only; no data is read)."""
+"""File-system metadata helpers (no data is read)."""
 
 from __future__ import annotations
 
@@ -12,6 +12,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; callers pass only what they wrote themselves."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
     """Values of ``column`` for the ``column=value`` folders under ``root``,
     from a listing of the file system Spark is configured for."""

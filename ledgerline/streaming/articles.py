@@ -2,8 +2,8 @@
 
 The ingest job unpacks landed API responses (error responses are listed and
 skipped), validates the articles (rejects are stored with a reason), stores
-each accepted article as five cells of family ``info`` and indexes every
-queued id whose article is stored whole.
+each accepted article as five cells of family ``info``, queues the pushed ids whose
+article is stored whole and indexes them.
 
 Indexing drains the queue as a stream: each micro-batch looks its ids up in
 the article store, writes their postings and field lengths under the batch
@@ -25,7 +25,7 @@ from ledgerline.operators import search as S
 from ledgerline.operators.dataflow import ranked_sort
 from ledgerline.plans.search import _ACCEPTED_CTE, _INDEX_CTE
 from ledgerline.session import run_folder
-from ledgerline.sources.tables import read_table, stream_table
+from ledgerline.sources.tables import SCHEMAS, read_table, stream_table
 from ledgerline.streaming import runner as R
 
 #: Family of the article cells.
@@ -61,11 +61,12 @@ def write_sorted_store(df: DataFrame, path: str, key: str) -> None:
     df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
 
 
-def current_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the latest batch that wrote each id (older ones are replaced)."""
-    df = spark.read.parquet(folder)
-    latest = df.groupBy("id").agg(F.max("batch_id").alias("batch_id"))
-    return df.join(latest, ["id", "batch_id"]).drop("batch_id")
+def current_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Rows of the index table ``name`` from the latest batch that indexed each id.
+
+    ``lengths`` has rows for every indexed id, also for one that has no token left."""
+    latest = spark.read.parquet(f"{root}/lengths").groupBy("id").agg(F.max("batch_id").alias("batch_id"))
+    return spark.read.parquet(f"{root}/{name}").join(latest, ["id", "batch_id"], "left_semi").drop("batch_id")
 
 
 def index_queue_job(spark: SparkSession, queue: DataFrame, records: DataFrame, root: str) -> None:
@@ -91,12 +92,12 @@ def index_queue_job(spark: SparkSession, queue: DataFrame, records: DataFrame, r
 
     R.run(queue.select("push_seq", "article_id"), f"{root}/checkpoint", foreach_batch=index_batch)
     # Once per run, so that the work does not grow with the number of batches.
-    S.field_stats(current_rows(spark, f"{root}/lengths")).write.mode("overwrite").parquet(f"{root}/stats")
+    S.field_stats(current_rows(spark, root, "lengths")).write.mode("overwrite").parquet(f"{root}/stats")
 
 
 def indexed_postings(spark: SparkSession, root: str) -> DataFrame:
     """The current postings of the index."""
-    return current_rows(spark, f"{root}/postings").select("field", "term", "id", "tf", "positions")
+    return current_rows(spark, root, "postings").select("field", "term", "id", "tf", "positions")
 
 
 def index_queued_articles_job(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -111,6 +112,21 @@ def index_queued_articles_job(spark: SparkSession, data_dir: str, root: str | No
     return indexed_postings(spark, f"{root}/index")
 
 
+def queue_stored(pushes: DataFrame, records: DataFrame, root: str) -> DataFrame:
+    """Queue the ids of ``pushes`` (a stream of ``index_queue`` rows) whose article is among the
+    stored ``records``; returns the queue as a stream.  Others go to ``root/not_queued``."""
+    spark = pushes.sparkSession
+    stored = records.select(F.col("id").alias("article_id"))
+
+    def queue(batch: DataFrame, batch_id: int) -> None:
+        for name, how in (("queue", "left_semi"), ("not_queued", "left_anti")):
+            batch.join(stored, "article_id", how).select(*batch.columns).write.mode("overwrite").parquet(
+                f"{root}/{name}/batch_id={batch_id}")
+
+    R.run(pushes, f"{root}/queue-checkpoint", foreach_batch=queue)
+    return spark.readStream.schema(SCHEMAS["index_queue"]).parquet(f"{root}/queue")
+
+
 def article_ingest_job(spark: SparkSession, data_dir: str, root: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The whole ingest: responses -> validated articles -> cells -> queued
@@ -123,9 +139,9 @@ def article_ingest_job(spark: SparkSession, data_dir: str, root: str | None = No
     write_sorted_store(C.rows_to_cells(accepted, "id", ARTICLE_FAMILY, A.STORED_FIELDS),
                        f"{root}/cells", "row_key")
     records = records_from_cells(spark.read.parquet(f"{root}/cells"))
-    queue = stream_table(spark, data_dir, "index_queue", max_files_per_trigger)
-    index_queue_job(spark, queue, records, f"{root}/index")
-    return current_rows(spark, f"{root}/index/documents")
+    pushes = stream_table(spark, data_dir, "index_queue", max_files_per_trigger)
+    index_queue_job(spark, queue_stored(pushes, records, root), records, f"{root}/index")
+    return current_rows(spark, f"{root}/index", "documents")
 
 
 def queue_stored_articles_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -2,13 +2,12 @@
 
 The topic is read as a stream of records ``(topic, topic_partition,
 msg_offset, payload, produced_at, ...)``.  A record repeated at the same
-offset counts once, however late the repeat or the record arrives: the offsets
-seen stay in the query's state.  A redelivery at another offset is a new record.
+offset counts once, however late the repeat or the record arrives: the query's
+state holds the ranges of offsets seen (:mod:`ledgerline.streaming.seen`).  A
+redelivery at another offset is a new record.
 
-Results that are running totals (GMV, category units, the ranking) are
-complete-mode aggregations whose state lives in the checkpoint; each
-micro-batch stores the whole current value under its batch id, so a retried
-or restarted batch rewrites the same folder and nothing is counted twice.
+Running totals (GMV, category units, the ranking) are stored whole by each
+micro-batch, which adds its own items to what the batch before it stored.
 Windowed results run in update mode with a watermark and are stored per
 batch; the latest row per window and key is the answer.
 
@@ -35,12 +34,15 @@ from ledgerline.operators import orders as O
 from ledgerline.plans.orders import (_PARSED_ORDERS_CTE, CATEGORY_SALES_SQL, CLEAN_ORDER_MESSAGES_SQL,
                                        ITEM_AMOUNTS_SQL)
 from ledgerline.session import run_folder, to_uri
-from ledgerline.sources.files import partition_values, qualified
+from ledgerline.sources.files import qualified
 from ledgerline.sources.tables import stream_table
 from ledgerline.streaming import runner as R
+from ledgerline.streaming.seen import first_of_each
 
 #: How long the state of windows of arrival time is kept; rows can't be late there.
 ARRIVAL_DELAY = "1 day"
+#: How much later than newer records a record may come and still count in its window.
+RECORD_DELAY = "2 days"
 
 TOP_N = 10
 CATEGORY_WINDOW = "1 second"
@@ -64,16 +66,10 @@ def file_records(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     return stream_table(spark, data_dir, "order_messages", max_files_per_trigger)
 
 
-def distinct_records(records: DataFrame, delay: str | None = None) -> DataFrame:
-    """Records with repeats at the same offset removed.
-
-    By default every offset seen is kept in the state store, so no record is
-    lost.  With ``delay`` offsets are forgotten once the landing time has moved on
-    by that much, and records that land later than that are dropped.
-    """
-    if delay is None:
-        return O.distinct_records(records)
-    return records.withWatermark("received_at", delay).dropDuplicates([*O.RECORD_KEY, "received_at"])
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Records without repeats at the same offset, whenever they come.  The
+    message key, which order records don't have, is left out."""
+    return first_of_each(records.drop("msg_key"), ["topic", "topic_partition"], "msg_offset")
 
 
 def topic_sink_rows(values: DataFrame) -> DataFrame:
@@ -159,9 +155,12 @@ def order_etl_job(spark: SparkSession, data_dir: str, root: str | None = None,
 
 def keep_gmv(records: DataFrame, root: str, **trigger) -> StreamingQuery:
     """Keep the all-time GMV as one stored value, updated as batches arrive."""
-    total = item_amounts(distinct_records(records)).agg(F.sum("amount").alias("gmv"))
-    return R.run(total, f"{root}/checkpoint", output_mode="complete",
-                 foreach_batch=R.batch_folder_writer(f"{root}/gmv"), **trigger)
+    gmv = R.Snapshots(records.sparkSession, f"{root}/gmv")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        gmv.add(item_amounts(batch).select(F.col("amount").alias("gmv")), batch_id, [])
+
+    return R.run(distinct_records(records), f"{root}/checkpoint", foreach_batch=store, **trigger)
 
 
 def running_gmv_job(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -184,11 +183,14 @@ def rank_categories(totals: DataFrame, n: int) -> DataFrame:
 
 def keep_ranking(records: DataFrame, root: str, n: int = TOP_N, **trigger) -> StreamingQuery:
     """Keep the ranking of the ``n`` best-selling categories by units current."""
-    items = item_amounts(distinct_records(records))
-    units = items.where(F.col("goods_type").isNotNull()).groupBy("goods_type").agg(
-        F.sum("goods_count").alias("units"))
-    return R.run(units, f"{root}/checkpoint", output_mode="complete",
-                 foreach_batch=R.batch_folder_writer(f"{root}/ranking", lambda b: rank_categories(b, n)), **trigger)
+    spark = records.sparkSession
+    units, ranking = R.Snapshots(spark, f"{root}/units"), R.Snapshots(spark, f"{root}/ranking")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        sold = item_amounts(batch).select("goods_type", F.col("goods_count").alias("units"))
+        ranking.store(rank_categories(units.add(sold, batch_id, ["goods_type"]), n), batch_id)
+
+    return R.run(distinct_records(records), f"{root}/checkpoint", foreach_batch=store, **trigger)
 
 
 def top_categories_job(spark: SparkSession, data_dir: str, n: int = TOP_N, root: str | None = None,
@@ -208,14 +210,19 @@ def _window_units(items: DataFrame, time_col: str, size: str) -> DataFrame:
 
 
 def category_window_job(spark: SparkSession, data_dir: str, size: str = CATEGORY_WINDOW,
-                        root: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Units per category per tumbling window of record time; late records
-    count in their own window, however late."""
+                        root: str | None = None, max_files_per_trigger: int | None = None,
+                        delay: str = RECORD_DELAY, drop_late: bool = False) -> DataFrame:
+    """Units per category per tumbling window of record time.
+
+    Late records count in their own window.  State older than the newest record time less
+    ``delay`` is given up; if records come later than that, the run fails, unless
+    ``drop_late`` allows it to leave them out."""
     root = _folder(spark, "category-window", root)
-    records = distinct_records(file_records(spark, data_dir, max_files_per_trigger))
+    # Copies of a record have its time, so one watermark bounds both states.
+    records = (file_records(spark, data_dir, max_files_per_trigger).withWatermark("produced_at", delay)
+               .dropDuplicates([*O.RECORD_KEY, "produced_at"]))
     windows = _window_units(item_amounts(records), "produced_at", size)
-    R.run(windows, f"{root}/checkpoint", output_mode="update",
+    R.run(windows, f"{root}/checkpoint", output_mode="update", drop_late=drop_late,
           foreach_batch=R.batch_folder_writer(f"{root}/windows"))
     return R.latest_per_key(R.read_batches(spark, f"{root}/windows"), ["window_start", "goods_type"])
 
@@ -249,24 +256,17 @@ def keep_order_totals(records: DataFrame, root: str, n: int = TOP_N, **trigger)
     running state is a few rows per category.
     """
     spark = records.sparkSession
+    categories, gmv, ranking = (R.Snapshots(spark, f"{root}/{name}") for name in ("categories", "gmv", "ranking"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             O.order_rejects(batch, dedupe=False).write.mode("overwrite").parquet(
                 f"{root}/rejects/batch_id={batch_id}")
-            delta = O.category_totals(item_amounts(batch))
-            previous = [b for b in map(int, partition_values(spark, f"{root}/categories", "batch_id"))
-                        if b < batch_id]
-            if previous:
-                before = spark.read.parquet(f"{root}/categories/batch_id={max(previous)}")
-                delta = before.unionByName(delta).groupBy("goods_type").agg(
-                    F.sum("units").alias("units"), F.sum("amount").alias("amount"))
-            delta.write.mode("overwrite").parquet(f"{root}/categories/batch_id={batch_id}")
-            totals = spark.read.parquet(f"{root}/categories/batch_id={batch_id}")
-            totals.agg(F.sum("amount").alias("gmv")).write.mode("overwrite").parquet(
-                f"{root}/gmv/batch_id={batch_id}")
-            rank_categories(totals, n).write.mode("overwrite").parquet(f"{root}/ranking/batch_id={batch_id}")
+            totals = categories.add(item_amounts(batch).select(
+                "goods_type", F.col("goods_count").alias("units"), "amount"), batch_id, ["goods_type"])
+            gmv.store(totals.agg(F.sum("amount").alias("gmv")), batch_id)
+            ranking.store(rank_categories(totals, n), batch_id)
         finally:
             batch.unpersist()
 
@@ -336,9 +336,6 @@ def foreach_write_job(spark: SparkSession, data_dir: str, root: str | None = Non
 
 # --- the shopping day's board -----------------------------------------------------
 
-_DAY_TOTALS = "day DATE, goods_type STRING, units BIGINT, amount BIGINT"
-
-
 def day_board(totals: DataFrame, n: int = TOP_N) -> DataFrame:
     """Per day: rank 0 with the units and money of all items, then the ``n``
     categories with most units (ties: category descending by bytes).
@@ -362,23 +359,16 @@ def keep_day_board(records: DataFrame, root: str, n: int = TOP_N, **trigger) ->
     with ``available_now=False`` the job runs until it is stopped.
     """
     spark = records.sparkSession
+    days, board = R.Snapshots(spark, f"{root}/totals"), R.Snapshots(spark, f"{root}/board")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             O.order_rejects(batch, dedupe=False).write.mode("overwrite").parquet(
                 f"{root}/rejects/batch_id={batch_id}")
-            totals = item_amounts(batch).select(
+            sold = item_amounts(batch).select(
                 F.to_date("produced_at").alias("day"), "goods_type", F.col("goods_count").alias("units"), "amount")
-            earlier = [b for b in map(int, partition_values(spark, f"{root}/totals", "batch_id")) if b < batch_id]
-            if earlier:
-                totals = totals.unionByName(
-                    spark.read.schema(_DAY_TOTALS).parquet(f"{root}/totals/batch_id={max(earlier)}"))
-            totals.groupBy("day", "goods_type").agg(
-                F.sum("units").alias("units"), F.sum("amount").alias("amount")).write.mode("overwrite").parquet(
-                f"{root}/totals/batch_id={batch_id}")
-            stored = spark.read.schema(_DAY_TOTALS).parquet(f"{root}/totals/batch_id={batch_id}")
-            day_board(stored, n).write.mode("overwrite").parquet(f"{root}/board/batch_id={batch_id}")
+            board.store(day_board(days.add(sold, batch_id, ["day", "goods_type"]), n), batch_id)
         finally:
             batch.unpersist()
 

@@ -12,12 +12,15 @@ what is available and stops; pass ``available_now=False`` and a
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerline.sources.files import remove_folder
+
 BatchWriter = Callable[[DataFrame, int], None]
 
 
@@ -37,9 +40,15 @@ def run(stream: DataFrame, checkpoint: str, *, sink: str | None = None, fmt: str
         output_mode: str = "append", foreach_batch: BatchWriter | None = None,
         partition_by: list[str] | None = None, options: dict | None = None,
         available_now: bool = True, processing_time: str | None = None,
-        query_name: str | None = None, wait: bool = True) -> StreamingQuery:
+        query_name: str | None = None, wait: bool = True, drop_late: bool = True) -> StreamingQuery:
     """Start ``stream`` with a checkpoint and either a file sink (``sink``,
-    ``fmt``) or a ``foreach_batch`` writer; wait for a drained run to end."""
+    ``fmt``) or a ``foreach_batch`` writer; wait for a drained run to end.
+
+    With ``drop_late=False`` a drained run fails if rows came too late for its
+    watermark (:func:`late_rows`)."""
+    if not drop_late:
+        # The counts of all batches are looked at, not only the last hundred.
+        stream.sparkSession.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
     writer = stream.writeStream.outputMode(output_mode)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
@@ -56,9 +65,54 @@ def run(stream: DataFrame, checkpoint: str, *, sink: str | None = None, fmt: str
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+        if not drop_late and (late := late_rows(query)):
+            raise LateRowsError(f"{late} rows came after their window was closed; allow a longer delay")
     return query
 
 
+class LateRowsError(RuntimeError):
+    """Rows were left out because they came later than the watermark allows."""
+
+
+def late_rows(query: StreamingQuery) -> int:
+    """Rows that the query has dropped because they came later than its watermark
+    allows.  Rows that were summed before they met the watermark count as one."""
+    return sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress
+               for state in json.loads(progress.json)["stateOperators"])
+
+
+class Snapshots:
+    """A whole result stored anew by each batch under ``folder/batch_id=N``.
+
+    A retried batch starts again from the one before it and replaces its own
+    folder, so nothing counts twice.  Of the folders written by this run only the last
+    ``keep`` stay; readers take the newest."""
+
+    def __init__(self, spark: SparkSession, folder: str, keep: int = 3):
+        self.spark, self.folder, self.keep = spark, folder, keep
+        self.made: list[str] = []
+
+    def store(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write the result of a batch and return it as stored."""
+        path = f"{self.folder}/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        if path not in self.made:
+            self.made.append(path)
+        while len(self.made) > self.keep:
+            remove_folder(self.spark, self.made.pop(0))
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def add(self, rows: DataFrame, batch_id: int, keys: list[str]) -> DataFrame:
+        """Add the sums of ``rows`` per ``keys`` to the result of the batch before."""
+        values = [c for c in rows.columns if c not in keys]
+        sums = [F.sum(c).alias(c) for c in values]
+        new = rows.groupBy(*keys).agg(*sums)
+        if batch_id > 0:
+            before = self.spark.read.schema(new.schema).parquet(f"{self.folder}/batch_id={batch_id - 1}")
+            new = before.unionByName(new).groupBy(*keys).agg(*sums)
+        return self.store(new, batch_id)
+
+
 def batch_folder_writer(folder: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                         fmt: str = "parquet") -> BatchWriter:
     """``foreachBatch`` writer storing each batch under ``folder/batch_id=N``,

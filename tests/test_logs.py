@@ -1,3 +1,4 @@
+import inspect
 import os
 
 import pyarrow.parquet as pq
@@ -68,6 +69,51 @@ def test_event_store_restart_equals_batch(spark, data_root, tmp_path):
     assert_same(result, duck(src), P.LOG_EVENT_STORE_SQL)
 
 
+def _lines(spark, folder, n, rows):
+    """Land made-up log lines as file ``n`` of a table."""
+    import datetime as dt
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    data = [(h, "/f", no, text, start + dt.timedelta(minutes=minute)) for h, no, text, minute in rows]
+    spark.createDataFrame(data, SL.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(str(folder))
+
+
+def test_open_events_wait_for_their_lines(spark, tmp_path):
+    """An event cut by batches and a restart, one closed by the timeout, and late lines
+    that belong to stored events or split them."""
+    feed, root = tmp_path / "feed" / "log_lines.parquet", str(tmp_path / "job")
+    a, b, c = (f"2026-03-01 00:0{i}:00 ERROR {i}" for i in (1, 2, 3))
+    batches = [
+        [("h", 1, "orphan", 0), ("h", 2, a, 0), ("h", 3, "  at x", 0), ("quiet", 1, a, 0)],
+        [("h", 4, "  at y", 1), ("h", 5, b, 1), ("h", 5, b, 1)],
+        [("other", 1, c, 600)],
+        [("quiet", 2, "  at much later", 601), ("quiet", 3, c, 601), ("h", 9, "  USER_INFO", 601)],
+        [("h", 7, c, 602), ("h", 3, "  at x", 602)],
+    ]
+    opened = []
+    for n, rows in enumerate(batches):
+        _lines(spark, feed, n, rows)
+        found = SL.log_event_store_job(spark, str(feed.parent), root=root)
+        opened.append({(r.host, len(r.open)) for r in SL.R.latest_batch(spark, f"{root}/open").collect() if r.open})
+    assert opened == [{("h", 2), ("quiet", 1)}, {("h", 1), ("quiet", 1)}, {("other", 1)},
+                      {("other", 1), ("quiet", 1)}, {("other", 1), ("quiet", 1)}]
+    assert sorted((r.host, r.start_line, r.n_lines, r.message) for r in found.collect()) == [
+        ("h", 1, 1, "orphan"), ("h", 2, 3, a + "\n  at x\n  at y"), ("h", 5, 1, b),
+        ("other", 1, 1, c), ("quiet", 1, 2, a + "\n  at much later"), ("quiet", 3, 1, c)]
+
+
+def test_late_lines_fail_the_run_unless_allowed(spark, tmp_path):
+    feed = tmp_path / "feed" / "log_lines.parquet"
+    jobs = {allowed: str(tmp_path / str(allowed)) for allowed in (False, True)}
+    for n, minute in enumerate((0, 600, 1200)):
+        _lines(spark, feed, n, [("h", n, "word", minute)])
+        for allowed, root in jobs.items():
+            SL.window_word_count_job(spark, str(feed.parent), root=root, delay="1 hour", drop_late=allowed)
+    _lines(spark, feed, 3, [("h", 3, "word", 1)])
+    assert SL.window_word_count_job(spark, str(feed.parent), root=jobs[True], delay="1 hour", drop_late=True).count() == 3
+    with pytest.raises(SL.R.LateRowsError):
+        SL.window_word_count_job(spark, str(feed.parent), root=jobs[False], delay="1 hour")
+
+
 def test_key_by_host_one_partition(spark, data_root, tmp_path):
     root = str(tmp_path / "kbh")
     SL.key_by_host_job(spark, os.path.join(data_root, "sf0.01"), root=root)
@@ -109,8 +155,10 @@ def test_log_stream_restart_equals_batch(spark, data_root, tmp_path, job, sql):
     root = str(tmp_path / "job")
     for i in range(2):
         pq.write_table(chunks[i], str(feed / f"part-{i:04d}.parquet"))
-    job(spark, str(feed.parent), root=root, max_files_per_trigger=1)
+    # The lines span a month, newest first.
+    delay = {"delay": "40 days"} if "delay" in inspect.signature(job).parameters else {}
+    job(spark, str(feed.parent), root=root, max_files_per_trigger=1, **delay)
     for i in range(2, parts):
         pq.write_table(chunks[i], str(feed / f"part-{i:04d}.parquet"))
-    result = job(spark, str(feed.parent), root=root, max_files_per_trigger=1)
+    result = job(spark, str(feed.parent), root=root, max_files_per_trigger=1, **delay)
     assert_same(result, duck(src), sql)

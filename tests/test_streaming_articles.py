@@ -35,3 +35,23 @@ def test_queue_in_batches_and_rerun(spark, data_root, tmp_path):
     assert_same(first, duck(src), SA.INDEX_QUEUED_ARTICLES_SQL)
     again = SA.index_queued_articles_job(spark, str(feed), root=root, max_files_per_trigger=1)
     assert_same(again, duck(src), SA.INDEX_QUEUED_ARTICLES_SQL)
+
+
+def test_indexing_again_leaves_no_old_posting(spark, tmp_path):
+    """An article whose new text has no token, and one that isn't stored."""
+    from ledgerline.sources.tables import SCHEMAS
+    queue = str(tmp_path / "queue")
+
+    def push(n, title):
+        spark.createDataFrame([(n, "1", None), (n, "absent", None)], SCHEMAS["index_queue"]).coalesce(1).write.mode("append").parquet(queue)
+        stored = spark.createDataFrame([("1", title, "me", "", "", "now")],
+                                       "id string, title string, author string, describe string, content string, time string")
+        pushes = spark.readStream.schema(SCHEMAS["index_queue"]).parquet(queue)
+        queued = SA.queue_stored(pushes, stored, str(tmp_path / "ingest"))
+        SA.index_queue_job(spark, queued, stored, str(tmp_path / "index"))
+        return [r.term for r in SA.indexed_postings(spark, str(tmp_path / "index")).collect()]
+
+    assert push(1, "Blue") == ["blue"]
+    assert push(2, "!!!") == []
+    assert [r.article_id for r in spark.read.parquet(str(tmp_path / "ingest" / "not_queued")).collect()] == ["absent", "absent"]
+    assert {r.article_id for r in spark.read.parquet(str(tmp_path / "ingest" / "queue")).collect()} == {"1"}

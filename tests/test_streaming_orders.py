@@ -60,10 +60,12 @@ def test_stream_restart_equals_batch(spark, data_root, tmp_path, job, sql):
     root = str(tmp_path / "job")
     for p in parts[:2]:
         shutil.copy(p, feed)
-    job(spark, str(feed.parent), root=root, max_files_per_trigger=1)
+    # The records span a month, newest first.
+    delay = {"delay": "40 days"} if job is SO.category_window_job else {}
+    job(spark, str(feed.parent), root=root, max_files_per_trigger=1, **delay)
     for p in parts[2:]:
         shutil.copy(p, feed)
-    result = job(spark, str(feed.parent), root=root, max_files_per_trigger=1)
+    result = job(spark, str(feed.parent), root=root, max_files_per_trigger=1, **delay)
     assert_same(result, duck(src), sql)
 
 
@@ -79,17 +81,45 @@ def test_arrival_windows_conserve_units(spark, data_dir, duck_sf):
 def test_long_running_trigger(spark, data_dir, duck_sf, tmp_path):
     """The same query run with a processing-time trigger, stopped once it has
     caught up, stores the same running total."""
-    from pyspark.sql import functions as F
-
     from ledgerline.streaming import runner as R
-    records = SO.distinct_records(SO.file_records(spark, data_dir))
-    total = SO.item_amounts(records).agg(F.sum("amount").alias("gmv"))
-    folder = str(tmp_path / "gmv")
-    query = R.run(total, str(tmp_path / "ck"), output_mode="complete",
-                  foreach_batch=R.batch_folder_writer(folder), available_now=False,
-                  processing_time="1 second", wait=False)
+    query = SO.keep_gmv(SO.file_records(spark, data_dir), str(tmp_path), available_now=False, processing_time="1 second")
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same(R.latest_batch(spark, folder), duck_sf, SO.RUNNING_GMV_SQL)
+    assert_same(R.latest_batch(spark, str(tmp_path / "gmv")), duck_sf, SO.RUNNING_GMV_SQL)
+
+
+def test_ranges_of_seen_numbers():
+    """Against a plain set, with repeats, gaps and any order."""
+    import numpy as np
+
+    from ledgerline.streaming.seen import take_new
+    rng = np.random.default_rng(5)
+    ranges, seen = np.zeros((0, 2), "i8"), set()
+    for _ in range(50):
+        numbers = rng.integers(0, 300, rng.integers(0, 20))
+        new, ranges = take_new(ranges, numbers)
+        expected = [i for i, x in enumerate(numbers.tolist()) if x not in seen and x not in numbers[:i].tolist()]
+        assert new.tolist() == expected
+        seen |= set(numbers.tolist())
+        assert [x for first, last in ranges.tolist() for x in range(first, last + 1)] == sorted(seen)
+        assert (ranges[1:, 0] > ranges[:-1, 1] + 1).all()
+
+
+def test_state_of_seen_offsets_stays_small(spark, tmp_path):
+    """Twenty batches with repeats of every age leave a handful of state rows."""
+    feed = str(tmp_path / "feed" / "order_messages.parquet")
+    columns = ["'t' AS topic", "CAST(id % 2 AS INT) AS topic_partition", "id DIV 2 AS msg_offset",
+               "CAST(NULL AS STRING) AS msg_key", "'{}' AS payload",
+               "TIMESTAMP '2026-03-01 00:00:00' AS produced_at", "TIMESTAMP '2026-03-01 00:00:00' AS received_at"]
+    batches = 5
+    for n in range(batches):
+        rows = spark.range(n * 20_000, (n + 1) * 20_000).union(spark.range(0, n * 20_000, 7))
+        rows.selectExpr(*columns).coalesce(1).write.mode("append").parquet(feed)
+    records = SO.distinct_records(SO.file_records(spark, str(tmp_path / "feed"), 1))
+    from ledgerline.streaming import runner as R
+    query = R.run(records, str(tmp_path / "check"), sink=str(tmp_path / "out"))
+    out = spark.read.parquet(str(tmp_path / "out"))
+    assert out.count() == out.select("topic_partition", "msg_offset").distinct().count() == batches * 20_000
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 8
