@@ -54,71 +54,137 @@ INLINE = {
     "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong",
     "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+#: Parts of a class that tell how a page is laid out, as ``has-sidebar`` or ``comments-open`` do.
+LAYOUT = re.compile(r"\b(?:has|with|without|no)[-_]\S+|\S+[-_](?:open|closed|enabled|disabled)\b", re.I)
+#: Elements that end without an end tag: those that a start tag closes, and where the search
+#: for them stops.
+_CELLS, _ROWS = ({"td", "th"}, {"tr", "table"}), ({"tr"}, {"table"})
+IMPLIED_ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "td": _CELLS,
+    "th": _CELLS, "tr": _ROWS, "tbody": _ROWS, "tfoot": _ROWS, "option": ({"option"}, {"select"}),
+}
+#: A form that holds one of these is the page, not a form to fill in.
+PAGE_PARTS = {"h1", "nav", "header", "footer", "main", "article"}
 MAIN, OPEN, ASIDE = "main", "open", "aside"
 
 
-def is_side(name: str, attributes: str) -> bool:
-    """Whether an element holds something else than the main text."""
-    if name in SIDE:
-        return True
-    for found in ATTRIBUTE.finditer(attributes):
-        value = found[2] or found[3] or found[4] or ""
-        if not SIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", value.lower())):
-            return True
-    return False
+class Page:
+    """The elements of a page and its text in order.
+
+    ``flow`` has (element, text), and element -1 where a block ends.  Tags may be
+    left open, and the page may end anywhere."""
+
+    def __init__(self, html: str):
+        self.names, self.attributes, self.parents = ["html"], [""], [-1]
+        self.flow: list[tuple[int, str]] = []
+        self.whole_page: set[int] = set()
+        self.open, at = [0], 0
+        while found := TAG.search(html, at):
+            self.flow.append((self.open[-1], html[at:found.start()]))
+            at = found.end()
+            closing, name = found[1], (found[2] or "").lower()
+            if name == "br":
+                self.flow.append((self.open[-1], " "))
+            elif name and name not in INLINE:
+                self.flow.append((-1, ""))
+            if name in RAW and not closing:
+                end = re.compile(f"</{name}\\b[^>]*>", re.I).search(html, at)
+                at = end.end() if end else len(html)
+            elif closing:
+                self.end({name}, set())
+            elif name and name not in VOID:
+                self.start(name, found[3])
+        # A tag that the page breaks off in is no text.
+        self.flow += [(self.open[-1], re.sub(r"<[a-zA-Z/!][^>]*\Z", "", html[at:])), (-1, "")]
+
+    def end(self, names: set[str], stop: set[str]) -> None:
+        """End the innermost open element of ``names``, with all inside it."""
+        for k in range(len(self.open) - 1, 0, -1):
+            name = self.names[self.open[k]]
+            if name in names:
+                del self.open[k:]
+                return
+            if name in stop:
+                return
+
+    def start(self, name: str, attributes: str) -> None:
+        if name not in INLINE:
+            k = len(self.open) - 1
+            while self.names[self.open[k]] in INLINE:
+                k -= 1
+            if self.names[self.open[k]] == "p":
+                del self.open[k:]
+        if name in IMPLIED_ENDS:
+            self.end(*IMPLIED_ENDS[name])
+        if name in PAGE_PARTS:
+            self.whole_page.update(i for i in self.open if self.names[i] == "form")
+        self.parents.append(self.open[-1])
+        self.open.append(len(self.names))
+        self.names.append(name)
+        self.attributes.append(attributes)
+
+    def around_article(self) -> set[int]:
+        """The article or main element with most text, and all elements around it."""
+        near, sizes = [], {}
+        for i, (name, parent) in enumerate(zip(self.names, self.parents)):
+            if name in SIDE and i not in self.whole_page or name == "article" and self.is_comment(i):
+                near.append(-1)
+            elif parent >= 0 and (near[parent] == -1 or name not in ("article", "main")):
+                near.append(near[parent])
+            else:
+                near.append(i)
+        for i, text in self.flow:
+            if i >= 0 and near[i] > 0:
+                sizes[near[i]] = sizes.get(near[i], 0) + len(text)
+        at, around = max(sizes, key=sizes.get, default=-1), set()
+        while at >= 0:
+            around.add(at)
+            at = self.parents[at]
+        return around
+
+    def is_comment(self, i: int) -> bool:
+        """Whether a whole class name of an article says that it is something else."""
+        return any(not SIDE_NAMES.isdisjoint((found[2] or found[3] or found[4] or "").lower().split())
+                   for found in ATTRIBUTE.finditer(self.attributes[i]))
+
+    def is_side(self, i: int) -> bool:
+        """Whether an element that doesn't hold the article holds something else than main text."""
+        name = self.names[i]
+        if name in ("html", "body", "main"):
+            return False
+        if name in SIDE:
+            return i not in self.whole_page
+        if name == "article":
+            return self.is_comment(i)
+        return any(not SIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", LAYOUT.sub(" ", found[2] or found[3] or found[4] or "").lower()))
+                   for found in ATTRIBUTE.finditer(self.attributes[i]))
 
 
 def page_blocks(html: str) -> list[tuple[str, str]]:
     """The blocks of text of a page in order, as (kind, text).
 
     ``main`` blocks stand in an article or main element, ``aside`` ones in an
-    element that never holds the main text, all others are ``open``.  Character
-    references are decoded and white space is single.  Tags may be left open; a
-    page may end anywhere.
+    element that never holds the main text, all others are ``open``.  What stands around the
+    article is never ``aside``.  Character references are decoded and white space is single.
     """
+    page = Page(html)
+    around, kinds = page.around_article(), []
+    for i, (name, parent) in enumerate(zip(page.names, page.parents)):
+        above = kinds[parent] if i else OPEN
+        if above == ASIDE or i not in around and (page.is_side(i) or name == "header" and above != MAIN):
+            kinds.append(ASIDE)
+        else:
+            kinds.append(MAIN if name in ("article", "main") else above)
     blocks: list[tuple[str, str]] = []
     parts: list[str] = []
-    side, side_depth, mains, at = "", 0, [], 0
-
-    def end_block() -> None:
-        text = " ".join(unescape("".join(parts)).split())
-        if text:
-            blocks.append((ASIDE if side else MAIN if mains else OPEN, text))
-        parts.clear()
-
-    while found := TAG.search(html, at):
-        parts.append(html[at:found.start()])
-        at = found.end()
-        closing, name = found[1], (found[2] or "").lower()
-        if not name:
-            continue
-        if name == "br":
-            parts.append(" ")
-        if name not in INLINE:
-            end_block()
-        if name in RAW and not closing:
-            end = re.compile(f"</{name}\\b[^>]*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
-        elif side:
-            if name == side:
-                side_depth += -1 if closing else 1
-                if not side_depth:
-                    end_block()
-                    side = ""
-        elif name in ("article", "main"):
-            if closing:
-                if name in mains:
-                    del mains[len(mains) - 1 - mains[::-1].index(name):]
-            elif is_side(name, found[3]):
-                side, side_depth = name, 1
-            else:
-                mains.append(name)
-        elif not closing and name not in VOID and (is_side(name, found[3]) or name == "header" and not mains):
-            end_block()
-            side, side_depth = name, 1
-    # A tag that the page breaks off in is no text.
-    parts.append(re.sub(r"<[a-zA-Z/!][^>]*\Z", "", html[at:]))
-    end_block()
+    kind = OPEN
+    for i, text in page.flow:
+        if i < 0 or kinds[i] != kind:
+            block = " ".join(unescape("".join(parts)).split())
+            if block:
+                blocks.append((kind, block))
+            parts, kind = [], kinds[i] if i >= 0 else kind
+        parts.append(text)
     return blocks
 
 
@@ -132,6 +198,12 @@ def run_keys(tokens: list[str], run: int) -> list[int]:
     return [run_key(tokens[i:i + run]) for i in range(len(tokens) - run + 1)]
 
 
+def all_runs(blocks: list[str], run: int) -> list[int]:
+    """The different runs of some blocks taken together; a block shorter than a run is one too."""
+    tokens = [block.split() for block in blocks]
+    return list({*run_keys([t for block in tokens for t in block], run), *(run_key(b) for b in tokens if len(b) < run)})
+
+
 def extract_text(pages: DataFrame, run: int = RUN) -> DataFrame:
     """The main text of every row of ``pages`` (page_id, url, html): page_id, url,
     text.  Blocks are joined by line ends; a page without text, or with null html,
@@ -147,13 +219,13 @@ def extract_text(pages: DataFrame, run: int = RUN) -> DataFrame:
             for html in batch.column("html").to_pylist():
                 blocks = page_blocks(html)
                 kept = [(kind == MAIN, text) for kind, text in blocks if kind != ASIDE]
-                undecided = [t for main, text in kept if not main for t in text.split()]
+                undecided = [text for main, text in kept if not main]
                 contents.append(run_key([t for _, text in kept for t in text.split()]))
                 texts.append(None if undecided else "\n".join(text for _, text in kept))
                 mains.append([main for main, _ in kept] if undecided else None)
                 opens.append([text for _, text in kept] if undecided else None)
-                keys.append(list(set(run_keys(undecided, run))))
-                asides.append(list(set(run_keys([t for kind, text in blocks if kind == ASIDE for t in text.split()], run))))
+                keys.append(all_runs(undecided, run))
+                asides.append(all_runs([text for kind, text in blocks if kind == ASIDE], run))
             many = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("page_id", "url", "host")), pa.array(contents, pa.int64()),
@@ -210,8 +282,10 @@ def other_tokens(mains: list[bool], blocks: list[str], runs: list[int] | None, r
         if key in found:
             covered[i:i + run] = [True] * run
     kept = [block.split() if main else [] for main, block in zip(mains, blocks)]
+    short = {i for i, (main, block) in enumerate(zip(mains, blocks))
+             if not main and len(block.split()) < run and run_key(block.split()) in found}
     for (i, token), gone in zip(tokens, covered):
-        if not gone:
+        if not gone and i not in short:
             kept[i].append(token)
     return kept
 
@@ -223,11 +297,8 @@ def has_own_text(mains: list[bool], blocks: list[str], repeated: list[int] | Non
 
 
 def page_text(mains: list[bool], blocks: list[str], boilerplate: list[int] | None, run: int = RUN) -> str:
-    """The text of a page without its boilerplate.  Beside an article, other blocks
-    need as many tokens as a run to count, as dates and captions stand there too."""
-    least = run if any(mains) else 1
-    return "\n".join(" ".join(tokens) for main, tokens in zip(mains, other_tokens(mains, blocks, boilerplate, run))
-                     if main or len(tokens) >= least)
+    """The text of a page without its boilerplate."""
+    return "\n".join(" ".join(tokens) for tokens in other_tokens(mains, blocks, boilerplate, run) if tokens)
 
 
 def extract_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,7 +153,41 @@ def test_extraction(spark):
             (4, None, None), (5, "http://g/", f"<p>{menu}</p><script>if (a<b) '</p>'</script>")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
-    assert got == {1: "T & U\na b c\nd", 2: "first story", 3: "second", 4: "", 5: menu}
+    assert got == {1: "T & U\na b c\nd\nx", 2: "first story", 3: "second", 4: "", 5: menu}
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<body class='single has-sidebar'><article>a<p>b</article><div class=sidebar>no</div></body>", "a\nb"),
+    ("<body class='has-sidebar'><div>a</div><div id=sidebar>no</div>", "a"),
+    ("<main class='with-sidebar'>a</main>", "a"),
+    ("<article class='post comments-open'>a<div class=comments><article class=comment>no</article></div></article>", "a"),
+    ("<form id=page><nav>no</nav><div><h1>a</h1><p>b</div></form><form><p>no</form>", "a\nb"),
+    ("<div class='content sidebar-right'><article>a long one</article></div><div class=related><article>no</article></div>", "a long one"),
+    ("<article>a<p class=ad>no<p>b<ul><li class=share>no<li>c</ul>d</article>", "a\nb\nc\nd"),
+    ("<table><tr><td class=menu>no<td>a<tr><td>b</table>c", "a\nb\nc"),
+    ("<h1>Short headline</h1><article>a</article>", "Short headline\na"),
+    ("<header>no</header><article><header>a</header>b</article><article class=comment>no", "a\nb"),
+    ("<div class=wrap-no-sidebar>a</b></i></div></div></div>b<", "a\nb<"),
+])
+def test_extraction_of_common_layouts(html, text):
+    assert "\n".join(block for kind, block in html_text.page_blocks(html) if kind != "aside") == text
+
+
+def test_repeated_runs_equal_a_plain_search(spark):
+    """Pages of one host without articles: tokens in runs of 8 that another page has go."""
+    rng = random.Random(8)
+    shared = [" ".join(rng.choices(WORDS, k=12)) for _ in range(4)]
+    pages = [[prose(100 + i, 40), *rng.sample(shared, 2), f"only {i}"] for i in range(12)]
+    tokens = [" ".join(blocks).split() for blocks in pages]
+    runs = [{tuple(t[i:i + 8]) for i in range(len(t) - 7)} for t in tokens]
+    expected = {}
+    for n, t in enumerate(tokens):
+        gone = {i + k for i in range(len(t) - 7) for k in range(8)
+                if any(tuple(t[i:i + 8]) in other for m, other in enumerate(runs) if m != n)}
+        expected[n] = [x for i, x in enumerate(t) if i not in gone]
+    rows = [(n, "http://h/", "".join(f"<div>{b}</div>" for b in blocks)) for n, blocks in enumerate(pages)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text.split() for r in got} == expected
 
 
 def test_extraction_of_copies(spark):
@@ -166,7 +200,7 @@ def test_extraction_of_copies(spark):
     rows += [(i, "http://mirror/", f"<div>{story}</div>") for i in (7, 8)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
-    assert got == {**dict(enumerate(texts)), 6: f"teaser\n{prose(4)}", 7: story, 8: story}
+    assert got == {**dict(enumerate(texts)), 6: f"teaser\n{prose(4)}\n1 May", 7: story, 8: story}
 
 
 def test_packing(spark):
