@@ -1,9 +1,10 @@
 """Quality classifier: random-indexing word vectors pooled per document, then a
 two-layer network with calibrated probabilities.
 
-Each token of the vocabulary has a fixed random index vector.  Its word vector is
-the sum of the index vectors around its occurrences in the training texts.  A
-document is the mean of its word vectors.  Vectors are summed and documents
+Each token has a fixed random index vector.  The word vector of a frequent one is
+the sum of the index vectors around its occurrences in the training texts.  All other tokens
+are known by their own index vector, found by hash, and what is learnt for their
+shape.  A document is the mean of its word vectors.  Vectors are summed and documents
 pooled in Spark tasks; the small network is fitted where the job is started, on
 one vector for each row of a bounded sample of labelled documents, and its
 temperature on a part of the sample that it has not seen.
@@ -19,6 +20,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from ledgerline.llm.common import free_name, ready_for_python, saved, table
 
 #: Most labelled documents that the classifier is fitted on.
 TRAINING_ROWS = 12_000
-#: Most tokens that have a vector of their own; others share that of their shape.
+#: Most tokens that have a learnt word vector.
 VOCABULARY = 8_000
 DIMENSIONS = 48
 HIDDEN = 32
@@ -39,12 +41,29 @@ PARTS = 12
 
 TOKENS = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+").findall
 SHAPES = ("<lower>", "<upper>", "<title>", "<mixed>", "<digits>", "<signs>")
-#: Stands for each token that equals the one before it.
-REPEAT = "<repeat>"
+#: Index vectors of tokens without a learnt one are sums of a row of each table, which
+#: gives 2^24 different ones.
+TABLE_BITS = 12
+
+
+def random_vectors(n: int, seed: int) -> np.ndarray:
+    """Sparse vectors of -1, 0 and 1."""
+    rng = np.random.default_rng(seed)
+    return np.where(rng.random((n, DIMENSIONS)) < 0.1, rng.choice([-1, 1], (n, DIMENSIONS)), 0).astype("f4")
+
+
+_TABLES = random_vectors(1 << TABLE_BITS, 12), random_vectors(1 << TABLE_BITS, 13)
+
+
+def own_vectors(tokens: list[str]) -> np.ndarray:
+    """The index vector of each token, found by its hash."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), "u8", len(tokens))
+    low = np.uint64((1 << TABLE_BITS) - 1)
+    return _TABLES[0][hashes & low] + _TABLES[1][hashes >> np.uint64(TABLE_BITS) & low]
 
 
 def shape(token: str) -> str:
-    """The shape that stands for a token without a vector of its own."""
+    """The shape of a token without a learnt vector."""
     if not token[0].isalpha():
         return "<digits>" if token[0].isdigit() else "<signs>"
     if token.islower():
@@ -63,11 +82,13 @@ class TokenIds(dict):
     def __missing__(self, token: str) -> int:
         return self[shape(token)]
 
-    def of(self, text: str) -> tuple[np.ndarray, int]:
-        """The ids of a text's tokens, and how many tokens repeat the last."""
+    def of(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """The ids of a text's tokens, the places of those without a learnt vector with
+        their own ones, and how many tokens repeat the last."""
         tokens = TOKENS(text)
-        return (np.fromiter(map(self.__getitem__, tokens), "i4", len(tokens)),
-                sum(map(eq, tokens, tokens[1:])))
+        ids = np.fromiter(map(self.__getitem__, tokens), "i4", len(tokens))
+        rare = np.flatnonzero(ids < len(SHAPES))
+        return ids, rare, own_vectors([tokens[i] for i in rare.tolist()]), sum(map(eq, tokens, tokens[1:]))
 
 
 @dataclass
@@ -87,10 +108,12 @@ class QualityModel:
     def pool(self, text: str) -> np.ndarray:
         """The mean word vector of a text, with the share of repeated tokens
         and the logarithm of the length."""
-        ids, repeats = self.ids.of(text)
+        ids, _, own, repeats = self.ids.of(text)
         n = max(1, len(ids))
         counts = np.bincount(ids, minlength=len(self.tokens)).astype("f4")
-        return np.append(counts @ self.vectors / n, (repeats / n, np.log1p(len(ids)))).astype("f4")
+        # Rows of both tables have a mean square length of a fifth of the dimensions.
+        rare = own.sum(axis=0) / np.sqrt(0.2 * DIMENSIONS)
+        return np.append((counts @ self.vectors + rare) / n, (repeats / n, np.log1p(len(ids)))).astype("f4")
 
     def probabilities(self, pooled: np.ndarray) -> np.ndarray:
         w1, b1, w2, b2 = self.layers
@@ -177,19 +200,18 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_
     frequent = (_map_texts(sample, "token string, n long", count_tokens)
                 .groupBy("token").agg(F.sum("n").alias("n")).where("n > 1")
                 .orderBy(F.desc("n"), "token").limit(VOCABULARY).collect())
-    tokens = [*SHAPES, REPEAT, *(r["token"] for r in frequent)]
-    rng = np.random.default_rng(11)
-    index = np.where(rng.random((len(tokens), DIMENSIONS)) < 0.1,
-                     rng.choice([-1, 1], (len(tokens), DIMENSIONS)), 0).astype("f4")
+    tokens = [*SHAPES, *(r["token"] for r in frequent)]
+    index = random_vectors(len(tokens), 11)
 
     def sum_contexts(texts):
         ids, total = TokenIds(tokens), np.zeros((len(tokens), DIMENSIONS), "f4")
         for text in texts:
-            found, _ = ids.of(text)
-            context = np.zeros((len(found), DIMENSIONS), "f4")
+            found, rare, own, _ = ids.of(text)
+            around, context = index[found], np.zeros((len(found), DIMENSIONS), "f4")
+            around[rare] += own
             for k in range(1, WINDOW + 1):
-                context[k:] += index[found[:-k]]
-                context[:-k] += index[found[k:]]
+                context[k:] += around[:-k]
+                context[:-k] += around[k:]
             np.add.at(total, found, context)
         yield (total.tobytes(),)
 

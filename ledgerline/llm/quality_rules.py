@@ -28,6 +28,8 @@ MIN_CONTENT = 0.5
 #: Most labelled documents that the field is trained on, and most lines of a run of them.
 TRAINING_ROWS = 1_500
 TRAINING_LINES = 60
+#: Runs of lines that the field is trained on at most.
+TRAINING_RUNS = 6_000
 
 SPACES = b" \t\n\r\x0b\x0c"
 UPPER = bytes(range(65, 91))
@@ -175,9 +177,11 @@ def _climb(field: LineField, x, real, states, weight, steps: int) -> None:
             field.moves += 3 * speed[1]
 
 
-def train_field(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> LineField:
+def train_field(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS,
+                max_runs: int = TRAINING_RUNS) -> LineField:
     """Train on at most ``max_rows`` documents that ``labels`` covers, chosen by a
-    hash of doc_id.  Longer ones are cut into runs of :data:`TRAINING_LINES` lines."""
+    hash of doc_id.  Longer ones are cut into runs of :data:`TRAINING_LINES` lines, of which
+    at most ``max_runs`` take part, chosen by a hash of their features."""
     ready_for_python(docs.sparkSession)
     chosen = (labels.where("doc_id is not null and quality is not null")
               .groupBy("doc_id").agg((F.avg("quality") >= 0.5).alias("good"))
@@ -195,7 +199,8 @@ def train_field(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROW
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(labels, pa.bool_())], ["x", "good"])
 
     sample = docs.join(F.broadcast(chosen), "doc_id").where("text is not null").select("text", "good")
-    rows = sorted((bytes(r["x"]), r["good"]) for r in sample.mapInArrow(features, "x binary, good boolean").collect())
+    runs = sample.mapInArrow(features, "x binary, good boolean").orderBy(F.xxhash64("x", "good")).limit(max_runs)
+    rows = sorted((bytes(r["x"]), r["good"]) for r in runs.collect())
     return fit_field([np.frombuffer(x, "f4").reshape(-1, FEATURES) for x, _ in rows],
                      np.array([good for _, good in rows], bool))
 

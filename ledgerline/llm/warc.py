@@ -115,6 +115,7 @@ def parse_record(data: bytes) -> Record:
 
 def read_records(chunks: Iterator[bytes]) -> Iterator[Record]:
     """The records of an archive given in chunks of any size."""
+    # The open member has parts as soon as a byte of it has come, inflated or not.
     inflate, parts = zlib.decompressobj(31), []
     for chunk in chunks:
         while chunk:
@@ -123,7 +124,7 @@ def read_records(chunks: Iterator[bytes]) -> Iterator[Record]:
             if inflate.eof:
                 yield parse_record(b"".join(parts))
                 inflate, parts = zlib.decompressobj(31), []
-    if any(parts):
+    if parts:
         raise ArchiveError("the archive ends inside a record")
 
 

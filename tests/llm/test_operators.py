@@ -64,6 +64,13 @@ def test_archives_round_trip(spark, tmp_path):
     assert got[1].payload_digest == base64.b32encode(hashlib.sha1(b"same").digest()).decode()
 
 
+@pytest.mark.parametrize("received", [1, 5, 40, 64, 200])
+def test_archives_cut_anywhere_are_found(received):
+    record = warc.make_record(1, "u", b"payload" * 9, None, False)
+    with pytest.raises(warc.ArchiveError):
+        list(warc.read_records(iter([record + record[:received]])))
+
+
 def test_archive_damage_is_found():
     record = warc.make_record(1, "u", b"payload", None, False)
     assert [r.http()[1] for r in warc.read_records(iter([record[:9], record[9:] + record]))] == [b"payload"] * 2
@@ -156,6 +163,11 @@ def test_extraction(spark):
     assert got == {1: "T & U\na b c\nd\nx", 2: "first story", 3: "second", 4: "", 5: menu}
 
 
+def test_rare_tokens_have_vectors_of_their_own():
+    tokens = [f"rare{i}" for i in range(3000)]
+    assert len(np.unique(quality_classifier.own_vectors(tokens), axis=0)) > 2990
+
+
 @pytest.mark.parametrize("html, text", [
     ("<body class='single has-sidebar'><article>a<p>b</article><div class=sidebar>no</div></body>", "a\nb"),
     ("<body class='has-sidebar'><div>a</div><div id=sidebar>no</div>", "a"),
