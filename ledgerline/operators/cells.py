@@ -22,12 +22,17 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.sources.tables import SCHEMAS
+from ledgerline.sources.versions import PART, Load, VersionedTables
+
 CELL = ["table_name", "row_key", "family", "qualifier"]
 VERSION = CELL + ["ts"]
 ROW = ["table_name", "row_key"]
 
 #: Versions a family keeps when its limit is unset (the store's default).
 DEFAULT_MAX_VERSIONS = 1
+#: Parts of a stored cell table that are read and rewritten on their own.
+STORE_BUCKETS = 64
 
 
 def apply_puts(mutations: DataFrame) -> DataFrame:
@@ -124,6 +129,48 @@ def replay(mutations: DataFrame, families: DataFrame, scratch: str | None = None
     return apply_retention(versions, families).select(*VERSION, "value")
 
 
+def compact(mutations: DataFrame) -> DataFrame:
+    """A shorter log that stands for ``mutations``, whatever comes after them.
+
+    Of the puts at one version only the last is kept, and none that a row delete covers; of a
+    row's deletes only the newest.  Column deletes all stay, as they apply to the
+    versions left at the end.
+    """
+    columns = mutations.columns
+    puts = apply_row_deletes(apply_puts(mutations), mutations).withColumn("kind", F.lit("put"))
+    rows = (mutations.where("kind = 'delete_row' AND ts IS NOT NULL").groupBy(*ROW)
+            .agg(F.max("ts").alias("ts"), F.max("mutation_seq").alias("mutation_seq"))
+            .withColumns({"kind": F.lit("delete_row"), **{c: F.lit(None).cast("string") for c in ("family", "qualifier", "value")}}))
+    cells = mutations.where("kind = 'delete_latest'")
+    return puts.select(columns).unionByName(rows.select(columns)).unionByName(cells)
+
+
+def apply_to_store(store: VersionedTables, mutations: DataFrame, families: DataFrame,
+                   buckets: int = STORE_BUCKETS) -> None:
+    """Apply the next part of the mutation log to a stored cell table.
+
+    Rows are dealt to buckets by key.  Only the buckets that ``mutations`` touch are read and
+    written: each keeps its compacted log and the cells visible after it.
+    ``buckets`` must stay the same for a store.
+    """
+    def bucket(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PART, F.pmod(F.xxhash64(*ROW), F.lit(buckets)).cast("string"))
+
+    touched = [r[0] for r in bucket(mutations).select(PART).distinct().collect()]
+    if not touched:
+        return
+    load = Load(store)
+    before = store.read("log", SCHEMAS["cell_mutations"], touched)
+    log = load.write("log", bucket(compact(before.unionByName(mutations))), touched)
+    load.write("cells", bucket(replay(log, families)), touched)
+    load.commit()
+
+
+def stored_cells(store: VersionedTables) -> DataFrame:
+    """Every visible version of a table kept by :func:`apply_to_store`."""
+    return store.read("cells", "table_name STRING, row_key STRING, family STRING, qualifier STRING, ts BIGINT, value STRING")
+
+
 def latest_cells(versions: DataFrame) -> DataFrame:
     """The newest version of every cell (what a plain read returns)."""
     # Versions with a timestamp rank above one without.

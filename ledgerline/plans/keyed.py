@@ -11,6 +11,7 @@ from ledgerline.operators import dataflow as D
 from ledgerline.operators import docs as K
 from ledgerline.session import run_folder, run_id
 from ledgerline.sources.tables import read_table
+from ledgerline.sources.versions import VersionedTables
 
 #: Versions per cell returned by the history job.
 HISTORY_VERSIONS = 2
@@ -73,6 +74,19 @@ def cell_store_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _snapshot(spark, _replayed(spark, data_dir), "cells")
 
 
+def cell_store_in_parts_job(spark: SparkSession, data_dir: str, parts: int = 3,
+                            buckets: int = 16) -> DataFrame:
+    """Every visible version after the log has come in ``parts`` parts, each merged into
+    the stored table."""
+    log, families = _mutations(spark, data_dir), _families(spark, data_dir)
+    store = VersionedTables(spark, f"{run_folder(spark, 'cell-store')}/tables")
+    ends = log.agg(F.percentile_approx("mutation_seq", [(i + 1) / parts for i in range(parts)])).first()[0] or []
+    for after, end in zip([None, *ends], ends):
+        part = log.where(F.col("mutation_seq") <= end)
+        C.apply_to_store(store, part if after is None else part.where(F.col("mutation_seq") > after), families, buckets)
+    return C.stored_cells(store)
+
+
 def latest_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest value of every column of every row."""
     return C.latest_cells(_replayed(spark, data_dir))

@@ -12,6 +12,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder; callers pass only what they wrote themselves."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

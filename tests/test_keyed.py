@@ -11,6 +11,7 @@ CASES = [
     (P.delete_latest_cells_job, P.DELETE_LATEST_CELLS_SQL),
     (P.retain_versions_job, P.RETAIN_VERSIONS_SQL),
     (P.cell_store_replay_job, P.CELL_STORE_REPLAY_SQL),
+    (P.cell_store_in_parts_job, P.CELL_STORE_REPLAY_SQL),
     (P.latest_cells_job, P.LATEST_CELLS_SQL),
     (P.cells_to_rows_job, P.CELLS_TO_ROWS_SQL),
     (P.cell_history_job, P.CELL_HISTORY_SQL),
@@ -75,3 +76,36 @@ def test_column_deletes_follow_the_log(spark):
     left = cells.apply_column_deletes(cells.apply_puts(log), log)
     assert sorted(r.value for r in left.collect()) == ["v1", "v2", "vNone"]
     assert "InPandas" not in left._jdf.queryExecution().toString()
+
+
+def test_log_in_ten_parts_equals_the_whole(spark, tmp_path):
+    """Random mutations of a few cells; a part touches only its own buckets, and a
+    load that isn't finished changes nothing."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    from ledgerline.operators import cells
+    from ledgerline.sources.tables import SCHEMAS
+    from ledgerline.sources.versions import PART, Load, VersionedTables
+    rng = random.Random(3)
+    rows = []
+    for seq in range(600):
+        kind = rng.choice(["put"] * 6 + ["delete_latest", "delete_latest", "delete_row"])
+        cell = (None, None) if kind == "delete_row" else ("f", rng.choice("ab"))
+        ts = rng.choice([None, *range(8)]) if kind == "delete_latest" else rng.randrange(4 if kind == "delete_row" else 8)
+        rows.append((seq, "t", f"r{rng.randrange(12)}", *cell, ts, kind, f"v{seq}" if kind == "put" else None))
+    log = spark.createDataFrame(rows, SCHEMAS["cell_mutations"])
+    families = spark.createDataFrame([("t", "f", 3)], "table_name string, family string, max_versions int")
+    store = VersionedTables(spark, str(tmp_path / "store"))
+    for i in range(10):
+        cells.apply_to_store(store, log.where(F.col("mutation_seq").between(i * 60, i * 60 + 59)), families, buckets=8)
+    expected = sorted(map(tuple, cells.replay(log, families).collect()))
+    assert len(expected) > 20
+    assert sorted(map(tuple, cells.stored_cells(store).collect())) == expected
+
+    before = store.folders()
+    cells.apply_to_store(store, log.where("mutation_seq = 5"), families, buckets=8)
+    assert len({part for (_, part), folder in store.folders().items() if folder != before[_, part]}) == 1
+    Load(store).write("cells", cells.stored_cells(store).limit(1).withColumn(PART, F.lit("0")), ["0"])
+    assert sorted(map(tuple, cells.stored_cells(store).collect())) == expected
