@@ -3,7 +3,7 @@
 A sketch holds every shingle hash in the lowest ``1/scale`` of the hash range.
 Unlike a fixed number of minima, it grows with the text, so the sketches of a
 short and a very long document can be compared, and the sketch of a union is
-the union of sketches.  Everything is Spark expressions; no row leaves the JVM.
+the union of sketches, apart from short texts without a low hash.  Everything is Spark expressions; no row leaves the JVM.
 """
 
 from __future__ import annotations
@@ -18,6 +18,11 @@ SHINGLE_WORDS = 5
 SCALE = 4
 
 
+def _limit(scale: int) -> int:
+    """Hashes below this are kept."""
+    return -(1 << 63) + (1 << 64) // scale
+
+
 def add_sketch(df: DataFrame, text: str, sketch: str, words: int = SHINGLE_WORDS,
                scale: int = SCALE) -> DataFrame:
     """Add column ``sketch``: the sorted shingle hashes kept for column ``text``.
@@ -27,7 +32,7 @@ def add_sketch(df: DataFrame, text: str, sketch: str, words: int = SHINGLE_WORDS
     texts without words (or null) have an empty sketch.
     """
     hashes, shingles, low = (f"{sketch}_{x}" for x in ("words", "shingles", "low"))
-    limit = -(1 << 63) + (1 << 64) // scale
+    limit = _limit(scale)
     at = lambda i: F.get(F.col(hashes), i)
     return (df
             .withColumn(hashes, F.transform(
@@ -56,10 +61,16 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(total == 0, F.lit(1.0)).otherwise(common / total)
 
 
-def containment(a: Column, b: Column) -> Column:
+def containment(a: Column, b: Column, scale: int = SCALE) -> Column:
     """Estimated share of the shingles of ``a`` that occur in ``b``; 1 for an
-    ``a`` without words."""
-    return F.when(F.size(a) == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
+    ``a`` without words.
+
+    The only hash of a text without low ones is kept by few other sketches.  If ``b`` lacks it,
+    nothing is known about such an ``a``, and the result is null."""
+    common = F.size(F.array_intersect(a, b))
+    unknown = (common == 0) & (F.get(a, F.lit(0)) >= F.lit(_limit(scale)))
+    return (F.when(F.size(a) == 0, F.lit(1.0)).when(unknown, F.lit(None).cast("double"))
+            .otherwise(common / F.size(a)))
 
 
 def fingerprint_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,6 +152,16 @@ def test_fingerprints(spark, docs):
     assert inside == 1.0 and abs(alike - 0.25) < 0.03
 
 
+def test_containment_of_short_passages(spark):
+    """Passages of nine words in a long text are never reported as missing from it."""
+    words = prose(5, 2000).split()
+    rows = [(" ".join(words), " ".join(words[i:i + 9])) for i in range(0, 1900, 19)] + [("a b", "")]
+    pairs = fingerprints.add_sketch(fingerprints.add_sketch(
+        spark.createDataFrame(rows, "long string, part string"), "long", "x"), "part", "y")
+    got = [r[0] for r in pairs.select(fingerprints.containment(pairs.y, pairs.x)).collect()]
+    assert set(got) == {1.0, None} and got.count(1.0) > 60
+
+
 def test_extraction(spark):
     side = "<nav>menu</nav><div class='cookie-notice'>We use <p>cookies</div>"
     menu = "home news sport weather travel money food games about contact"
