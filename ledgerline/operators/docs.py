@@ -106,6 +106,38 @@ def replay(changes: DataFrame) -> DataFrame:
     return live.select("doc_id", *[F.col(f"{f}.v").alias(f) for f in DOC_FIELDS], "last_seq")
 
 
+#: A document's state: its latest index, delete and change, and for each field the
+#: latest change that sets it.
+STATE_SCHEMA = "doc_id string, indexed long, deleted long, last_seq long, " + ", ".join(
+    f"{f} struct<seq: long, v: {'long' if f == 'age' else 'string'}>" for f in DOC_FIELDS)
+
+
+def document_states(changes: DataFrame) -> DataFrame:
+    """What a set of changes says about each document it names.
+
+    States of several sets merge in any order, and merging one twice changes nothing,
+    so changes may arrive late or again."""
+    is_index = F.col("action") == "index"
+    return parse_changes(changes).groupBy("doc_id").agg(
+        F.max(F.when(is_index, F.col("change_seq"))).alias("indexed"),
+        F.max(F.when(F.col("action") == "delete", F.col("change_seq"))).alias("deleted"),
+        F.max("change_seq").alias("last_seq"),
+        *[F.max(F.when(is_index | ((F.col("action") == "update") & F.col(f"_{f}.present")),
+                       F.struct(F.col("change_seq").alias("seq"), F.col(f"_{f}.value").alias("v")))).alias(f)
+          for f in DOC_FIELDS])
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """One state per document from several."""
+    return states.groupBy("doc_id").agg(*[F.max(c).alias(c) for c in states.columns if c != "doc_id"])
+
+
+def live_states(states: DataFrame) -> DataFrame:
+    """The live documents of :func:`replay`, from their states."""
+    live = F.col("indexed").isNotNull() & (F.col("deleted").isNull() | (F.col("deleted") < F.col("indexed")))
+    return states.where(live).select("doc_id", *[F.col(f"{f}.v").alias(f) for f in DOC_FIELDS], "last_seq")
+
+
 #: Sequence numbers per chunk when placing updates among lifecycle actions.
 CHUNK_SEQS = 50_000
 

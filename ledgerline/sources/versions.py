@@ -11,7 +11,7 @@ One load runs at a time.  Folders of earlier loads stay until they are removed f
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,8 +23,12 @@ PART = "part"
 
 
 class VersionedTables:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, pinned: dict[tuple[str, str], str] | None = None):
+        self.spark, self.root, self.pinned = spark, root, pinned
+
+    def snapshot(self) -> VersionedTables:
+        """The tables as they are now, whatever later loads change."""
+        return VersionedTables(self.spark, self.root, self.folders())
 
     def version(self) -> int:
         """The number of the newest complete load, 0 before the first."""
@@ -34,6 +38,8 @@ class VersionedTables:
 
     def folders(self) -> dict[tuple[str, str], str]:
         """The current folder of each (table, part)."""
+        if self.pinned is not None:
+            return self.pinned
         version = self.version()
         rows = self.spark.read.parquet(f"{self.root}/current/load={version}").collect() if version else []
         return {(r.table, r.part): r.folder for r in rows}
@@ -44,6 +50,15 @@ class VersionedTables:
                  if name == table and (parts is None or part in parts)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
+    def read_with_part(self, table: str, schema: str, parts: Collection[str] | None = None) -> DataFrame:
+        """As :meth:`read`, with each row's part in column ``part``."""
+        schema = f"{schema}, {PART} string"
+        paths = [f"{self.root}/{folder}" for (name, part), folder in self.folders().items()
+                 if name == table and (parts is None or part in parts)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths).drop("load")
+
 
 class Load:
     """One load: write tables, then :meth:`commit`."""
@@ -52,12 +67,19 @@ class Load:
         self.tables, self.number = tables, tables.version() + 1
         self.folders = tables.folders()
 
-    def write(self, table: str, rows: DataFrame, parts: Collection[str]) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, parts: Collection[str],
+              spread_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
         """Replace ``parts`` of a table by ``rows``, which have their part in column
-        ``part``; returns the rows as written."""
+        ``part``; returns the rows as written.
+
+        A part is written by one task, or by many if its rows are spread by further
+        columns.  Sorted files let readers skip what they don't look for."""
         spark, folder = self.tables.spark, f"{table}/load={self.number}"
         path = f"{self.tables.root}/{folder}"
-        rows.repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(path)
+        dealt = rows.repartition(PART, *spread_by)
+        if sort_by:
+            dealt = dealt.sortWithinPartitions(PART, *sort_by)
+        dealt.write.mode("overwrite").partitionBy(PART).parquet(path)
         written = set(partition_values(spark, path, PART))
         for part in parts:
             self.folders.pop((table, part), None)
