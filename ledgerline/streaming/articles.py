@@ -6,12 +6,10 @@ each accepted article as five cells of family ``info``, queues the pushed ids wh
 article is stored whole and indexes them.
 
 Indexing drains the queue as a stream: each micro-batch looks its ids up in
-the article store, writes their postings and field lengths under the batch
-id (replaced when a batch is retried); the per-field statistics are written
-once the queue is drained.
-An id indexed again in a later batch replaces its earlier postings: readers
-take, per id, the rows of the latest batch that indexed it.  Unknown ids are
-written to a rejects folder and the run goes on.
+the article store and adds them to the index as a new part
+(:mod:`ledgerline.operators.search_index`), in which an id indexed again
+replaces its earlier rows; the per-field statistics are written once the queue
+is drained.  Unknown ids are written to a rejects folder and the run goes on.
 """
 
 from __future__ import annotations
@@ -23,9 +21,11 @@ from ledgerline.operators import articles as A
 from ledgerline.operators import cells as C
 from ledgerline.operators import search as S
 from ledgerline.operators.dataflow import ranked_sort
+from ledgerline.operators.search_index import SearchIndex
 from ledgerline.plans.search import _ACCEPTED_CTE, _INDEX_CTE
 from ledgerline.session import run_folder
 from ledgerline.sources.tables import SCHEMAS, read_table, stream_table
+from ledgerline.sources.versions import Load, VersionedTables
 from ledgerline.streaming import runner as R
 
 #: Family of the article cells.
@@ -61,43 +61,39 @@ def write_sorted_store(df: DataFrame, path: str, key: str) -> None:
     df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
 
 
-def current_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Rows of the index table ``name`` from the latest batch that indexed each id.
-
-    ``lengths`` has rows for every indexed id, also for one that has no token left."""
-    latest = spark.read.parquet(f"{root}/lengths").groupBy("id").agg(F.max("batch_id").alias("batch_id"))
-    return spark.read.parquet(f"{root}/{name}").join(latest, ["id", "batch_id"], "left_semi").drop("batch_id")
+def article_index(spark: SparkSession, root: str) -> SearchIndex:
+    """The index that :func:`index_queue_job` keeps under ``root``."""
+    return SearchIndex(VersionedTables(spark, f"{root}/tables"), S.SEARCH_FIELDS,
+                       [f for f in A.RETURNED_FIELDS if f != "id"])
 
 
 def index_queue_job(spark: SparkSession, queue: DataFrame, records: DataFrame, root: str) -> None:
     """Drain ``queue`` (a stream of ``push_seq, article_id``) and index the
     records it names; stops when the queue is drained."""
+    index = article_index(spark, root)
 
     def index_batch(batch: DataFrame, batch_id: int) -> None:
         found = lookup(records, batch.select(F.col("article_id").alias("id")))
         found.persist()
         try:
-            S.build_postings(S.tokenize(found)).write.mode("overwrite").parquet(
-                f"{root}/postings/batch_id={batch_id}")
-            postings = spark.read.parquet(f"{root}/postings/batch_id={batch_id}")
-            S.field_lengths(found, postings).write.mode("overwrite").parquet(
-                f"{root}/lengths/batch_id={batch_id}")
-            found.select(*A.RETURNED_FIELDS).write.mode("overwrite").parquet(
-                f"{root}/documents/batch_id={batch_id}")
+            load = Load(index.tables)
+            index.put(load, found, replaced=found)
+            load.commit()
             batch.join(found.select(F.col("id").alias("article_id")), "article_id", "left_anti") \
                 .withColumn("reason", F.lit("unknown_id")) \
                 .write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
         finally:
             found.unpersist()
+        index.merge()
 
     R.run(queue.select("push_seq", "article_id"), f"{root}/checkpoint", foreach_batch=index_batch)
     # Once per run, so that the work does not grow with the number of batches.
-    S.field_stats(current_rows(spark, root, "lengths")).write.mode("overwrite").parquet(f"{root}/stats")
+    S.field_stats(index.rows("lengths")).write.mode("overwrite").parquet(f"{root}/stats")
 
 
 def indexed_postings(spark: SparkSession, root: str) -> DataFrame:
     """The current postings of the index."""
-    return current_rows(spark, root, "postings").select("field", "term", "id", "tf", "positions")
+    return article_index(spark, root).rows("postings")
 
 
 def index_queued_articles_job(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -141,7 +137,7 @@ def article_ingest_job(spark: SparkSession, data_dir: str, root: str | None = No
     records = records_from_cells(spark.read.parquet(f"{root}/cells"))
     pushes = stream_table(spark, data_dir, "index_queue", max_files_per_trigger)
     index_queue_job(spark, queue_stored(pushes, records, root), records, f"{root}/index")
-    return current_rows(spark, f"{root}/index", "documents")
+    return article_index(spark, f"{root}/index").rows("documents")
 
 
 def queue_stored_articles_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from ledgerline.streaming import runner as R
 #: Searchable fields of a user document.
 USER_TEXT_FIELDS = ["name", "tag", "city"]
 #: Parts of the stored documents that are read and rewritten on their own.
-DOCUMENT_BUCKETS = 64
+DOCUMENT_BUCKETS = 16
 
 
 def user_index(spark: SparkSession, root: str) -> SearchIndex:
