@@ -212,21 +212,41 @@ def _anchors_within(term: Column) -> Column:
                                      F.transform(at, lambda i: F.substring(term, i, F.lit(2)))))
 
 
-def wildcard(queries: DataFrame, postings: DataFrame, field: str, text_col: str = "search_key") -> DataFrame:
+#: Folders of the stored character grams; a search reads those of its patterns only.
+GRAM_FOLDERS = 32
+
+
+def _gram_folder(gram: Column) -> Column:
+    return F.pmod(F.xxhash64(gram), F.lit(GRAM_FOLDERS)).cast("int")
+
+
+def term_grams(dictionary: DataFrame) -> DataFrame:
+    """The terms of each field by the one or two adjacent characters they hold (and by
+    the empty text), with the ``folder`` that a gram is stored in."""
+    return (dictionary.select("field", "term", F.explode(_anchors_within(F.col("term"))).alias("gram"))
+            .withColumn("folder", _gram_folder(F.col("gram"))))
+
+
+def wildcard(queries: DataFrame, postings: DataFrame, field: str, text_col: str = "search_key",
+             grams: DataFrame | None = None) -> DataFrame:
     """Wildcard query against the tokens of ``field``, answered on the field's
     vocabulary (distinct terms), then mapped back to articles.
 
     Each distinct pattern joins the vocabulary on literal text that a match
     must hold, so only terms with that text are tested.  A pattern of
     wildcards alone is tested against every term, nearly all of which it matches.
+    ``grams`` are those of :func:`term_grams` as stored; without them they are made
+    from the postings.
     """
-    in_field = postings.where(F.col("field") == field).select("term", "id")
-    vocab = in_field.select("term").distinct()
+    in_field = postings.where(F.col("field") == field).select("field", "term", "id")
+    if grams is None:
+        grams = term_grams(in_field.select("field", "term").distinct())
     keyed = queries.where(F.col(text_col).endswith("*")).select("query_id", F.col(text_col).alias("key"))
-    patterns = keyed.select("key").distinct().select(
-        "key", _like_pattern(F.col("key")).alias("pattern"), _anchor(F.col("key")).alias("anchor"))
-    matched = (vocab.select("term", F.explode(_anchors_within(F.col("term"))).alias("anchor"))
-               .join(patterns, "anchor").where(F.expr("term LIKE pattern ESCAPE '\\\\'")).select("key", "term"))
+    patterns = (keyed.select("key").distinct()
+                .select("key", _like_pattern(F.col("key")).alias("pattern"), _anchor(F.col("key")).alias("gram"))
+                .withColumn("folder", _gram_folder(F.col("gram"))))
+    matched = (grams.where(F.col("field") == field).join(patterns, ["folder", "gram"])
+               .where(F.expr("term LIKE pattern ESCAPE '\\\\'")).select("key", "term"))
     found = matched.join(in_field, "term").select("key", "id").distinct()
     return keyed.join(found, "key").select("query_id", "id", F.lit(1.0).alias("score")).distinct()
 

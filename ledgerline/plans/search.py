@@ -20,6 +20,7 @@ from ledgerline.operators import articles as A
 from ledgerline.operators import cells as C
 from ledgerline.operators import dataflow as D
 from ledgerline.operators import search as S
+from ledgerline.operators.spelling import suggest
 from ledgerline.session import run_folder, scratch_root
 from ledgerline.sources.tables import read_table, table_path
 
@@ -49,6 +50,7 @@ class ArticleIndex:
     stats: DataFrame
     dictionary: DataFrame
     id_ranks: DataFrame
+    grams: DataFrame
 
     def tokens(self) -> DataFrame:
         """``(id, field, pos, term)`` recovered from the postings."""
@@ -57,13 +59,13 @@ class ArticleIndex:
 
 #: Version of the index layout; part of the index folder name so a change
 #: of layout never reuses an old index.
-INDEX_VERSION = "v6"
+INDEX_VERSION = "v7"
 
 
 def write_index(articles: DataFrame, root: str) -> None:
     """Write the index of ``articles`` under ``root``: postings range-
     partitioned and sorted by (field, term), with field lengths and document
-    frequencies beside them, the term dictionary and the field lengths.  The
+    frequencies beside them, the term dictionary with its character grams and the field lengths.  The
     corpus is tokenized once, spread by id since tokenizing is CPU-bound; the
     postings are kept (memory, then disk) while the other tables are derived
     from them."""
@@ -71,6 +73,9 @@ def write_index(articles: DataFrame, root: str) -> None:
     postings = S.build_postings(S.tokenize(articles.repartition("id"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         S.term_stats(postings).write.mode("overwrite").parquet(f"{root}/dictionary")
+        # Rebalancing splits the folder of a gram that very many terms hold.
+        (S.term_grams(spark.read.parquet(f"{root}/dictionary")).hint("rebalance", "folder")
+         .write.mode("overwrite").partitionBy("folder").parquet(f"{root}/grams"))
         S.field_lengths(articles, postings).write.mode("overwrite").parquet(f"{root}/lengths")
         lengths = spark.read.parquet(f"{root}/lengths")
         (S.scoring_postings(postings, lengths, spark.read.parquet(f"{root}/dictionary"))
@@ -90,7 +95,9 @@ def read_index(spark: SparkSession, root: str) -> ArticleIndex:
     lengths = spark.read.parquet(f"{root}/lengths")
     return ArticleIndex(articles, spark.read.parquet(f"{root}/postings"), lengths,
                         spark.read.parquet(f"{root}/field_stats"), spark.read.parquet(f"{root}/dictionary"),
-                        spark.read.parquet(f"{root}/id_ranks"))
+                        spark.read.parquet(f"{root}/id_ranks"),
+                        spark.read.schema("field string, term string, gram string, folder int").parquet(
+                            f"{root}/grams"))
 
 
 def _input_version(spark: SparkSession, path: str) -> str:
@@ -248,7 +255,15 @@ def match_term_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_wildcard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys ending in ``*`` as patterns over title tokens."""
     idx = build_index(spark, data_dir)
-    return S.wildcard(_requests(spark, data_dir), idx.postings, "title")
+    return S.wildcard(_requests(spark, data_dir), idx.postings, "title", grams=idx.grams)
+
+
+def suggest_spellings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Better-known words near the words that were searched for ("did you mean")."""
+    idx = build_index(spark, data_dir)
+    words = idx.postings.select("term", "id").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("articles"))
+    tokens = _requests(spark, data_dir).select(F.explode(S.tokens_of(F.col("search_key"))).alias("token"))
+    return suggest(tokens, words)
 
 
 def _clauses(spark, data_dir):
