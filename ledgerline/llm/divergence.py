@@ -221,7 +221,10 @@ def audit_sources(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_TERM
     pairs = (one.join(two, "lang").where(F.col("source") != F.col("other")).join(sums, ["lang", "source", "other"], "left")
              .select("lang", F.col("name").alias("source"), F.lit("pair").alias("part"), F.col("other_name").alias("item"),
                      F.coalesce("value", F.lit(0)).alias("value")))
-    special = compared.where("part = 'term'").join(one, ["lang", "source"]).select(
+    # Every task returns its first terms: only the first of all get their source's name.
+    first = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
+    special = compared.where("part = 'term'").withColumn("rank", F.row_number().over(first)).where(
+        F.col("rank") <= top).join(one, ["lang", "source"]).select(
         "lang", F.col("name").alias("source"), "part", "item", "value")
     ranked = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     return (pairs.unionByName(special).withColumn("rank", F.row_number().over(ranked))
