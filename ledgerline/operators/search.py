@@ -114,12 +114,56 @@ def field_scores(terms: DataFrame, postings: DataFrame, stats: DataFrame,
     """
     p = postings.where(F.col("field").isin(list(fields))).select("field", "term", "id", "tf", "dl", "df")
     hits = terms.join(p, "term").join(F.broadcast(stats), "field")
+    return hits.groupBy("query_id", "id", "field").agg(
+        F.sum(_term_score()).alias("score"), F.count(F.lit(1)).alias("matched"))
+
+
+def _term_score() -> Column:
+    """What one term adds to the score of an article field."""
     n, dfc, tf = F.col("n_docs"), F.col("df"), F.col("tf")
     idf = F.log(1 + (n - dfc + 0.5) / (dfc + 0.5))
     norm = tf + BM25_K1 * (1 - BM25_B + BM25_B * F.col("dl") / F.col("avgdl"))
-    part = idf * (BM25_K1 + 1) * tf / norm
-    return hits.groupBy("query_id", "id", "field").agg(
-        F.sum(part).alias("score"), F.count(F.lit(1)).alias("matched"))
+    return idf * (BM25_K1 + 1) * tf / norm
+
+
+def score_bounds(postings: DataFrame, stats: DataFrame, limit: int) -> DataFrame:
+    """Per field and term, what the term adds at most (``highest``) and what it adds in
+    the article that comes ``limit``-th by it (``nth``, 0 with fewer articles).
+
+    Each task keeps its best ``limit`` articles of a term before the shuffle."""
+    by_score = Window.partitionBy("field", "term").orderBy(F.desc("part"))
+    best = (postings.select("field", "term", "tf", "dl", "df").join(F.broadcast(stats), "field")
+            .select("field", "term", _term_score().alias("part"))
+            .withColumn("_n", F.row_number().over(by_score)).where(F.col("_n") <= F.lit(limit)))
+    return best.groupBy("field", "term").agg(
+        F.max("part").alias("highest"), F.max(F.when(F.col("_n") == limit, F.col("part")).otherwise(0.0)).alias("nth"))
+
+
+def hopeful_parts(terms: DataFrame, postings: DataFrame, stats: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The term scores that can matter for each query's best ``limit`` articles (that of
+    :func:`score_bounds`): ``(query_id, id, field, part)``.
+
+    One term alone already gives ``limit`` articles a score of ``nth``, so no article below
+    that is among the best.  A row is left out if it stays below even with the highest
+    scores of all other terms of the query.  An article among the best keeps all rows of its best
+    field; others can only lose score.  So a common term costs few rows after the join.
+    """
+    per_field = Window.partitionBy("query_id", "field")
+    known = terms.join(bounds, "term")
+    needed = known.select("query_id", "field", "term", (
+        F.max("nth").over(Window.partitionBy("query_id")) - (F.sum("highest").over(per_field) - F.col("highest"))
+        - F.lit(2 * 10.0 ** -SCORE_DIGITS)).alias("_least"))  # equal once rounded: the id decides
+    rows = postings.select("field", "term", "id", "tf", "dl", "df").join(F.broadcast(stats), "field")
+    return (needed.join(rows.select("field", "term", "id", _term_score().alias("part")), ["field", "term"])
+            .where(F.col("part") >= F.col("_least")).select("query_id", "id", "field", "part"))
+
+
+def same_tokens(queries: DataFrame, text_col: str = "search_key") -> DataFrame:
+    """``queries`` with ``asked_as``: the lowest ``query_id`` among those with the same
+    distinct tokens, which have the same hits.  So each search is answered once."""
+    tokens = queries.withColumn("_tokens", F.array_sort(F.array_distinct(tokens_of(F.col(text_col)))))
+    first = tokens.where(F.size("_tokens") > 0).groupBy("_tokens").agg(F.min("query_id").alias("asked_as"))
+    return tokens.join(first, "_tokens", "left").drop("_tokens")
 
 
 def rounded(score: Column) -> Column:
@@ -251,14 +295,15 @@ def wildcard(queries: DataFrame, postings: DataFrame, field: str, text_col: str
     return keyed.join(found, "key").select("query_id", "id", F.lit(1.0).alias("score")).distinct()
 
 
-def rank_within(hits: DataFrame, limit: int | None = None, rank_col: str = "rank") -> DataFrame:
+def rank_within(hits: DataFrame, limit: int | None = None, rank_col: str = "rank",
+                query_col: str = "query_id") -> DataFrame:
     """Rank each query's hits by score (rounded) descending, then id.
 
     With a literal ``limit`` Spark keeps only the best ``limit`` rows per
     query in each task before the shuffle, so a query matching the whole
     corpus sends at most ``limit`` rows per task.
     """
-    w = Window.partitionBy("query_id").orderBy(F.round("score", SCORE_DIGITS).desc(), F.col("id").asc())
+    w = Window.partitionBy(query_col).orderBy(F.round("score", SCORE_DIGITS).desc(), F.col("id").asc())
     ranked = hits.withColumn(rank_col, F.row_number().over(w))
     if limit is not None:
         ranked = ranked.where(F.col(rank_col) <= F.lit(int(limit)))

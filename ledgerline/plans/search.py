@@ -51,6 +51,7 @@ class ArticleIndex:
     dictionary: DataFrame
     id_ranks: DataFrame
     grams: DataFrame
+    bounds: DataFrame
 
     def tokens(self) -> DataFrame:
         """``(id, field, pos, term)`` recovered from the postings."""
@@ -59,13 +60,13 @@ class ArticleIndex:
 
 #: Version of the index layout; part of the index folder name so a change
 #: of layout never reuses an old index.
-INDEX_VERSION = "v7"
+INDEX_VERSION = "v8"
 
 
 def write_index(articles: DataFrame, root: str) -> None:
     """Write the index of ``articles`` under ``root``: postings range-
     partitioned and sorted by (field, term), with field lengths and document
-    frequencies beside them, the term dictionary with its character grams and the field lengths.  The
+    frequencies beside them, the term dictionary with its character grams and score bounds, and the field lengths.  The
     corpus is tokenized once, spread by id since tokenizing is CPU-bound; the
     postings are kept (memory, then disk) while the other tables are derived
     from them."""
@@ -84,6 +85,8 @@ def write_index(articles: DataFrame, root: str) -> None:
     finally:
         postings.unpersist()
     S.field_stats(lengths).write.mode("overwrite").parquet(f"{root}/field_stats")
+    (S.score_bounds(spark.read.parquet(f"{root}/postings"), spark.read.parquet(f"{root}/field_stats"), TOP_HITS)
+     .write.mode("overwrite").parquet(f"{root}/bounds"))
     # Rank of every id in ascending order: the order of a blank-key search,
     # where every article scores the same.
     D.ranked_sort(articles.select("id"), [F.col("id").asc()]).write.mode("overwrite").parquet(
@@ -97,7 +100,7 @@ def read_index(spark: SparkSession, root: str) -> ArticleIndex:
                         spark.read.parquet(f"{root}/field_stats"), spark.read.parquet(f"{root}/dictionary"),
                         spark.read.parquet(f"{root}/id_ranks"),
                         spark.read.schema("field string, term string, gram string, folder int").parquet(
-                            f"{root}/grams"))
+                            f"{root}/grams"), spark.read.parquet(f"{root}/bounds"))
 
 
 def _input_version(spark: SparkSession, path: str) -> str:
@@ -213,9 +216,14 @@ def _scores(spark, data_dir, fields=S.SEARCH_FIELDS):
 
 def bm25_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top hits per request by BM25, best field of title, describe, content."""
-    _, _, scores = _scores(spark, data_dir)
-    ranked = S.rank_within(S.best_field(scores), limit=TOP_HITS)
-    return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "id", "score")
+    idx = build_index(spark, data_dir)
+    requests = S.same_tokens(_requests(spark, data_dir).select("query_id", "search_key"))
+    terms = S.query_terms(requests.where(F.col("query_id") == F.col("asked_as")))
+    scores = (S.hopeful_parts(terms, idx.postings, idx.stats, idx.bounds)
+              .groupBy("query_id", "id", "field").agg(F.sum("part").alias("score")))
+    ranked = S.rank_within(S.best_field(scores), limit=TOP_HITS).withColumnRenamed("query_id", "asked_as")
+    return requests.select("query_id", "asked_as").join(ranked, "asked_as").select(
+        "query_id", F.col("rank").cast("int").alias("rank"), "id", "score")
 
 
 def multi_field_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,25 +327,26 @@ def _is_blank(key):
 
 
 def search_hits(spark: SparkSession, data_dir: str, idx: ArticleIndex | None = None):
-    """Hits of every request, ``(query_id, id, score)``, and the index.
+    """The index, the requests and the hits of every search, ``(asked_as, id, score)``.
 
     Blank keys match every article with score 1; other keys are a
     multi-field best-field match.  Blank requests are returned separately
     (``blank``) so their hits are never materialised article by article.
+    Requests for the same tokens share the hits stored under their ``asked_as``.
     """
     idx = idx or build_index(spark, data_dir)
     reqs = _requests(spark, data_dir)
     blank = reqs.where(_is_blank(F.col("search_key")))
-    keyed = reqs.where(~_is_blank(F.col("search_key")))
-    terms = S.query_terms(keyed)
-    scores = S.field_scores(terms, idx.postings, idx.stats)
-    return idx, reqs, blank, keyed, terms, S.best_field(scores)
+    keyed = S.same_tokens(reqs.where(~_is_blank(F.col("search_key"))))
+    terms = S.query_terms(keyed.where(F.col("query_id") == F.col("asked_as")))
+    hits = S.best_field(S.field_scores(terms, idx.postings, idx.stats))
+    return idx, reqs, blank, keyed, hits.withColumnRenamed("query_id", "asked_as")
 
 
 def _totals(idx: ArticleIndex, blank: DataFrame, keyed: DataFrame, hits: DataFrame) -> DataFrame:
     n_articles = idx.articles.count()
-    counted = hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("_hits"))
-    keyed_total = keyed.select("query_id").join(counted, "query_id", "left").select(
+    counted = hits.groupBy("asked_as").agg(F.count(F.lit(1)).alias("_hits"))
+    keyed_total = keyed.select("query_id", "asked_as").join(counted, "asked_as", "left").select(
         "query_id", F.coalesce("_hits", F.lit(0)).cast("bigint").alias("total"))
     blank_total = blank.select("query_id", F.lit(n_articles).cast("bigint").alias("total"))
     return keyed_total.unionByName(blank_total)
@@ -345,14 +354,14 @@ def _totals(idx: ArticleIndex, blank: DataFrame, keyed: DataFrame, hits: DataFra
 
 def total_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matching articles per request before paging."""
-    idx, _, blank, keyed, _, hits = search_hits(spark, data_dir)
+    idx, _, blank, keyed, hits = search_hits(spark, data_dir)
     return _totals(idx, blank, keyed, hits)
 
 
 def search_request_totals_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and hits per normalised key (lower-cased, trimmed): which
     keys are asked most and which match most of the corpus."""
-    idx, reqs, blank, keyed, _, hits = search_hits(spark, data_dir)
+    idx, reqs, blank, keyed, hits = search_hits(spark, data_dir)
     totals = _totals(idx, blank, keyed, hits)
     keyed_reqs = reqs.select("query_id", F.lower(F.regexp_replace("search_key", f"^{SPACE}+|{SPACE}+$", "")).alias("key"))
     return (keyed_reqs.join(totals, "query_id").groupBy("key")
@@ -361,16 +370,16 @@ def search_request_totals_by_key_job(spark: SparkSession, data_dir: str) -> Data
 
 def _pages(spark: SparkSession, data_dir: str):
     """Page rows of every request plus the pieces later steps reuse."""
-    idx, reqs, blank, keyed, terms, hits = search_hits(spark, data_dir)
-    return idx, reqs, terms, _page_rows(idx, blank, keyed, hits)
+    idx, reqs, blank, keyed, hits = search_hits(spark, data_dir)
+    return idx, reqs, _page_rows(idx, blank, keyed, hits)
 
 
 def _page_rows(idx: ArticleIndex, blank: DataFrame, keyed: DataFrame, hits: DataFrame) -> DataFrame:
     """``(query_id, rank, id, score)`` of the requested page of every request."""
     page_end = F.col("page_start") + F.col("page_rows")
     deepest = keyed.agg(F.max(page_end)).first()[0] or 0
-    ranked = S.rank_within(hits, limit=max(int(deepest), 1))
-    keyed_pages = (ranked.join(keyed.select("query_id", "page_start", "page_rows"), "query_id")
+    ranked = S.rank_within(hits, limit=max(int(deepest), 1), query_col="asked_as")
+    keyed_pages = (ranked.join(keyed.select("query_id", "asked_as", "page_start", "page_rows"), "asked_as")
                    .where((F.col("rank") > F.col("page_start")) & (F.col("rank") <= page_end))
                    .select("query_id", F.col("rank").cast("bigint").alias("rank"), "id", "score"))
     # Blank keys: every article, score 1, so the order is by id.  Each blank
@@ -387,11 +396,11 @@ def _page_rows(idx: ArticleIndex, blank: DataFrame, keyed: DataFrame, hits: Data
 
 def page_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One page of ranked hits per request."""
-    return _pages(spark, data_dir)[3]
+    return _pages(spark, data_dir)[2]
 
 
-def _highlighted(idx, terms, pages):
-    per_query = terms.groupBy("query_id").agg(F.collect_set("term").alias("_terms"))
+def _highlighted(idx, reqs, pages):
+    per_query = reqs.select("query_id", F.array_distinct(S.tokens_of(F.col("search_key"))).alias("_terms"))
     stored = idx.articles.select("id", "title", "author", "describe", "time")
     rows = pages.join(stored, "id").join(per_query, "query_id", "left").withColumn(
         "_terms", F.coalesce("_terms", F.array().cast("array<string>")))
@@ -401,20 +410,20 @@ def _highlighted(idx, terms, pages):
 
 def highlight_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page hits with matched title and describe tokens wrapped in tags."""
-    idx, _, terms, pages = _pages(spark, data_dir)
-    return _highlighted(idx, terms, pages).select("query_id", "rank", "id", "title", "describe")
+    idx, reqs, pages = _pages(spark, data_dir)
+    return _highlighted(idx, reqs, pages).select("query_id", "rank", "id", "title", "describe")
 
 
 def search_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole search: per request the total and one highlighted page."""
-    idx, reqs, blank, keyed, terms, hits = search_hits(spark, data_dir)
+    idx, reqs, blank, keyed, hits = search_hits(spark, data_dir)
     # Pages and totals both read the hits: they are computed once.
     folder = f"{run_folder(spark, 'search')}/hits"
     hits.write.parquet(folder)
     hits = spark.read.parquet(folder)
     pages = _page_rows(idx, blank, keyed, hits)
     totals = _totals(idx, blank, keyed, hits)
-    out = _highlighted(idx, terms, pages).join(totals, "query_id")
+    out = _highlighted(idx, reqs, pages).join(totals, "query_id")
     return out.select("query_id", "rank", "id", "total", "title", "author", "describe", "time")
 
 

@@ -122,3 +122,45 @@ def test_highlight_marks_equal_tokens_only(spark):
 
     assert got == [f"kız {red('KIZ')} {red('kiz')}, kizz\n-{red('kiz')}", f"{red('数')}据{red('数')}",
                    f"a\\{red('E')}.b ${red('1')}", "x", "none", "", None]
+
+
+def test_hopeless_hits_are_left_out_of_the_ranking(spark):
+    """A common word beside rarer ones, in made-up articles of changing length."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    from ledgerline.operators import search
+    chance = random.Random(3)
+    docs = spark.createDataFrame([
+        (f"{i:04}", " ".join(["the"] * chance.randint(1, 4) + chance.choices(["a", "b", "c", "d"], [1, 5, 20, 60], k=chance.randint(0, 9))),
+         " ".join(chance.choices(["the", "a", "e"], [50, 1, 9], k=chance.randint(0, 30)))) for i in range(3000)],
+        "id string, title string, describe string")
+    fields = ["title", "describe"]
+    postings = search.build_postings(search.tokenize(docs, fields))
+    lengths = search.field_lengths(docs, postings, fields)
+    stats = search.field_stats(lengths)
+    scoring = search.scoring_postings(postings, lengths, search.term_stats(postings)).persist()
+    queries = spark.createDataFrame(list(enumerate(["the", "the a", "b the c", "e d", "a", "none", "none the", "!", None])),
+                                    "query_id long, search_key string")
+    terms = search.query_terms(queries)
+    parts = search.hopeful_parts(terms, scoring, stats, search.score_bounds(scoring, stats, 10)).persist()
+    few = parts.groupBy("query_id", "id", "field").agg(F.sum("part").alias("score"))
+    every = search.field_scores(terms, scoring, stats, fields)
+
+    def best(scores):
+        ranked = search.rank_within(search.best_field(scores), limit=10)
+        return sorted((r.query_id, r["rank"], r.id, round(r.score, 5)) for r in ranked.collect())
+
+    assert best(few) == best(every)
+    common = parts.where("query_id = 0").count()
+    assert 10 <= common < 300 < terms.where("query_id = 0").join(scoring, "term").count() / 10
+    scoring.unpersist(), parts.unpersist()
+
+
+def test_requests_for_the_same_tokens_are_answered_once(spark):
+    from ledgerline.operators import search
+    asked = [(4, "Spark sql"), (2, "sql, spark"), (3, "sql"), (5, " "), (6, None), (7, "spark SQL spark")]
+    queries = spark.createDataFrame(asked, "query_id long, search_key string")
+    assert {r.query_id: r.asked_as for r in search.same_tokens(queries).collect()} == {
+        2: 2, 4: 2, 7: 2, 3: 3, 5: None, 6: None}
