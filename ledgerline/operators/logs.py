@@ -115,6 +115,27 @@ def merge_multiline(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFra
     return joined_events(event_lines(lines, chunk_lines))
 
 
+def lost_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Unbroken ranges of lines that never arrived, up to each file's highest that did:
+    ``host, file, first_line, last_line, lines``.
+
+    Gaps are found within chunks of a file, so no task holds all lines of a large one; one
+    small row for each chunk then shows the gaps between chunks."""
+    chunk = F.floor(F.col("line_no") / F.lit(chunk_lines))
+    chunks = (lines.where("line_no >= 1").groupBy(*LINE_KEY, chunk.alias("_chunk"))
+              .agg(F.sort_array(F.collect_set("line_no")).alias("_seen")))
+    neighbours = F.arrays_zip(F.col("_seen").alias("before"), F.slice("_seen", F.lit(2), F.size("_seen")).alias("after"))
+    inner = F.filter(neighbours, lambda n: n["after"] - n["before"] > 1)
+    found = chunks.select(*LINE_KEY, "_chunk", F.array_min("_seen").alias("_first"), F.array_max("_seen").alias("_last"),
+                          inner.alias("_inner"))
+    earlier = F.lag("_last", 1, 0).over(Window.partitionBy(*LINE_KEY).orderBy("_chunk"))
+    border = F.array(F.struct(earlier.alias("before"), F.col("_first").alias("after")))
+    gaps = (found.withColumn("_border", border)
+            .select(*LINE_KEY, F.explode(F.concat("_inner", "_border")).alias("gap"))).where("gap.after - gap.before > 1")
+    return gaps.select(*LINE_KEY, (F.col("gap.before") + 1).alias("first_line"), (F.col("gap.after") - 1).alias("last_line"),
+                       (F.col("gap.after") - F.col("gap.before") - 1).alias("lines"))
+
+
 #: An event's first line: written day, rest of the time, then the level word.
 _FIRST_LINE = EVENT_START + r"\S*\s+(\S+)"
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import cells as C
 from ledgerline.operators import dataflow as D
 from ledgerline.operators import docs as K
+from ledgerline.operators.linked import linked_groups, star_links
 from ledgerline.session import run_folder, run_id
 from ledgerline.sources.tables import read_table
 from ledgerline.sources.versions import VersionedTables
@@ -87,6 +88,15 @@ def cell_store_in_parts_job(spark: SparkSession, data_dir: str, parts: int = 3,
     return C.stored_cells(store)
 
 
+def linked_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that share or once shared a mail address, so that one person isn't counted
+    or rewarded twice."""
+    mails = _replayed(spark, data_dir).where("table_name = 'user_profile' AND family = 'info' AND qualifier = 'mail'")
+    address = F.nullif(F.lower(F.regexp_replace("value", r"^[ \t\r\n]+|[ \t\r\n]+$", "")), F.lit(""))
+    groups = linked_groups(star_links(mails.select("row_key", address.alias("address")), "row_key", "address"))
+    return groups.withColumnRenamed("record", "row_key")
+
+
 def latest_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest value of every column of every row."""
     return C.latest_cells(_replayed(spark, data_dir))
@@ -479,3 +489,15 @@ SELECT 'from_0' AS range_name, doc_id, 1.0::DOUBLE AS score FROM live WHERE age
 UNION ALL SELECT 'below_20', doc_id, 1.0 FROM live WHERE age < 20
 UNION ALL SELECT 'between', doc_id, 1.0 FROM live WHERE age > 0 AND age < 20
 UNION ALL SELECT 'unbounded', doc_id, 1.0 FROM live WHERE age IS NOT NULL"""
+
+LINKED_ACCOUNTS_SQL = _REPLAY_CTES + r""",
+mails AS (
+    SELECT DISTINCT row_key, lower(regexp_replace(value, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS address FROM visible
+    WHERE table_name = 'user_profile' AND family = 'info' AND qualifier = 'mail'
+),
+links AS (
+    SELECT DISTINCT a.row_key AS a, b.row_key AS b FROM mails a JOIN mails b USING (address)
+    WHERE address <> '' AND a.row_key <> b.row_key
+),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a)
+SELECT a AS row_key, min(b) AS group_id, count(*) AS group_size FROM reached GROUP BY a"""

@@ -66,6 +66,12 @@ def error_rate_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.error_alerts(L.daily_error_shares(read_table(spark, data_dir, "service_logs")))
 
 
+def lost_log_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines that never arrived, to be collected again before their files are deleted."""
+    lines = [read_table(spark, data_dir, name).select("host", "file", "line_no") for name in ("log_lines", "service_logs")]
+    return L.lost_lines(lines[0].unionByName(lines[1]))
+
+
 def exception_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exceptions of the application logs by kind and by the class that threw
     them, so that the most frequent faults are found first."""
@@ -151,3 +157,14 @@ ex AS (
 )
 SELECT exception, thrown_in, count(*) AS events, count(DISTINCT host) AS hosts,
        min(day) AS first_day, max(day) AS last_day FROM ex GROUP BY ALL"""
+
+LOST_LOG_LINES_SQL = """
+WITH seen AS (
+    SELECT host, file, line_no FROM log_lines UNION SELECT host, file, line_no FROM service_logs
+),
+gaps AS (
+    SELECT *, coalesce(lag(line_no) OVER (PARTITION BY host, file ORDER BY line_no), 0) AS before
+    FROM seen WHERE line_no >= 1
+)
+SELECT host, file, before + 1 AS first_line, line_no - 1 AS last_line, line_no - before - 1 AS lines
+FROM gaps WHERE line_no > before + 1"""

@@ -26,6 +26,9 @@ CASES = [
     (orders.bought_together_job, orders.BOUGHT_TOGETHER_SQL),
     (warehouse.order_status_history_job, warehouse.ORDER_STATUS_HISTORY_SQL),
     (warehouse.weekly_retention_job, warehouse.WEEKLY_RETENTION_SQL),
+    (warehouse.customer_segments_job, warehouse.CUSTOMER_SEGMENTS_SQL),
+    (keyed.linked_accounts_job, keyed.LINKED_ACCOUNTS_SQL),
+    (logs.lost_log_lines_job, logs.LOST_LOG_LINES_SQL),
     (keyed.read_chosen_cells_job, keyed.READ_CHOSEN_CELLS_SQL),
     (keyed.match_age_bounds_job, keyed.MATCH_AGE_BOUNDS_SQL),
     (SO.live_day_board_job, SO.LIVE_DAY_BOARD_SQL),
@@ -162,3 +165,38 @@ def test_only_whole_articles_are_queued(spark, tmp_path):
     cells = spark.read.parquet(f"{tmp_path}/out/cells").collect()
     assert len(cells) == 5 and {r.value for r in cells if r.qualifier == "title"} == {"new"}
     assert spark.read.parquet(f"{tmp_path}/out/not_stored").count() == 3
+
+
+def test_lost_lines_across_chunks(spark):
+    seen = [("a", n) for n in (3, 4, 9, 9, 10, 11, 35, 36)] + [("b", 1), ("b", 2), ("c", 1), ("c", 40)]
+    lines = spark.createDataFrame([("h", f, n) for f, n in seen], "host string, file string, line_no long")
+    for chunk in (1, 5, 10, 1000):
+        found = sorted(tuple(r)[1:] for r in L.lost_lines(lines, chunk).collect())
+        assert found == [("a", 1, 2, 2), ("a", 5, 8, 4), ("a", 12, 34, 23), ("c", 2, 39, 38)]
+
+
+def test_linked_groups_of_chains_and_stars(spark):
+    """A long chain in mixed order, a hub, a pair and records that share nothing."""
+    import random
+
+    from ledgerline.operators.linked import linked_groups, star_links
+    names = [f"n{i:03}" for i in range(60)]
+    random.Random(1).shuffle(names)
+    rows = [(name, f"v{i + step}") for i, name in enumerate(names) for step in (0, 1)]
+    rows += [(f"hub{i:02}", "hub") for i in range(40)] + [("p", "x"), ("q", "x"), ("q", "x"), ("alone", "y"), ("none", None)]
+    values = spark.createDataFrame(rows, "record string, value string")
+    found = {r.record: (r.group_id, r.group_size) for r in linked_groups(star_links(values, "record", "value")).collect()}
+    assert found == {**{n: ("n000", 60) for n in names}, **{f"hub{i:02}": ("hub00", 40) for i in range(40)},
+                     "p": ("p", 2), "q": ("p", 2)}
+    assert linked_groups(star_links(values.limit(0), "record", "value")).count() == 0
+
+
+def test_customer_scores_of_few_and_equal_customers(spark):
+    from ledgerline.operators.customers import customer_totals, score_customers
+    day = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    orders = spark.createDataFrame([(i, day, user, None, 1, 0, None, day) for i, user in enumerate([7, 7, 7, 8, 9, 9])],
+                                   SCHEMAS["user_order"])
+    totals = customer_totals(orders)
+    assert {r.user_id: tuple(r)[2:] for r in score_customers(totals).collect()} == {
+        7: (3, 0, 1, 4, 1), 8: (1, 0, 1, 1, 1), 9: (2, 0, 1, 2, 1)}
+    assert score_customers(totals.limit(0)).count() == 0
