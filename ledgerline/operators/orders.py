@@ -47,7 +47,7 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(RECORD_KEY)
 
 
-def _is_json_object(payload: Column) -> Column:
+def is_json_object(payload: Column) -> Column:
     # Spark's JSON functions stop at the end of the first value.  As the first of two array
     # elements, text with anything after the object no longer gives two.
     return F.coalesce(payload.rlike(r"^\s*\{") & (F.json_array_length(
@@ -60,7 +60,7 @@ def parse_orders(messages: DataFrame) -> DataFrame:
     ``reason`` is NULL for a record that yields items, else the first reject
     reason that applies: ``bad_json``, ``no_items`` or ``bad_number``.
     """
-    parsed = messages.withColumn("_is_obj", _is_json_object(F.col("payload"))).withColumn(
+    parsed = messages.withColumn("_is_obj", is_json_object(F.col("payload"))).withColumn(
         "order", F.from_json("payload", _ORDER_SCHEMA))
     parsed = parsed.withColumn(
         "items", F.transform(f"order.{ITEMS_KEY}", lambda it: F.from_json(it, _ITEM_SCHEMA)))
@@ -126,7 +126,7 @@ def clean_order_lines(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     stays as given.
     """
     src = distinct_records(messages) if dedupe else messages
-    parsed = src.withColumn("_is_obj", _is_json_object(F.col("payload"))).withColumn(
+    parsed = src.withColumn("_is_obj", is_json_object(F.col("payload"))).withColumn(
         "order", F.from_json("payload", _ORDER_SCHEMA))
     price = F.col("order.price")
     reason = (F.when(~F.col("_is_obj"), F.lit(REJECT_BAD_JSON))
