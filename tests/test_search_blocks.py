@@ -12,6 +12,7 @@ from ledgerline.plans import search as P
 
 UNSHUFFLED = [
     P.multi_field_match_job,
+    P.match_wildcard_job,
     P.match_phrase_job,
     P.bool_should_job,
     P.match_every_term_job,
