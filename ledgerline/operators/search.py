@@ -21,8 +21,11 @@ over corpus-wide statistics.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,6 +67,48 @@ def build_postings(tokens: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("tf"), F.sort_array(F.collect_list("pos")).alias("positions"))
 
 
+#: Documents whose tokens are grouped at a time.
+DOCUMENTS_AT_ONCE = 200
+
+
+def document_postings(docs: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
+    """The rows of :func:`build_postings` for ``docs`` of one row per ``id``, with the length ``dl``
+    of the field, and ``first_field`` true for one field of each article that holds the term.
+
+    All tokens of a document lie in one row, so a few documents at a time are grouped as
+    arrays: neither a shuffle nor a sort of all tokens is needed."""
+    names = pa.array(fields, pa.string())
+
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), DOCUMENTS_AT_ONCE):
+                yield _grouped(batch.slice(start, DOCUMENTS_AT_ONCE), names)
+
+    return docs.select("id", *[tokens_of(F.col(f)).alias(f"terms_{i}") for i, f in enumerate(fields)]).mapInArrow(
+        group, "field string, term string, id string, tf long, positions array<int>, dl long, first_field boolean")
+
+
+def _grouped(docs: pa.RecordBatch, fields: pa.Array) -> pa.RecordBatch:
+    """The postings of ``docs``: an id, then the tokens of each of ``fields``."""
+    tokens = docs.columns[1:]
+    lengths = np.concatenate([pc.fill_null(t.value_lengths(), 0).to_numpy() for t in tokens]).astype("i8")
+    coded = pa.concat_arrays([t.flatten() for t in tokens]).dictionary_encode()
+    text = np.repeat(np.arange(len(lengths)), lengths)  # its number: all documents' first field, then the next
+    position = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    field, doc = np.divmod(text, len(docs))
+    term_of_doc = doc * len(coded.dictionary) + coded.indices.to_numpy()
+    order = np.lexsort((field, term_of_doc))  # stable: positions stay ascending
+    key = term_of_doc[order] * len(fields) + field[order]
+    starts = np.flatnonzero(np.diff(key, prepend=-1))
+    ends, at = np.append(starts, len(order)), order[starts]
+    return pa.RecordBatch.from_arrays([
+        fields.take(pa.array(field[at])), coded.dictionary.take(coded.indices.take(pa.array(at))),
+        docs["id"].take(pa.array(doc[at])), pa.array(np.diff(ends), pa.int64()),
+        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(position[order], pa.int32())),
+        pa.array(lengths[text[at]]), pa.array(np.diff(term_of_doc[at], prepend=-1) != 0)],
+        ["field", "term", "id", "tf", "positions", "dl", "first_field"])
+
+
 def field_lengths(docs: DataFrame, postings: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
     """Tokens per article field (the sum of its term frequencies), 0 for a
     field without tokens."""
@@ -81,7 +126,9 @@ def term_stats(postings: DataFrame) -> DataFrame:
 
 def term_articles(postings: DataFrame) -> DataFrame:
     """Per term, the number of ``articles`` holding it in any field.  Postings that lie together
-    by article are counted without a shuffle of them."""
+    by article are counted without a shuffle of them, as are those of :func:`document_postings`."""
+    if "first_field" in postings.columns:
+        return postings.where("first_field").groupBy("term").agg(F.count(F.lit(1)).alias("articles"))
     return (postings.groupBy("id", "term").agg(F.count(F.lit(1)).alias("_fields"))
             .groupBy("term").agg(F.count(F.lit(1)).alias("articles")))
 
@@ -104,11 +151,14 @@ def query_positions(queries: DataFrame, text_col: str = "search_key") -> DataFra
                        F.posexplode("_t").alias("qpos", "term"))
 
 
-def scoring_postings(postings: DataFrame, lengths: DataFrame, dictionary: DataFrame) -> DataFrame:
+def scoring_postings(postings: DataFrame, lengths: DataFrame | None, dictionary: DataFrame) -> DataFrame:
     """Postings with what scoring needs beside them: the length ``dl`` of the
     field and the document frequency ``df`` of the term.  Joined once when
-    the index is written, so that no search joins them again."""
-    return postings.join(dictionary, ["field", "term"]).join(lengths, ["id", "field"]).select(
+    the index is written, so that no search joins them again.  Postings that have
+    their ``dl`` need no ``lengths``."""
+    if lengths is not None:
+        postings = postings.join(lengths, ["id", "field"])
+    return postings.join(dictionary, ["field", "term"]).select(
         "field", "term", "id", "tf", "positions", "dl", "df")
 
 

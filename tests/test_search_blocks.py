@@ -74,3 +74,17 @@ def test_articles_of_a_term_are_counted_without_shuffling_postings(spark, data_r
     assert {(r.term, r.articles) for r in index.words.collect()} == expected
     dealt = spark.createDataFrame([("title", "a", "1")], "field string, term string, id string").repartition(4, "id")
     assert S.term_articles(dealt)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
+def test_tokens_of_documents_are_grouped_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(S, "DOCUMENTS_AT_ONCE", 2)
+    docs = spark.createDataFrame([("1", "a b A 汆卑 a", "b x"), ("2", None, ""), ("3", "b", "b b"), ("4", "!", None), ("5", "", "q")],
+                                 "id string, title string, describe string")
+    fields = ["title", "describe"]
+    postings, plain = S.document_postings(docs, fields), S.build_postings(S.tokenize(docs, fields))
+    expected = plain.join(S.field_lengths(docs, plain, fields), ["id", "field"]).select("field", "term", "id", "tf", "positions", "dl")
+    assert sorted(postings.drop("first_field").collect()) == sorted(expected.collect())
+    assert sorted(S.term_articles(postings).collect()) == sorted(S.term_articles(plain).collect())
+    assert "Exchange" not in postings._jdf.queryExecution().executedPlan().toString()
+    counted = S.term_articles(postings)._jdf.queryExecution().executedPlan().toString()
+    assert counted.count("Exchange") == 1
