@@ -54,7 +54,7 @@ class SearchIndex:
         part = str(load.number)
         if any(table in ("postings", "lengths") for table, _ in load.folders):
             self._write(load, "replaced", replaced.select("id").distinct(), part, [part])
-        postings = self._write(load, "postings", S.build_postings(S.tokenize(docs, self.fields)), part, [part])
+        postings = self._write(load, "postings", S.document_postings(docs, self.fields).drop("dl", "first_field"), part, [part])
         self._write(load, "lengths", S.field_lengths(docs, postings, self.fields), part, [part])
         if self.stored:
             self._write(load, "documents", docs.select("id", *self.stored), part, [part])

@@ -42,6 +42,20 @@ def test_changed_deleted_and_merged_documents_leave_a_fresh_index(spark, tmp_pat
         i: {"a b a": 3, "b": 1}.get(t, 0) for i, t in texts.items()}
 
 
+def test_documents_are_indexed_without_a_shuffle_of_their_tokens(spark, tmp_path, monkeypatch):
+    plans, write = {}, Load.write
+
+    def noted(load, table, rows, *args, **kwargs):
+        plans[table] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(load, table, rows, *args, **kwargs)
+
+    monkeypatch.setattr(Load, "write", noted)
+    index = SearchIndex(VersionedTables(spark, str(tmp_path / "index")), ["title"])
+    docs = spark.createDataFrame([("1", "a b a")], "id string, title string")
+    index.put(Load(index.tables), docs, docs)
+    assert "Exchange" not in plans["postings"]
+
+
 def test_a_load_not_committed_is_not_seen(spark, tmp_path):
     index = SearchIndex(VersionedTables(spark, str(tmp_path / "index")), ["title"])
     for title, commit in (("old", True), ("new", False)):
