@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +89,16 @@ def test_tokens_of_documents_are_grouped_without_a_shuffle(spark, monkeypatch):
     assert "Exchange" not in postings._jdf.queryExecution().executedPlan().toString()
     counted = S.term_articles(postings)._jdf.queryExecution().executedPlan().toString()
     assert counted.count("Exchange") == 1
+
+
+def test_searches_share_hits_and_blocks_spread_evenly(spark):
+    """Four searches, two of them for the same terms, over one made-up posting for each of 400 articles."""
+    searches = spark.createDataFrame([(1, "a"), (1, "b"), (2, "b"), (2, "a"), (3, "b"), (4, "x")], "query_id long, term string")
+    postings = spark.createDataFrame([(0, "ab"[i % 2], f"{i:03}", 1.0) for i in range(400)],
+                                     "field int, term string, id string, part double")
+    hits = B.every_hit(searches, postings, B.best_of_fields, 1, 6)
+    assert {r.query_id: r["count"] for r in hits.groupBy("query_id").count().collect()} == {1: 400, 2: 400, 3: 200}
+    blocks = hits.where("query_id = 1").groupBy(F.spark_partition_id()).count().collect()
+    assert len(blocks) == spark.sparkContext.defaultParallelism
+    wanted = pa.Table.from_pylist([{"query_id": r.query_id, "term": r.term} for r in searches.collect()])
+    assert [q.to_pylist() for q, _, _ in B._searches(wanted, pa.array(["a", "b"]))] == [[1, 2], [3], [4]]
