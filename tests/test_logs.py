@@ -162,3 +162,12 @@ def test_log_stream_restart_equals_batch(spark, data_root, tmp_path, job, sql):
         pq.write_table(chunks[i], str(feed / f"part-{i:04d}.parquet"))
     result = job(spark, str(feed.parent), root=root, max_files_per_trigger=1, **delay)
     assert_same(result, duck(src), sql)
+
+
+def test_more_lines_keep_their_words_in_more_tasks(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(SL, "STATE_LINES", 50)
+    lines = SL.read_table(spark, f"{data_root}/sf0.001", "log_lines").count()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    SL.window_word_count_job(spark, f"{data_root}/sf0.001", root=str(tmp_path))
+    assert len([d for d in (tmp_path / "checkpoint/state/0").iterdir() if d.name.isdigit()]) == lines // 50 + 1 > int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
