@@ -90,14 +90,23 @@ def checked_elements(responses: DataFrame) -> DataFrame:
 
 def rejected_articles(responses: DataFrame) -> DataFrame:
     """Elements that fail validation, with the reason."""
-    return checked_elements(responses).where(F.col("reason").isNotNull()).select(
-        "fetch_id", "pos", "id", "reason", "element")
+    return rejected_elements(checked_elements(responses))
+
+
+def rejected_elements(checked: DataFrame) -> DataFrame:
+    """:func:`rejected_articles` from the rows of :func:`checked_elements`."""
+    return checked.where(F.col("reason").isNotNull()).select("fetch_id", "pos", "id", "reason", "element")
 
 
 def accepted_articles(responses: DataFrame) -> DataFrame:
     """The newest accepted version of each article id: highest ``fetch_id``,
     then the latest position in that body."""
-    ok = checked_elements(responses).where(F.col("reason").isNull())
+    return newest_accepted(checked_elements(responses))
+
+
+def newest_accepted(checked: DataFrame) -> DataFrame:
+    """:func:`accepted_articles` from the rows of :func:`checked_elements`."""
+    ok = checked.where(F.col("reason").isNull())
     newest = ok.groupBy("id").agg(F.max_by(
         F.struct(*[c for c in ARTICLE_FIELDS if c != "id"], "published", "fetch_id"),
         F.struct("fetch_id", "pos")).alias("_a"))

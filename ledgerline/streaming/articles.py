@@ -130,11 +130,15 @@ def article_ingest_job(spark: SparkSession, data_dir: str, root: str | None = No
     root = _folder(spark, "ingest", root)
     responses = read_table(spark, data_dir, "api_responses")
     A.error_responses(responses).write.mode("overwrite").parquet(f"{root}/error_responses")
-    A.rejected_articles(responses).write.mode("overwrite").parquet(f"{root}/rejected_articles")
-    accepted = A.accepted_articles(responses)
-    write_sorted_store(C.rows_to_cells(accepted, "id", ARTICLE_FAMILY, A.STORED_FIELDS),
+    # Each response is parsed once, and each article put together from its cells once.
+    text = F.when(F.col("reason").isNotNull(), F.col("element"))
+    A.checked_elements(responses).withColumn("element", text).write.mode("overwrite").parquet(f"{root}/checked")
+    checked = spark.read.parquet(f"{root}/checked")
+    A.rejected_elements(checked).write.mode("overwrite").parquet(f"{root}/rejected_articles")
+    write_sorted_store(C.rows_to_cells(A.newest_accepted(checked), "id", ARTICLE_FAMILY, A.STORED_FIELDS),
                        f"{root}/cells", "row_key")
-    records = records_from_cells(spark.read.parquet(f"{root}/cells"))
+    records_from_cells(spark.read.parquet(f"{root}/cells")).write.mode("overwrite").parquet(f"{root}/records")
+    records = spark.read.parquet(f"{root}/records")
     pushes = stream_table(spark, data_dir, "index_queue", max_files_per_trigger)
     index_queue_job(spark, queue_stored(pushes, records, root), records, f"{root}/index")
     return article_index(spark, f"{root}/index").rows("documents")

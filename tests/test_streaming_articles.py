@@ -55,3 +55,9 @@ def test_indexing_again_leaves_no_old_posting(spark, tmp_path):
     assert push(2, "!!!") == []
     assert [r.article_id for r in spark.read.parquet(str(tmp_path / "ingest" / "not_queued")).collect()] == ["absent", "absent"]
     assert {r.article_id for r in spark.read.parquet(str(tmp_path / "ingest" / "queue")).collect()} == {"1"}
+
+
+def test_ingest_checks_each_response_once(spark, data_root, monkeypatch):
+    calls, check = [], SA.A.checked_elements
+    monkeypatch.setattr(SA.A, "checked_elements", lambda responses: calls.append(1) or check(responses))
+    assert SA.article_ingest_job(spark, f"{data_root}/sf0.001").count() and len(calls) == 1
